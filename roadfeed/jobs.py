@@ -270,3 +270,86 @@ def replayed_landings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unlocatable_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return landings.unlocatable_incidents(_t(spark, base_dir, "tile_responses"))
+
+
+# Streams over the landing zone -------------------------------------------------
+
+def _landing(base_dir: str) -> str:
+    from roadfeed.sources.tables import as_stream_path, table_path
+
+    return as_stream_path(table_path(base_dir, "tile_responses"))
+
+
+def ingest_tile_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landed responses into dated incident and coordinate
+    snapshots; return the per-incident cell view that was written."""
+    from roadfeed.streaming.landing import LakeLayout, ingest_landings, read_incident_cells
+
+    use_utc(spark)
+    layout = LakeLayout(new_run_dir(spark, "ingest_tile_responses"))
+    ingest_landings(spark, _landing(base_dir), layout)
+    return read_incident_cells(spark, layout)
+
+
+def stream_snapshot_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadfeed.streaming import counters
+
+    use_utc(spark)
+    return counters.stream_snapshot_counts(spark, _landing(base_dir), new_run_dir(spark, "stream_snapshot_counts"))
+
+
+def late_landings(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadfeed.streaming import counters
+
+    use_utc(spark)
+    return counters.late_landings(spark, _landing(base_dir), new_run_dir(spark, "late_landings"))
+
+
+def stream_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream landings into snapshots, extend the zone cache from the recorded
+    geocoder replies and rebuild the daily country matrix of touched dates."""
+    from roadfeed.streaming.landing import LakeLayout
+    from roadfeed.streaming.refresh import stream_daily_refresh as run
+
+    use_utc(spark)
+    layout = LakeLayout(new_run_dir(spark, "stream_daily_refresh"))
+    return run(
+        spark, _landing(base_dir), layout, _t(spark, base_dir, "geocoder_replies"),
+        zone_seed=_t(spark, base_dir, "zone_cache"),
+    )
+
+
+# Transform, load and cache -------------------------------------------------------
+
+def refresh_zone_cache(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The zone cache plus answers for uncached cells, as a new version."""
+    from roadfeed.plans.pipeline import refresh_zone_cache as run
+
+    return run(
+        spark, _t(spark, base_dir, "incidents_coordinates"), _t(spark, base_dir, "zone_cache"),
+        _t(spark, base_dir, "geocoder_replies"), new_run_dir(spark, "zone_cache"),
+    )
+
+
+def build_incident_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store all nine models; return the stored fact table."""
+    from roadfeed.plans.pipeline import build_incident_models as run
+
+    use_utc(spark)
+    tables = run(
+        spark, _t(spark, base_dir, "incidents_data"), _t(spark, base_dir, "incidents_coordinates"),
+        _t(spark, base_dir, "zone_cache"), new_run_dir(spark, "models"),
+    )
+    return tables["incident_facts"]
+
+
+def load_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the warehouse source tables with the newest snapshot; return
+    the loaded incidents table."""
+    from roadfeed.plans.pipeline import load_latest_snapshot as run
+
+    loaded = run(
+        spark, _t(spark, base_dir, "incidents_data"), _t(spark, base_dir, "incidents_coordinates"),
+        _t(spark, base_dir, "zone_cache"), new_run_dir(spark, "warehouse"),
+    )
+    return loaded["incidents"]

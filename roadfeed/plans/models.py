@@ -121,7 +121,7 @@ def incident_locations(coordinates: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _with_calendar(df: DataFrame) -> DataFrame:
+def with_calendar(df: DataFrame) -> DataFrame:
     parts = calendar_parts(F.col("start_time"))
     return df.select("*", *[col.alias(name) for name, col in parts.items()])
 
@@ -152,7 +152,7 @@ def incident_facts(
         "s.delay", "s.incident_cause", "s.magnitude_of_delay", "s.probability_of_occurence",
         "l.city", "l.country",
     )
-    return _with_calendar(joined).select(*FACT_COLUMNS)
+    return with_calendar(joined).select(*FACT_COLUMNS)
 
 
 def analysis_table(facts: DataFrame) -> DataFrame:

@@ -1,0 +1,194 @@
+"""The daily transform and load, and the whole daily flow.
+
+``build_incident_models`` stores the nine models as tables, each later model
+reading the stored ones; ``load_latest_snapshot`` replaces the warehouse's
+source tables with the newest snapshot; ``refresh_zone_cache`` adds a cache
+version; ``daily_run`` composes fetching, landing, ingesting, geocoding,
+loading and rebuilding.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadfeed.plans import fetch, models, reports, zones
+from roadfeed.schemas import ADDRESS_FIELDS, EXTRA_ADDRESS_FIELDS, ZONES
+from roadfeed.sources import lake
+from roadfeed.sources.tile_list import scan_tile_list
+
+FACT_SORT = ["incident_cause", "magnitude_of_delay", "country", "city"]
+
+MODEL_NAMES = [
+    "staged_incidents", "incident_locations", "incident_facts", "country_daily",
+    "country_summary", "cause_breakdown", "peak_hours", "daily_totals", "time_between_incidents",
+]
+
+
+def _store(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None,
+           sort_by: list[str] | None = None) -> DataFrame:
+    schema = df.schema
+    if partition_by is None:
+        lake.write_table(df, path)
+    else:
+        lake.write_clustered(df, path, partition_by, sort_by or [])
+    return lake.read_stored(spark, path, schema)
+
+
+def build_incident_models(
+    spark: SparkSession,
+    incidents_data: DataFrame,
+    coordinates: DataFrame,
+    zone_table: DataFrame,
+    root: str,
+) -> dict[str, DataFrame]:
+    """Store every model as a table below ``root`` and return them, read
+    back. Each table is replaced whole. The fact table is partitioned by
+    start day and sorted by cause, delay class, country and city; the daily
+    matrix by start day and country. Reports read the stored tables."""
+    out: dict[str, DataFrame] = {}
+    out["staged_incidents"] = _store(spark, models.staged_incidents(incidents_data), f"{root}/staged_incidents")
+    out["incident_locations"] = _store(
+        spark, models.incident_locations(coordinates, zone_table), f"{root}/incident_locations"
+    )
+    staged = out["staged_incidents"]
+    located = out["incident_locations"]
+    facts = _facts_from_stored(staged, located)
+    out["incident_facts"] = _store(spark, facts, f"{root}/incident_facts", "occurence_date", FACT_SORT)
+    facts = out["incident_facts"]
+    out["country_daily"] = _store(
+        spark, reports.daily_matrix(facts, "country"), f"{root}/country_daily", "occurence_date", ["country"]
+    )
+    daily = out["country_daily"]
+    out["country_summary"] = _store(spark, reports.daily_summary(daily), f"{root}/country_summary")
+    out["cause_breakdown"] = _store(spark, reports.cause_breakdown(daily), f"{root}/cause_breakdown")
+    out["peak_hours"] = _store(spark, reports.peak_hours(facts), f"{root}/peak_hours")
+    out["daily_totals"] = _store(spark, reports.daily_totals(facts), f"{root}/daily_totals")
+    out["time_between_incidents"] = _store(
+        spark, reports.time_between_incidents(facts), f"{root}/time_between_incidents"
+    )
+    return out
+
+
+def _facts_from_stored(staged: DataFrame, located: DataFrame) -> DataFrame:
+    s = staged.alias("s")
+    loc = located.select("snapshot_date", "id", "city", "country").alias("l")
+    joined = s.join(
+        loc, (F.col("s.snapshot_date") == F.col("l.snapshot_date")) & (F.col("s.id") == F.col("l.id")), "inner"
+    ).select(
+        F.col("s.snapshot_date").alias("snapshot_date"), "s.start_time", "s.end_time", "s.length", "s.delay",
+        "s.incident_cause", "s.magnitude_of_delay", "s.probability_of_occurence", "l.city", "l.country",
+    )
+    return models.with_calendar(joined).select(*models.FACT_COLUMNS)
+
+
+def latest_snapshot_date(incidents_data: DataFrame):
+    """The newest snapshot date: a single value."""
+    return incidents_data.agg(F.max("snapshot_date").alias("d")).first()["d"]
+
+
+def load_latest_snapshot(
+    spark: SparkSession,
+    incidents_data: DataFrame,
+    coordinates: DataFrame,
+    zone_table: DataFrame,
+    warehouse: str,
+) -> dict[str, DataFrame]:
+    """Replace the warehouse's three source tables: incidents and coordinates
+    of the newest snapshot date, and the zone cache as it is. Nothing of an
+    earlier load remains. Returns the loaded tables, read back."""
+    latest = latest_snapshot_date(incidents_data)
+    loaded = {
+        "incidents": incidents_data.where(F.col("snapshot_date") == F.lit(latest)),
+        "coordinates": coordinates.where(F.col("snapshot_date") == F.lit(latest)),
+        "zones": zone_table,
+    }
+    out = {}
+    for name, df in loaded.items():
+        lake.write_table(df, f"{warehouse}/{name}")
+        out[name] = lake.read_stored(spark, f"{warehouse}/{name}", df.schema)
+    return out
+
+
+def zone_store(spark: SparkSession, root: str, seed: DataFrame | None = None) -> lake.VersionedTable:
+    """The versioned zone cache at ``root``, started from ``seed`` when it
+    has no version yet."""
+    store = lake.VersionedTable(spark, root, ZONES)
+    if seed is not None and not store.committed_versions():
+        store.append_version(seed)
+    return store
+
+
+def add_answers(store: lake.VersionedTable, coordinates: DataFrame, replies: DataFrame) -> int | None:
+    """Commit one cache version holding answers for the cells of
+    ``coordinates`` the cache lacks; None when there is nothing to add."""
+    current = store.read()
+    new_rows = zones.new_zone_rows(coordinates, current, replies).cache()
+    try:
+        if new_rows.limit(1).count() == 0:
+            return None
+        keys = ADDRESS_FIELDS + EXTRA_ADDRESS_FIELDS + zones.address_keys(new_rows)
+        return store.append_version(zones.address_columns(new_rows, keys))
+    finally:
+        new_rows.unpersist()
+
+
+def refresh_zone_cache(
+    spark: SparkSession, coordinates: DataFrame, zone_table: DataFrame, replies: DataFrame, root: str
+) -> DataFrame:
+    """The next cache version: every cached row unchanged plus one row per
+    newly answered cell."""
+    store = zone_store(spark, root, seed=zone_table)
+    add_answers(store, coordinates, replies)
+    return store.read()
+
+
+def daily_run(
+    spark: SparkSession,
+    tile_list: DataFrame,
+    incident_transport: fetch.Transport,
+    geocoder_transport: fetch.Transport,
+    lake_root: str,
+    snapshot_date: dt.date,
+    zone_seed: DataFrame | None = None,
+    sleep: Callable[[float], None] = fetch.time.sleep,
+) -> dict[str, DataFrame]:
+    """The whole daily flow for one snapshot date.
+
+    1. fetch every listed tile and land the results;
+    2. ingest the landing into dated incident and coordinate snapshots;
+    3. geocode the cells the cache lacks and commit a cache version;
+    4. load the newest snapshot into the warehouse tables;
+    5. rebuild every model from the loaded tables.
+    """
+    from roadfeed.streaming.landing import (
+        LakeLayout,
+        ingest_landings,
+        read_incidents_coordinates,
+        read_incidents_data,
+    )
+
+    layout = LakeLayout(lake_root)
+    tiles = scan_tile_list(tile_list).where(F.col("request_bbox").isNotNull())
+    landed = fetch.fetch_tiles(tiles, incident_transport, snapshot_date, sleep=sleep)
+    landed.write.mode("overwrite").parquet(f"{lake_root}/incoming/{snapshot_date.isoformat()}")
+    ingest_landings(spark, f"{lake_root}/incoming/*", layout)
+
+    coordinates = read_incidents_coordinates(spark, layout)
+    store = zone_store(spark, layout.zones, seed=zone_seed)
+    todays = coordinates.where(F.col("snapshot_date") == F.lit(snapshot_date))
+    wanted = zones.cells_to_geocode(todays, store.read())
+    replies = fetch.geocode_cells(wanted, geocoder_transport, sleep=sleep)
+    replies.write.mode("overwrite").parquet(f"{lake_root}/geocoder_replies/{snapshot_date.isoformat()}")
+    recorded = spark.read.schema(fetch.REPLY_SCHEMA).parquet(f"{lake_root}/geocoder_replies/*")
+    add_answers(store, todays, recorded)
+
+    loaded = load_latest_snapshot(
+        spark, read_incidents_data(spark, layout), coordinates, store.read(), f"{lake_root}/warehouse"
+    )
+    return build_incident_models(
+        spark, loaded["incidents"], loaded["coordinates"], loaded["zones"], f"{lake_root}/models"
+    )

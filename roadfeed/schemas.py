@@ -149,3 +149,37 @@ TABLES = {
     "box_entries": BOX_ENTRIES,
     "supported_codes": SUPPORTED_CODES,
 }
+
+# Per-incident view of ingested landings.
+INCIDENT_CELLS = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("pos", T.LongType()),
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("server", T.StringType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("icon_category", T.LongType()),
+    T.StructField("start_time_text", T.StringType()),
+    T.StructField("lon", T.DoubleType()),
+    T.StructField("lat", T.DoubleType()),
+])
+
+# Outcome counts of the landings of one snapshot date.
+DATE_OUTCOMES = T.StructType([
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("responses", T.LongType()),
+    T.StructField("ok", T.LongType()),
+    T.StructField("malformed", T.LongType()),
+    T.StructField("rate_limited", T.LongType()),
+    T.StructField("failed", T.LongType()),
+])
+
+# The daily cause matrix per country.
+COUNTRY_DAILY = T.StructType(
+    [
+        T.StructField("snapshot_date", T.DateType()),
+        T.StructField("total_incidents", T.LongType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("occurence_date", T.DateType()),
+    ]
+    + [T.StructField(c, T.LongType()) for c in CAUSES]
+)

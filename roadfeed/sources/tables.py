@@ -18,3 +18,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name in TABLES:
         reader = reader.schema(TABLES[name])
     return reader.parquet(table_path(base_dir, name))
+
+
+def as_stream_path(path: str) -> str:
+    """A path the file stream source accepts: folders and globs pass through;
+    a single file becomes a glob matching just that file."""
+    if path.endswith(".parquet") and not any(ch in path for ch in "*?[{"):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
