@@ -353,3 +353,46 @@ def load_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
         _t(spark, base_dir, "zone_cache"), new_run_dir(spark, "warehouse"),
     )
     return loaded["incidents"]
+
+
+# Estimates, hotspots and learned views ---------------------------------------------
+
+def approx_distinct_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadfeed.plans.estimates import approx_distinct_incidents as run
+
+    return run(_located(spark, base_dir))
+
+
+def approx_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadfeed.plans.estimates import approx_delay_quantiles as run
+
+    return run(_facts(spark, base_dir))
+
+
+def approx_top_roads(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadfeed.plans.estimates import top_roads
+
+    return top_roads(_t(spark, base_dir, "incidents_data"))
+
+
+def hotspot_cell_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadfeed.plans.hotspots import hotspot_cell_clusters as run
+
+    return run(_t(spark, base_dir, "incidents_coordinates"))
+
+
+def incident_duration_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from roadfeed.plans.learning import incident_duration_model as run
+
+    use_utc(spark)
+    return run(_t(spark, base_dir, "incidents_data"))
+
+
+def daily_count_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven-day forecast of located incidents per country, from the daily
+    country matrix of every snapshot."""
+    from roadfeed.plans.learning import country_day_series
+    from roadfeed.plans.learning import daily_count_forecast as run
+
+    daily = reports.daily_matrix(_facts(spark, base_dir), "country")
+    return run(country_day_series(daily))

@@ -15,6 +15,7 @@ so lost data can be counted.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -23,6 +24,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -138,6 +140,15 @@ def geocoder_request(row: dict) -> dict:
     }
 
 
+def _ship_by_value(*functions: Callable) -> None:
+    """Send the request code and the transport with each task, so executors
+    need not have this package installed."""
+    for f in (request_with_policy, *functions):
+        module = sys.modules.get(getattr(f, "__module__", ""), None)
+        if module is not None and module.__name__ not in ("builtins", "__main__"):
+            cloudpickle.register_pickle_by_value(module)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -154,6 +165,7 @@ def fetch_tiles(
     ``tiles`` needs tile_id, server and request_bbox (as the tile list scan
     gives them); other columns are handed to the transport with the request.
     """
+    _ship_by_value(send)
     keyed = tiles.withColumn("snapshot_date", F.lit(snapshot_date)).withColumn(
         "response_id", F.abs(F.xxhash64("tile_id", "snapshot_date"))
     ).withColumn("server_used", server_used(F.col("server")))
@@ -184,6 +196,8 @@ def geocode_cells(
     """One reply row per requested cell, shaped like recorded geocoder
     replies. ``cells`` needs lon, lat, server and endpoint."""
 
+    _ship_by_value(send)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []

@@ -155,9 +155,15 @@ def daily_run(
     snapshot_date: dt.date,
     zone_seed: DataFrame | None = None,
     sleep: Callable[[float], None] = fetch.time.sleep,
+    prepare_tiles: Callable[[DataFrame], DataFrame] | None = None,
+    prepare_cells: Callable[[DataFrame], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """The whole daily flow for one snapshot date.
 
+    ``prepare_tiles`` and ``prepare_cells`` may add columns to the request
+    rows before they are sent (the transport receives each row with its
+    request), for instance per-tile credentials or recorded answers.
+
     1. fetch every listed tile and land the results;
     2. ingest the landing into dated incident and coordinate snapshots;
     3. geocode the cells the cache lacks and commit a cache version;
@@ -173,6 +179,8 @@ def daily_run(
 
     layout = LakeLayout(lake_root)
     tiles = scan_tile_list(tile_list).where(F.col("request_bbox").isNotNull())
+    if prepare_tiles is not None:
+        tiles = prepare_tiles(tiles)
     landed = fetch.fetch_tiles(tiles, incident_transport, snapshot_date, sleep=sleep)
     landed.write.mode("overwrite").parquet(f"{lake_root}/incoming/{snapshot_date.isoformat()}")
     ingest_landings(spark, f"{lake_root}/incoming/*", layout)
@@ -181,6 +189,8 @@ def daily_run(
     store = zone_store(spark, layout.zones, seed=zone_seed)
     todays = coordinates.where(F.col("snapshot_date") == F.lit(snapshot_date))
     wanted = zones.cells_to_geocode(todays, store.read())
+    if prepare_cells is not None:
+        wanted = prepare_cells(wanted)
     replies = fetch.geocode_cells(wanted, geocoder_transport, sleep=sleep)
     replies.write.mode("overwrite").parquet(f"{lake_root}/geocoder_replies/{snapshot_date.isoformat()}")
     recorded = spark.read.schema(fetch.REPLY_SCHEMA).parquet(f"{lake_root}/geocoder_replies/*")
