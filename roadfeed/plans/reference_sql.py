@@ -454,6 +454,79 @@ REPLAYED_LANDINGS = """WITH g AS (
 SELECT response_id, CAST(copies AS BIGINT) AS copies, variants = 1 AS identical, snapshot_date, tile_id
 FROM g"""
 
+_LANDED_INCIDENTS = f"""{_DISTINCT_LANDINGS}, ok AS (
+  SELECT * FROM classified
+  WHERE outcome = 'ok' AND json_type(json_extract(body, '$.incidents')) = 'ARRAY'
+), elements AS (
+  SELECT response_id, snapshot_date, server,
+         unnest(json_extract(body, '$.incidents[*]')) AS e,
+         generate_subscripts(json_extract(body, '$.incidents[*]'), 1) - 1 AS pos
+  FROM ok
+), shaped AS (
+  SELECT *, json_extract(e, '$.geometry.coordinates') AS c FROM elements
+), vertices AS (
+  SELECT *,
+    CASE WHEN c IS NULL THEN NULL
+         WHEN json_array_length(c) = 0 THEN []::DOUBLE[][]
+         WHEN json_type(json_extract(c, '$[0]')) = 'ARRAY' THEN TRY_CAST(c AS DOUBLE[][])
+         ELSE [TRY_CAST(c AS DOUBLE[])] END AS v
+  FROM shaped
+), cells AS (
+  SELECT *, round(list_avg([p[1] FOR p IN v]), 2) AS lon, round(list_avg([p[2] FOR p IN v]), 2) AS lat
+  FROM vertices
+)"""
+
+INGEST_TILE_RESPONSES = f"""WITH {_LANDED_INCIDENTS}
+SELECT response_id, CAST(pos AS BIGINT) AS pos, snapshot_date, server,
+       json_extract_string(e, '$.properties.id') AS id,
+       CAST(json_extract(e, '$.properties.iconCategory') AS BIGINT) AS icon_category,
+       json_extract_string(e, '$.properties.startTime') AS start_time_text,
+       lon, lat
+FROM cells"""
+
+UNLOCATABLE_INCIDENTS = f"""WITH {_LANDED_INCIDENTS}
+SELECT response_id, CAST(pos AS BIGINT) AS pos, snapshot_date,
+       json_extract_string(e, '$.properties.id') AS id,
+       CAST(coalesce(len(v), 0) AS BIGINT) AS vertices
+FROM cells WHERE lon IS NULL OR lat IS NULL"""
+
+STREAM_SNAPSHOT_COUNTS = f"""WITH {_DISTINCT_LANDINGS}
+SELECT snapshot_date, CASE WHEN server = 'US' THEN 'US' ELSE 'EU' END AS server_used,
+       CAST(count(*) AS BIGINT) AS responses, CAST(sum(coalesce(n_incidents, 0)) AS BIGINT) AS incidents
+FROM classified WHERE outcome = 'ok'
+GROUP BY ALL"""
+
+LATE_LANDINGS = f"""WITH {_DISTINCT_LANDINGS}
+SELECT snapshot_date, CAST(count(*) AS BIGINT) AS landed,
+       CAST(count(*) FILTER (WHERE landed_at - fetched_at > INTERVAL 24 HOUR) AS BIGINT) AS late,
+       max(landed_at) AS last_landed_at,
+       count(*) FILTER (WHERE landed_at - fetched_at > INTERVAL 24 HOUR) > 0 AS needs_rebuild
+FROM landed GROUP BY snapshot_date"""
+
+_ADDRESS_KEYS = [
+    "country_code", "country", "county", "state_district", "state", "municipality", "city",
+    "town", "village", "postcode", "suburb", "city_district",
+]
+
+REFRESH_ZONE_CACHE = """WITH cells AS (
+  SELECT DISTINCT lon, lat FROM incidents_coordinates WHERE lon IS NOT NULL AND lat IS NOT NULL
+), new_cells AS (
+  SELECT * FROM cells c WHERE NOT EXISTS (SELECT 1 FROM zone_cache z WHERE z.lon = c.lon AND z.lat = c.lat)
+), answers AS (
+  SELECT lon, lat, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY lon, lat ORDER BY replied_at DESC, server) AS rn
+    FROM geocoder_replies WHERE status = 200 AND body IS NOT NULL AND json_valid(body)) WHERE rn = 1
+)
+SELECT * FROM zone_cache
+UNION ALL
+SELECT n.lon, n.lat, """ + ",\n       ".join(
+    f"json_extract_string(a.body, '$.address.{k}') AS {k}" for k in _ADDRESS_KEYS
+) + """
+FROM new_cells n JOIN answers a ON n.lon = a.lon AND n.lat = a.lat"""
+
+LOAD_LATEST_SNAPSHOT = """SELECT * FROM incidents_data
+WHERE snapshot_date = (SELECT max(snapshot_date) FROM incidents_data)"""
+
 # Jobs whose result the SQL above states exactly, by job name.
 BY_JOB = {
     "staged_incidents": STAGED_INCIDENTS,
@@ -495,4 +568,11 @@ BY_JOB = {
     "productive_tiles": PRODUCTIVE_TILES,
     "malformed_responses": MALFORMED_RESPONSES,
     "replayed_landings": REPLAYED_LANDINGS,
+    "ingest_tile_responses": INGEST_TILE_RESPONSES,
+    "unlocatable_incidents": UNLOCATABLE_INCIDENTS,
+    "stream_snapshot_counts": STREAM_SNAPSHOT_COUNTS,
+    "late_landings": LATE_LANDINGS,
+    "refresh_zone_cache": REFRESH_ZONE_CACHE,
+    "load_latest_snapshot": LOAD_LATEST_SNAPSHOT,
+    "build_incident_models": INCIDENT_FACTS,
 }
