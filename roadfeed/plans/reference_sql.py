@@ -527,6 +527,55 @@ FROM new_cells n JOIN answers a ON n.lon = a.lon AND n.lat = a.lat"""
 LOAD_LATEST_SNAPSHOT = """SELECT * FROM incidents_data
 WHERE snapshot_date = (SELECT max(snapshot_date) FROM incidents_data)"""
 
+# The fixed part of the per-incident gaps: every column but city, whose
+# placement among rows with equal start times is open.
+INCIDENT_GAPS_WITHOUT_CITY = f"""WITH {_GAPS}
+SELECT snapshot_date, country, start_time, following_incident, gap AS time_between_incidents
+FROM gap_seconds"""
+
+# The keys of the de-duplicated fact table: ids present on both sides.
+INCIDENT_FACTS_DEDUPED_KEYS = f"""WITH {_facts_ctes()}
+SELECT DISTINCT s.snapshot_date, s.id
+FROM staged s JOIN located l ON s.snapshot_date = l.snapshot_date AND s.id = l.id"""
+
+# Overlap links between listed tiles, whatever their countries.
+TILE_OVERLAP_LINKS = f"""WITH {_TILE_BOUNDS},
+r AS (SELECT tile_id, b[1] AS x0, b[2] AS y0, b[3] AS x1, b[4] AS y1 FROM typed WHERE b IS NOT NULL)
+SELECT a.tile_id AS src, c.tile_id AS dst
+FROM r a JOIN r c ON a.tile_id < c.tile_id
+WHERE least(a.x1, c.x1) - greatest(a.x0, c.x0) > 1e-9
+  AND least(a.y1, c.y1) - greatest(a.y0, c.y0) > 1e-9"""
+
+LISTED_TILES = f"""WITH {_TILE_BOUNDS}
+SELECT tile_id FROM typed WHERE b IS NOT NULL"""
+
+# Busy cells in integer hundredths with their row counts.
+BUSY_CELLS = """SELECT CAST(round(lon * 100) AS BIGINT) AS ilon, CAST(round(lat * 100) AS BIGINT) AS ilat,
+       count(*) AS rows
+FROM incidents_coordinates WHERE lon IS NOT NULL AND lat IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 5"""
+
+# Exact distinct ids per country and snapshot over located rows.
+DISTINCT_INCIDENTS = f"""WITH {_LOCATED}
+SELECT snapshot_date, country, count(DISTINCT id) AS exact_ids, count(*) AS rows
+FROM located WHERE id IS NOT NULL AND country IS NOT NULL GROUP BY ALL"""
+
+# Sorted delays per country and snapshot over located facts.
+DELAYS_BY_GROUP = f"""WITH {_facts_ctes()}
+SELECT snapshot_date, country, list_sort(list(delay)) AS delays
+FROM facts WHERE country IS NOT NULL AND delay IS NOT NULL GROUP BY ALL"""
+
+# Exact rows naming each road per snapshot, and rows per snapshot.
+ROAD_COUNTS = """WITH per_row AS (
+  SELECT snapshot_date, list_distinct(roadNumbers) AS roads FROM incidents_data
+), named AS (
+  SELECT snapshot_date, unnest(roads) AS road FROM per_row
+)
+SELECT n.snapshot_date, n.road, count(*) AS rows, max(d.day_rows) AS day_rows
+FROM named n JOIN (SELECT snapshot_date, count(*) AS day_rows FROM incidents_data GROUP BY ALL) d
+  ON n.snapshot_date = d.snapshot_date
+WHERE n.road IS NOT NULL GROUP BY ALL"""
+
 # Jobs whose result the SQL above states exactly, by job name.
 BY_JOB = {
     "staged_incidents": STAGED_INCIDENTS,
