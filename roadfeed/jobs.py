@@ -16,7 +16,7 @@ from roadfeed.schemas import CORRECTED_CAUSE_LABELS
 from roadfeed.session import new_run_dir, use_utc
 from roadfeed.sources import lake
 from roadfeed.sources.boxes import scan_country_boxes
-from roadfeed.sources.tables import read_table
+from roadfeed.sources.tables import read_table, spread
 from roadfeed.sources.tile_list import scan_tile_list
 
 
@@ -24,6 +24,11 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
+def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landing table, spread over all cores for body parsing."""
+    return spread(read_table(spark, base_dir, "tile_responses"), spark)
+
+
 def _facts(spark: SparkSession, base_dir: str, labels=None) -> DataFrame:
     use_utc(spark)
     args = [_t(spark, base_dir, "incidents_data"), _t(spark, base_dir, "incidents_coordinates"),
@@ -247,29 +252,29 @@ def overlap_tile_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def productive_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tiling.productive_tiles(_t(spark, base_dir, "tile_list"), _t(spark, base_dir, "tile_responses"))
+    return tiling.productive_tiles(_t(spark, base_dir, "tile_list"), _landed(spark, base_dir))
 
 
 # Landing zone -----------------------------------------------------------------
 
 def response_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return landings.response_outcomes(_t(spark, base_dir, "tile_responses"))
+    return landings.response_outcomes(_landed(spark, base_dir))
 
 
 def malformed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine malformed successful landings apart from the landing zone."""
-    bad = landings.malformed_responses(_t(spark, base_dir, "tile_responses"))
+    bad = landings.malformed_responses(_landed(spark, base_dir))
     path = new_run_dir(spark, "malformed_responses")
     lake.write_snapshots(bad, path)
     return spark.read.schema(bad.schema).parquet(path).select(*bad.columns)
 
 
 def replayed_landings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return landings.replayed_landings(_t(spark, base_dir, "tile_responses"))
+    return landings.replayed_landings(_landed(spark, base_dir))
 
 
 def unlocatable_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return landings.unlocatable_incidents(_t(spark, base_dir, "tile_responses"))
+    return landings.unlocatable_incidents(_landed(spark, base_dir))
 
 
 # Streams over the landing zone -------------------------------------------------

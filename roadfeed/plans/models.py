@@ -135,8 +135,9 @@ def incident_facts(
     """The fact table: staged incidents joined to their locations on id within
     the snapshot date, plus calendar parts of the start time.
 
-    An id with a rows on one side and b on the other gives a*b rows, as the
-    published models do; ``incident_facts_deduped`` counts each id once.
+    An id with a rows on one side and b on the other gives a*b rows, so the
+    reports keep their established counts; ``incident_facts_deduped`` counts
+    each id once.
     Unlocated incidents stay, with null city and country.
     """
     staged = stage_columns(incidents_data, cause_labels).alias("s")

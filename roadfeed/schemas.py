@@ -16,7 +16,8 @@ CAUSES = [
     "broken_down_vehicle",
 ]
 
-# Icon category code -> cause, as the feed's published model labels them.
+# Icon category code -> cause: the default map, which labels code 12 (not 14)
+# as a broken-down vehicle.
 CAUSE_LABELS = {code: name for code, name in enumerate(CAUSES)}
 
 # The corrected map: code 12 is unused and 14 is a broken-down vehicle.

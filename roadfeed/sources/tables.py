@@ -26,3 +26,16 @@ def as_stream_path(path: str) -> str:
     if path.endswith(".parquet") and not any(ch in path for ch in "*?[{"):
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread rows over the session's cores when the scan yields fewer
+    partitions than that, as a single large Parquet row group does.
+
+    Landing bodies are parsed right after the scan; with many input files,
+    as at scale, this returns ``df`` unchanged and adds no shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -33,11 +33,11 @@ def test_strict_feed_times(spark):
     assert got == [None] * 6 + [dt.datetime(2024, 2, 29, 23, 59, 59), None]
 
 
-def test_cause_labels_published_and_corrected(spark):
+def test_cause_labels_default_and_corrected(spark):
     df = spark.createDataFrame([(12,), (13,), (14,), (0,), (None,)], "c long")
-    published = [r[0] for r in df.select(label_cause(F.col("c"))).collect()]
+    default = [r[0] for r in df.select(label_cause(F.col("c"))).collect()]
     corrected = [r[0] for r in df.select(label_cause(F.col("c"), CORRECTED_CAUSE_LABELS)).collect()]
-    assert published == ["broken_down_vehicle", None, None, "unknown", None]
+    assert default == ["broken_down_vehicle", None, None, "unknown", None]
     assert corrected == [None, None, "broken_down_vehicle", "unknown", None]
 
 
