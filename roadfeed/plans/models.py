@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadfeed.functions.labels import label_cause, label_delay
 from roadfeed.functions.times import calendar_parts, parse_feed_time
+from roadfeed.operators.joins import left_join_on_keys
 from roadfeed.schemas import ADDRESS_FIELDS, CAUSE_LABELS
 
 STAGED_COLUMNS = [
@@ -90,16 +91,12 @@ def staged_incidents(
     incidents_data: DataFrame, cause_labels: Mapping[int, str] = CAUSE_LABELS
 ) -> DataFrame:
     """Staged incidents: one row per input row, repeats kept, with the first
-    event of the incident id attached (null when it has none)."""
-    staged = stage_columns(incidents_data, cause_labels).alias("s")
-    events = first_event_per_incident(incidents_data).alias("e")
-    joined = staged.join(
-        events,
-        (F.col("s.snapshot_date") == F.col("e.snapshot_date")) & (F.col("s.id") == F.col("e.id")),
-        "left",
-    )
-    return joined.select(
-        *[F.col(f"s.{c}") for c in STAGED_COLUMNS[:-2]], F.col("e.code"), F.col("e.description")
+    event of the incident id attached (null when it has none or the id is
+    null)."""
+    staged = stage_columns(incidents_data, cause_labels)
+    events = first_event_per_incident(incidents_data)
+    return left_join_on_keys(staged, events, ["snapshot_date", "id"], ["code", "description"]).select(
+        *STAGED_COLUMNS
     )
 
 
@@ -108,17 +105,11 @@ def incident_locations(coordinates: DataFrame, zones: DataFrame) -> DataFrame:
 
     A left equi-join on the exact (lon, lat) pair: a cell cached twice doubles
     its rows, an uncached or empty cell keeps one row with a null address.
-    The planner broadcasts the cache only when its measured size allows.
+    The planner broadcasts the cache only when its measured size allows;
+    rows without a cell skip the join altogether.
     """
-    c = coordinates.alias("c")
-    z = zones.select("lon", "lat", *ADDRESS_FIELDS).alias("z")
-    joined = c.join(
-        z, (F.col("c.lon") == F.col("z.lon")) & (F.col("c.lat") == F.col("z.lat")), "left"
-    )
-    return joined.select(
-        F.col("c.snapshot_date"), F.col("c.id"), F.col("c.lon"), F.col("c.lat"),
-        *[F.col(f"z.{f}") for f in ADDRESS_FIELDS],
-    )
+    rows = coordinates.select("snapshot_date", "id", "lon", "lat")
+    return left_join_on_keys(rows, zones, ["lon", "lat"], ADDRESS_FIELDS).select(*LOCATION_COLUMNS)
 
 
 def with_calendar(df: DataFrame) -> DataFrame:
