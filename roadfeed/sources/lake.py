@@ -62,6 +62,19 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_snapshots(
+    spark: SparkSession, path: str, schema: T.StructType, missing_ok: bool = False
+) -> DataFrame:
+    """Dated snapshots written by ``write_snapshots``. With ``missing_ok``, a
+    path that does not exist yet reads as an empty table (a first run), while
+    any other failure still raises."""
+    if missing_ok:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            return spark.createDataFrame([], schema)
+    return read_stored(spark, path, schema)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

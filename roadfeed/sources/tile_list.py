@@ -30,3 +30,11 @@ def scan_tile_list(tiles: DataFrame) -> DataFrame:
         server_used(F.col("server")).alias("server_used"),
         request_bbox.alias("request_bbox"),
     )
+
+
+def read_tile_file(spark, path: str) -> DataFrame:
+    """A tile list kept as a JSON array of ``{"tile_id", "country", "bbox",
+    "server"}`` objects, one file or a folder of them, as tile_list rows."""
+    from roadfeed.schemas import TILE_LIST
+
+    return spark.read.schema(TILE_LIST).option("multiLine", True).json(path)

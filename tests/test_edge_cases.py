@@ -195,3 +195,31 @@ def test_fetch_tiles_lands_one_row_per_tile(spark):
     assert (by_tile["t-0"]["status"], by_tile["t-0"]["attempts"]) == (429, 5)
     assert all(by_tile[t]["status"] == 200 and by_tile[t]["attempts"] == 1 for t in ("t-1", "t-2", "t-3"))
     assert len({r["response_id"] for r in landed}) == 4
+
+
+def test_tile_file_and_missing_snapshots(spark, tmp_path):
+    import json
+
+    from roadfeed.schemas import INCIDENTS_COORDINATES as COORDS
+    from roadfeed.sources import lake
+    from roadfeed.sources.tile_list import read_tile_file, scan_tile_list
+
+    tiles = [
+        {"tile_id": "t-1", "country": "XQ", "bbox": "1.5,2,3.25,4", "server": "US"},
+        {"tile_id": "t-2", "country": None, "bbox": "1, 2, 3", "server": None},
+    ]
+    path = tmp_path / "tiles.json"
+    path.write_text(json.dumps(tiles))
+    got = {r["tile_id"]: r for r in scan_tile_list(read_tile_file(spark, str(path))).collect()}
+    assert got["t-1"]["request_bbox"] == "1.5,2.0,3.25,4.0" and got["t-1"]["server_used"] == "US"
+    assert got["t-2"]["min_lon"] is None and got["t-2"]["server_used"] == "EU"
+    assert lake.read_snapshots(spark, str(tmp_path / "absent"), COORDS, missing_ok=True).count() == 0
+    with pytest.raises(Exception):
+        lake.read_snapshots(spark, str(tmp_path / "absent"), COORDS).count()
+    written = spark.createDataFrame([("a", "EU", 1.0, 2.0, D)], COORDS)
+    lake.write_snapshots(written, str(tmp_path / "snaps"))
+    later = spark.createDataFrame([("b", "EU", 1.0, 2.0, D + dt.timedelta(days=1))], COORDS)
+    lake.write_snapshots(later, str(tmp_path / "snaps"))
+    lake.write_snapshots(later, str(tmp_path / "snaps"))
+    ids = sorted(r["id"] for r in lake.read_snapshots(spark, str(tmp_path / "snaps"), COORDS).collect())
+    assert ids == ["a", "b"]
