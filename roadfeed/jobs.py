@@ -401,3 +401,13 @@ def daily_count_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
     daily = reports.daily_matrix(_facts(spark, base_dir), "country")
     return run(country_day_series(daily))
+
+
+def tile_yield(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents per listed tile, per day and per unit area."""
+    return tiling.tile_yield(_t(spark, base_dir, "tile_list"), _landed(spark, base_dir))
+
+
+def geocoder_budget(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New uncached cells per snapshot date and the geocoding time they need."""
+    return zones.geocoder_budget(_t(spark, base_dir, "incidents_coordinates"), _t(spark, base_dir, "zone_cache"))

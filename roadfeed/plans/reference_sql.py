@@ -576,6 +576,30 @@ FROM named n JOIN (SELECT snapshot_date, count(*) AS day_rows FROM incidents_dat
   ON n.snapshot_date = d.snapshot_date
 WHERE n.road IS NOT NULL GROUP BY ALL"""
 
+TILE_YIELD = f"""WITH {_DISTINCT_LANDINGS}, {_TILE_BOUNDS},
+per_day AS (
+  SELECT tile_id, snapshot_date, sum(coalesce(n_incidents, 0)) AS n
+  FROM classified WHERE outcome = 'ok' GROUP BY ALL
+), per_tile AS (
+  SELECT tile_id, count(*) AS days, sum(n) AS n FROM per_day GROUP BY tile_id
+)
+SELECT t.tile_id, t.country, (b[3] - b[1]) * (b[4] - b[2]) AS area_sq_degrees,
+       CAST(coalesce(p.days, 0) AS BIGINT) AS answered_days, CAST(coalesce(p.n, 0) AS BIGINT) AS incidents,
+       CASE WHEN p.days > 0 THEN p.n / p.days END AS incidents_per_day,
+       CASE WHEN p.days > 0 AND (b[3] - b[1]) * (b[4] - b[2]) > 0
+            THEN p.n / p.days / ((b[3] - b[1]) * (b[4] - b[2])) END AS incidents_per_day_per_sq_degree
+FROM typed t LEFT JOIN per_tile p ON t.tile_id = p.tile_id"""
+
+GEOCODER_BUDGET = """WITH cells AS (
+  SELECT lon, lat, min(snapshot_date) AS snapshot_date, count(*) AS rows
+  FROM incidents_coordinates WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY lon, lat
+), new_cells AS (
+  SELECT * FROM cells c WHERE NOT EXISTS (SELECT 1 FROM zone_cache z WHERE z.lon = c.lon AND z.lat = c.lat)
+)
+SELECT snapshot_date, CAST(count(*) AS BIGINT) AS new_cells, CAST(sum(rows) AS BIGINT) AS rows,
+       ceil(count(*) / 2) * 0.7 AS min_seconds
+FROM new_cells GROUP BY snapshot_date"""
+
 # Jobs whose result the SQL above states exactly, by job name.
 BY_JOB = {
     "staged_incidents": STAGED_INCIDENTS,
@@ -624,4 +648,6 @@ BY_JOB = {
     "refresh_zone_cache": REFRESH_ZONE_CACHE,
     "load_latest_snapshot": LOAD_LATEST_SNAPSHOT,
     "build_incident_models": INCIDENT_FACTS,
+    "tile_yield": TILE_YIELD,
+    "geocoder_budget": GEOCODER_BUDGET,
 }

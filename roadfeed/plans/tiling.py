@@ -148,3 +148,32 @@ def productive_tiles(tile_list: DataFrame, responses: DataFrame) -> DataFrame:
         F.col("responses").cast("bigint").alias("responses"),
         F.col("incidents").cast("bigint").alias("incidents"),
     )
+
+
+def tile_yield(tile_list: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per listed tile: days with a usable answer, incidents returned, and
+    incidents per day and per square degree per day, to choose tiles to drop
+    or split. Tiles never answered have zero days; unparsable boxes a null
+    area."""
+    answers = (
+        with_body_parts(responses)
+        .where(F.col("outcome") == "ok")
+        .select("tile_id", "response_id", "snapshot_date", F.coalesce("incident_count", F.lit(0)).alias("n"))
+        .dropDuplicates(["response_id"])
+        .groupBy("tile_id", "snapshot_date")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("tile_id")
+        .agg(F.count(F.lit(1)).alias("answered_days"), F.sum("n").cast("bigint").alias("incidents"))
+    )
+    rects = scan_tile_list(tile_list)
+    area = (F.col("max_lon") - F.col("min_lon")) * (F.col("max_lat") - F.col("min_lat"))
+    out = rects.join(answers, "tile_id", "left").select(
+        "tile_id", "country", area.alias("area_sq_degrees"),
+        F.coalesce("answered_days", F.lit(0)).cast("bigint").alias("answered_days"),
+        F.coalesce("incidents", F.lit(0)).cast("bigint").alias("incidents"),
+    )
+    per_day = F.when(F.col("answered_days") > 0, F.col("incidents") / F.col("answered_days"))
+    return out.withColumn("incidents_per_day", per_day).withColumn(
+        "incidents_per_day_per_sq_degree",
+        F.when(F.col("area_sq_degrees") > 0, F.col("incidents_per_day") / F.col("area_sq_degrees")),
+    )

@@ -184,3 +184,27 @@ def cache_coverage(coordinates: DataFrame, zones: DataFrame) -> DataFrame:
         F.count_if(has_cell).alias("cells"),
         F.count_if(is_cached).alias("cells_cached"),
     )
+
+
+def geocoder_budget(
+    coordinates: DataFrame, zones: DataFrame, parallel_requests: int = 2, pause_s: float = 0.7
+) -> DataFrame:
+    """Per snapshot date: cells first seen that day that the cache lacks, and
+    the least time the geocoder needs for them at its pace (``parallel``
+    requests at once, each success followed by ``pause_s`` seconds).
+
+    A cell's first day comes from one combinable minimum per cell, so the
+    history is never sorted.
+    """
+    first_seen = (
+        coordinates.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+        .groupBy("lon", "lat")
+        .agg(F.min("snapshot_date").alias("snapshot_date"), F.count(F.lit(1)).alias("rows"))
+        .join(_cached_cells(zones), ["lon", "lat"], "left_anti")
+    )
+    per_day = first_seen.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("new_cells"), F.sum("rows").cast("bigint").alias("rows")
+    )
+    return per_day.withColumn(
+        "min_seconds", F.ceil(F.col("new_cells") / F.lit(parallel_requests)) * F.lit(pause_s)
+    )
