@@ -3,11 +3,12 @@ versioned zone cache.
 
 Writes never replace a path that a running read depends on: dated snapshots
 replace only the dates they carry, and the zone cache grows by new version
-folders that become visible when their commit marker exists.
+folders that become visible once the manifest names them.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,50 +63,54 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def _missing(err: Exception) -> bool:
+    return getattr(err, "getCondition", lambda: None)() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)
+
+
 def read_snapshots(
     spark: SparkSession, path: str, schema: T.StructType, missing_ok: bool = False
 ) -> DataFrame:
     """Dated snapshots written by ``write_snapshots``. With ``missing_ok``, a
     path that does not exist yet reads as an empty table (a first run), while
     any other failure still raises."""
-    if missing_ok:
-        fs, p = _fs(spark, path)
-        if not fs.exists(p):
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as err:
+        if missing_ok and _missing(err):
             return spark.createDataFrame([], schema)
-    return read_stored(spark, path, schema)
+        raise
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+MANIFEST_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("rows", T.LongType()),
+])
 
 
 class VersionedTable:
     """A table kept as numbered version folders ``v=00000001`` under a root.
 
-    Each version holds the rows one refresh added. A version counts once its
-    ``_SUCCESS`` marker exists, so readers see the table before or after a
-    refresh, never half of one. One writer at a time is assumed.
+    Each version holds the rows one refresh added. After a version's rows are
+    written, one line naming it is appended to the ``_manifest`` table;
+    readers take only versions named there, so they see the table before or
+    after a refresh, never half of one, and a refresh never rewrites a folder
+    anyone reads. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.manifest = f"{self.root}/_manifest"
 
     def committed_versions(self) -> list[int]:
-        fs, root = _fs(self.spark, self.root)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name[2:]))
-        return sorted(out)
+        try:
+            rows = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest).select("version").collect()
+        except AnalysisException as err:
+            if _missing(err):
+                return []
+            raise
+        return sorted({r["version"] for r in rows})
 
     def read(self) -> DataFrame:
         """Every committed version together; columns added by later versions
@@ -115,7 +120,7 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         paths = [f"{self.root}/v={v:08d}" for v in versions]
         df = self.spark.read.option("mergeSchema", "true").parquet(*paths)
-        base = [f for f in self.schema.fieldNames()]
+        base = self.schema.fieldNames()
         extra = [c for c in df.columns if c not in base]
         for f in self.schema.fields:
             if f.name not in df.columns:
@@ -123,8 +128,14 @@ class VersionedTable:
         return df.select(*base, *extra)
 
     def append_version(self, rows: DataFrame) -> int:
-        """Commit ``rows`` as the next version and return its number."""
+        """Write ``rows`` as the next version, then commit it in the manifest;
+        return its number."""
         versions = self.committed_versions()
         nxt = (versions[-1] if versions else 0) + 1
-        rows.write.mode("errorifexists").parquet(f"{self.root}/v={nxt:08d}")
+        path = f"{self.root}/v={nxt:08d}"
+        rows.write.mode("overwrite").parquet(path)
+        written = self.spark.read.parquet(path).count()
+        self.spark.createDataFrame([(nxt, written)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
+            self.manifest
+        )
         return nxt
