@@ -223,3 +223,15 @@ def test_tile_file_and_missing_snapshots(spark, tmp_path):
     lake.write_snapshots(later, str(tmp_path / "snaps"))
     ids = sorted(r["id"] for r in lake.read_snapshots(spark, str(tmp_path / "snaps"), COORDS).collect())
     assert ids == ["a", "b"]
+
+
+def test_new_address_keys_become_columns(spark):
+    cache = _zones(spark, [(1.0, 2.0)]).withColumn("city", F.lit("Cached"))
+    answers = spark.createDataFrame(
+        [(3.0, 4.0, {"village": "New", "hamlet": "Made-up"})], "lon double, lat double, address map<string,string>"
+    )
+    keys = zones.address_keys(answers)
+    assert keys == ["hamlet"]
+    out = {(r["lon"]): r for r in zones.refreshed_zone_cache(cache, answers, keys).collect()}
+    assert out[1.0]["city"] == "Cached" and out[1.0]["village"] is None and out[1.0]["hamlet"] is None
+    assert out[3.0]["village"] == "New" and out[3.0]["city"] is None and out[3.0]["hamlet"] == "Made-up"
