@@ -23,55 +23,49 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("interval second").cast("bigint")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return left.join(right, cond, how)
+# Rows without a time are spread over this many negative bucket numbers, so
+# however many there are they never gather in one window partition.
+UNTIMED_SPREAD = 1024
 
 
 def successive_gaps(
     rows: DataFrame, sequence: list[str], time_col: str = "start_time"
 ) -> DataFrame:
-    """Add ``following_incident`` (the next start in the same sequence) and
+    """Add ``following_incident`` (the next time in the same sequence) and
     ``time_between_incidents`` (whole seconds to it).
 
     Null sequence keys form their own sequence. Rows with a null time get
     nulls and do not break the sequence.
+
+    Rows are shuffled by (sequence, hour bucket); a lead within each bucket
+    gives every row but the bucket's last its follower, and a small
+    per-bucket table (first time of each bucket, then the first time of the
+    next non-empty bucket) supplies the rest through a join on the same
+    keys, so the rows are not shuffled again. Rows without a time are spread
+    over negative bucket numbers and find no link. ``rows`` is read twice
+    (rows and bucket heads); pass a stored or checkpointed frame when it is
+    expensive to compute.
     """
-    timed = rows.where(F.col(time_col).isNotNull()).withColumn(
-        "_bucket", F.date_trunc("hour", F.col(time_col))
-    )
-    untimed = rows.where(F.col(time_col).isNull())
-    in_bucket = Window.partitionBy(*sequence, "_bucket").orderBy(time_col)
-    timed = timed.withColumn("_next_in_bucket", F.lead(time_col).over(in_bucket))
-
-    heads = timed.groupBy(*sequence, "_bucket").agg(F.min(time_col).alias("_bucket_first"))
-    bucket_order = Window.partitionBy(*sequence).orderBy("_bucket")
-    heads = heads.select(
-        *sequence, "_bucket", F.lead("_bucket_first").over(bucket_order).alias("_next_bucket_first")
-    )
-    t = timed.alias("t")
-    h = heads.alias("h")
-    cond = F.col("t._bucket") == F.col("h._bucket")
-    for k in sequence:
-        cond = cond & F.col(f"t.{k}").eqNullSafe(F.col(f"h.{k}"))
-    linked = t.join(h, cond, "left").select(
-        "t.*", F.col("h._next_bucket_first").alias("_next_bucket_first")
+    t = F.col(time_col)
+    seq = F.struct(*[F.col(c) for c in sequence])
+    hour_number = F.floor(F.unix_micros(t.cast("timestamp")) / F.lit(3_600_000_000)).cast("bigint")
+    spread = -(F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(UNTIMED_SPREAD)) + 1)
+    keyed = rows.withColumn("_seq", seq).withColumn(
+        "_bucket", F.when(t.isNotNull(), hour_number).otherwise(spread)
     )
-    following = F.coalesce(F.col("_next_in_bucket"), F.col("_next_bucket_first"))
-    linked = linked.withColumn("following_incident", following).drop(
-        "_bucket", "_next_in_bucket", "_next_bucket_first"
-    )
-    untimed = untimed.withColumn(
-        "following_incident", F.lit(None).cast(rows.schema[time_col].dataType)
+    in_bucket = Window.partitionBy("_seq", "_bucket").orderBy(time_col)
+    windowed = keyed.withColumn("_next_in_bucket", F.lead(time_col).over(in_bucket))
+
+    heads = keyed.where(t.isNotNull()).groupBy("_seq", "_bucket").agg(F.min(time_col).alias("_bucket_first"))
+    links = heads.select(
+        "_seq", "_bucket",
+        F.lead("_bucket_first").over(Window.partitionBy("_seq").orderBy("_bucket")).alias("_next_bucket_first"),
     )
-    out = linked.unionByName(untimed)
-    return out.withColumn(
-        "time_between_incidents",
-        seconds_between(F.col(time_col), F.col("following_incident")),
+    following = F.when(t.isNotNull(), F.coalesce(F.col("_next_in_bucket"), F.col("_next_bucket_first")))
+    linked = windowed.join(links, ["_seq", "_bucket"], "left").select(
+        *rows.columns, following.alias("following_incident")
     )
+    return linked.withColumn("time_between_incidents", seconds_between(t, F.col("following_incident")))
 
 
 def monthly_gap_totals(

@@ -100,10 +100,15 @@ def daily_totals(facts: DataFrame, min_year: int | None = 2025) -> DataFrame:
 
 def incident_gaps(facts: DataFrame) -> DataFrame:
     """Each fact row with a city, the next start in its (snapshot_date,
-    country) sequence and the whole seconds to it."""
+    country) sequence and the whole seconds to it.
+
+    The four needed columns are checkpointed first (a reliable checkpoint
+    under ``spark.checkpoint.dir``), so the fact table's joins run once even
+    though the gap operator reads its input twice.
+    """
     rows = facts.where(F.col("city").isNotNull()).select(
         "snapshot_date", "country", "city", "start_time"
-    )
+    ).checkpoint()
     return successive_gaps(rows, ["snapshot_date", "country"]).select(
         "snapshot_date", "country", "city", "start_time", "following_incident",
         "time_between_incidents",
