@@ -11,18 +11,32 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for: UTC calendar parts, adaptive execution
-# with skew splitting, and no speculative re-runs of side-effecting stages.
-RECOMMENDED_CONF = {
+# Session settings the jobs are written for: UTC calendar parts, and
+# adaptive execution that coalesces small shuffle partitions, splits skewed
+# join partitions and turns a join into a broadcast only when a side's
+# measured size is small.
+RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+}
+
+# Cluster settings to give at launch: no speculative copies of the request
+# stages, which call web APIs.
+LAUNCH_CONF = {
     "spark.speculation": "false",
 }
 
 
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the runtime settings the jobs are written for."""
+    for key, value in RUNTIME_CONF.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, as the session sees it."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

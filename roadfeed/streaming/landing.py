@@ -1,10 +1,10 @@
 """Ingesting the landing zone as a stream.
 
-Each micro-batch is first stored under its own batch folder (rewriting the
-same folder if the batch is retried), then every snapshot date the batch
-touches is rebuilt from all landings stored for that date. Rebuilding a
-whole date makes replays, retries and batches split at any point give the
-same tables as one batch over everything.
+Each micro-batch is first stored under its own (date, batch) folders
+(rewriting the same folders if the batch is retried), then every snapshot
+date the batch touches is rebuilt from all landings stored for that date.
+Rebuilding a whole date makes replays, retries and batches split at any
+point give the same tables as one batch over everything.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadfeed.schemas import (
     DATE_OUTCOMES,
@@ -54,9 +55,19 @@ class LakeLayout:
 
 
 def store_batch(batch: DataFrame, layout: LakeLayout, batch_id: int) -> None:
-    """Keep the raw landings of one micro-batch; a retried batch rewrites its
-    own folder, so nothing is stored twice."""
-    batch.write.mode("overwrite").parquet(f"{layout.landing}/batch={batch_id:012d}")
+    """Keep the raw landings of one micro-batch, by snapshot date and batch.
+
+    Only the (date, batch) folders of this batch are replaced, so a retried
+    batch rewrites its own rows and nothing is stored twice; rebuilding a
+    date later reads only that date's folders.
+    """
+    (
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date", "batch_id")
+        .parquet(layout.landing)
+    )
 
 
 def touched_dates(batch: DataFrame) -> list:
@@ -65,10 +76,12 @@ def touched_dates(batch: DataFrame) -> list:
 
 
 def stored_landings(spark: SparkSession, layout: LakeLayout, dates: list | None = None) -> DataFrame:
-    df = spark.read.schema(TILE_RESPONSES).parquet(f"{layout.landing}/batch=*")
+    """Stored landings, pruned to ``dates`` by the folder layout."""
+    schema = T.StructType(TILE_RESPONSES.fields + [T.StructField("batch_id", T.LongType())])
+    df = spark.read.schema(schema).parquet(layout.landing)
     if dates is not None:
         df = df.where(F.col("snapshot_date").isin(dates))
-    return df
+    return df.drop("batch_id")
 
 
 def rebuild_dates(spark: SparkSession, layout: LakeLayout, dates: list) -> None:
