@@ -78,19 +78,29 @@ def _repeated_ids(df: DataFrame, column: str, alias: str) -> DataFrame:
     )
 
 
+def _distinct_outside(df: DataFrame, column: str, values: list, alias: str) -> DataFrame:
+    """Distinct non-null values outside ``values`` per date, counted from one
+    row per (date, value) rather than with a distinct aggregate."""
+    return (
+        df.where(F.col(column).isNotNull() & ~F.col(column).isin(values))
+        .groupBy("snapshot_date", column)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("snapshot_date")
+        .agg(F.count(F.lit(1)).alias(alias))
+    )
+
+
 def quality_report(staged: DataFrame, located: DataFrame) -> DataFrame:
     """Ten rows per snapshot date: rule, severity and failure count.
 
-    Each table is read once for its not-null and accepted-value counts and
-    once for its repeated ids; the per-date results are joined on the date
-    and turned into rule rows. A date with no failures keeps its ten rows.
+    Each table is read once for its not-null counts, and once per
+    repeated-id and accepted-value rule; every rule is a combinable
+    aggregate, and the per-date results (one row per date) are joined on the
+    date and turned into rule rows. A date with no failures keeps its ten
+    rows.
     """
     staged_counts = staged.groupBy("snapshot_date").agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for t, c in NOT_NULL_RULES if t == "staged_incidents"],
-        *[
-            F.count_distinct(F.when(F.col(c).isNotNull() & ~F.col(c).isin(v), F.col(c))).alias(f"av_{c}")
-            for _, c, v in ACCEPTED_RULES
-        ],
+        *[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for t, c in NOT_NULL_RULES if t == "staged_incidents"]
     )
     located_counts = located.groupBy("snapshot_date").agg(
         *[F.count_if(F.col(c).isNull()).alias(f"loc_nn_{c}") for t, c in NOT_NULL_RULES if t == "incident_locations"]
@@ -100,6 +110,8 @@ def quality_report(staged: DataFrame, located: DataFrame) -> DataFrame:
         .join(_repeated_ids(staged, "id", "uq_staged"), "snapshot_date", "left")
         .join(_repeated_ids(located, "id", "uq_located"), "snapshot_date", "left")
     )
+    for _, c, values in ACCEPTED_RULES:
+        per_date = per_date.join(_distinct_outside(staged, c, values, f"av_{c}"), "snapshot_date", "left")
     rules = []
     for t, c in NOT_NULL_RULES:
         col = f"nn_{c}" if t == "staged_incidents" else f"loc_nn_{c}"
