@@ -600,6 +600,38 @@ SELECT snapshot_date, CAST(count(*) AS BIGINT) AS new_cells, CAST(sum(rows) AS B
        ceil(count(*) / 2) * 0.7 AS min_seconds
 FROM new_cells GROUP BY snapshot_date"""
 
+STREAM_DAILY_REFRESH = f"""WITH {_LANDED_INCIDENTS},
+inc AS (
+  SELECT snapshot_date, server, json_extract_string(e, '$.properties.id') AS id,
+         CAST(json_extract(e, '$.properties.iconCategory') AS BIGINT) AS iconCategory,
+         json_extract_string(e, '$.properties.startTime') AS startTime, lon, lat
+  FROM cells
+), new_cells AS (
+  SELECT DISTINCT lon, lat FROM inc i
+  WHERE lon IS NOT NULL AND lat IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM zone_cache z WHERE z.lon = i.lon AND z.lat = i.lat)
+), answers AS (
+  SELECT lon, lat, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY lon, lat ORDER BY replied_at DESC, server) AS rn
+    FROM geocoder_replies WHERE status = 200 AND body IS NOT NULL AND json_valid(body)) WHERE rn = 1
+), zones AS (
+  SELECT lon, lat, country, city FROM zone_cache
+  UNION ALL
+  SELECT n.lon, n.lat, json_extract_string(a.body, '$.address.country'),
+         json_extract_string(a.body, '$.address.city')
+  FROM new_cells n JOIN answers a ON n.lon = a.lon AND n.lat = a.lat
+), staged AS (
+  SELECT snapshot_date, id, {_feed_time('startTime')} AS start_time, {_CAUSE_CASE} AS incident_cause
+  FROM inc
+), located AS (
+  SELECT i.snapshot_date, i.id, z.city, z.country
+  FROM inc i LEFT JOIN zones z ON i.lon = z.lon AND i.lat = z.lat
+), facts AS (
+  SELECT s.snapshot_date, CAST(s.start_time AS DATE) AS occurence_date, s.incident_cause, l.country
+  FROM staged s JOIN located l ON s.snapshot_date = l.snapshot_date AND s.id = l.id
+)
+{_daily('country')}"""
+
 # Jobs whose result the SQL above states exactly, by job name.
 BY_JOB = {
     "staged_incidents": STAGED_INCIDENTS,
@@ -649,5 +681,6 @@ BY_JOB = {
     "load_latest_snapshot": LOAD_LATEST_SNAPSHOT,
     "build_incident_models": INCIDENT_FACTS,
     "tile_yield": TILE_YIELD,
+    "stream_daily_refresh": STREAM_DAILY_REFRESH,
     "geocoder_budget": GEOCODER_BUDGET,
 }
