@@ -9,7 +9,6 @@ fresh folder per run and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadfeed.plans import feed, landings, models, quality, reports, tiling, zones
 from roadfeed.schemas import CORRECTED_CAUSE_LABELS
