@@ -84,6 +84,7 @@ def read_snapshots(
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("starts_at", T.LongType()),
 ])
 
 
@@ -94,7 +95,9 @@ class VersionedTable:
     written, one line naming it is appended to the ``_manifest`` table;
     readers take only versions named there, so they see the table before or
     after a refresh, never half of one, and a refresh never rewrites a folder
-    anyone reads. One writer at a time is assumed.
+    anyone reads. ``compact`` folds every version into one new version and
+    records that reads start there, so a long-lived table stays a few
+    folders. One writer at a time is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -103,14 +106,30 @@ class VersionedTable:
         self.schema = schema
         self.manifest = f"{self.root}/_manifest"
 
-    def committed_versions(self) -> list[int]:
+    def _manifest(self) -> list:
         try:
-            rows = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest).select("version").collect()
+            return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest).collect()
         except AnalysisException as err:
             if _missing(err):
                 return []
             raise
-        return sorted({r["version"] for r in rows})
+
+    def committed_versions(self) -> list[int]:
+        """Committed versions a reader needs: those from the latest
+        compaction on."""
+        entries = self._manifest()
+        start = max([e["starts_at"] or 0 for e in entries], default=0)
+        return sorted({e["version"] for e in entries if e["version"] >= start})
+
+    def _next_version(self) -> int:
+        return max([e["version"] for e in self._manifest()], default=0) + 1
+
+    def _commit(self, version: int, starts_at: int | None) -> None:
+        path = f"{self.root}/v={version:08d}"
+        written = self.spark.read.parquet(path).count()
+        self.spark.createDataFrame([(version, written, starts_at)], MANIFEST_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).json(self.manifest)
 
     def read(self) -> DataFrame:
         """Every committed version together; columns added by later versions
@@ -130,12 +149,17 @@ class VersionedTable:
     def append_version(self, rows: DataFrame) -> int:
         """Write ``rows`` as the next version, then commit it in the manifest;
         return its number."""
-        versions = self.committed_versions()
-        nxt = (versions[-1] if versions else 0) + 1
-        path = f"{self.root}/v={nxt:08d}"
-        rows.write.mode("overwrite").parquet(path)
-        written = self.spark.read.parquet(path).count()
-        self.spark.createDataFrame([(nxt, written)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
-            self.manifest
-        )
+        nxt = self._next_version()
+        rows.write.mode("overwrite").parquet(f"{self.root}/v={nxt:08d}")
+        self._commit(nxt, None)
+        return nxt
+
+    def compact(self) -> int | None:
+        """Rewrite every committed row as one new version and start reads
+        there; the older folders stay for readers already using them."""
+        if len(self.committed_versions()) <= 1:
+            return None
+        nxt = self._next_version()
+        self.read().write.mode("overwrite").parquet(f"{self.root}/v={nxt:08d}")
+        self._commit(nxt, nxt)
         return nxt

@@ -160,3 +160,20 @@ def test_scans_read_only_needed_columns(spark, data_root):
         if "incidents_data.parquet" in line and "ReadSchema" in line:
             schema = line.split("ReadSchema:")[1]
             assert "roadNumbers" not in schema and "tmc" not in schema and "events" not in schema
+
+
+def test_versioned_table_compaction_keeps_rows(spark, data_root):
+    from roadfeed.schemas import ZONES
+    from roadfeed.sources.lake import VersionedTable
+
+    zones_table = read_table(spark, f"{data_root}/sf0.001", "zone_cache")
+    store = VersionedTable(spark, tempfile.mkdtemp(prefix="versions-"), ZONES)
+    assert store.read().count() == 0 and store.compact() is None
+    store.append_version(zones_table.limit(10))
+    store.append_version(zones_table.limit(3).withColumn("hamlet", F.lit("made-up")))
+    before = spark_rows(store.read())
+    assert store.compact() == 3
+    assert store.committed_versions() == [3]
+    assert same_rows(spark_rows(store.read()), before) is None
+    store.append_version(zones_table.limit(2))
+    assert store.committed_versions() == [3, 4] and store.read().count() == 15
