@@ -14,6 +14,8 @@ single task. Both operators here avoid it:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +50,8 @@ def successive_gaps(
     """
     t = F.col(time_col)
     seq = F.struct(*[F.col(c) for c in sequence])
-    hour_number = F.floor(F.unix_micros(t.cast("timestamp")) / F.lit(3_600_000_000)).cast("bigint")
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast(rows.schema[time_col].dataType)
+    hour_number = F.floor(seconds_between(epoch, t) / F.lit(3600)).cast("bigint")
     spread = -(F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(UNTIMED_SPREAD)) + 1)
     keyed = rows.withColumn("_seq", seq).withColumn(
         "_bucket", F.when(t.isNotNull(), hour_number).otherwise(spread)
