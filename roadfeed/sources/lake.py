@@ -83,7 +83,6 @@ def read_snapshots(
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
-    T.StructField("rows", T.LongType()),
     T.StructField("starts_at", T.LongType()),
 ])
 
@@ -105,31 +104,36 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.manifest = f"{self.root}/_manifest"
-
-    def _manifest(self) -> list:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest).collect()
-        except AnalysisException as err:
-            if _missing(err):
-                return []
-            raise
+        self._entries: list[tuple[int, int | None]] | None = None
+
+    def _manifest(self) -> list[tuple[int, int | None]]:
+        """(version, starts_at) of every commit; read once, then kept up to
+        date by this writer's own commits."""
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(MANIFEST_SCHEMA).json(self.manifest).collect()
+                self._entries = [(r["version"], r["starts_at"]) for r in rows]
+            except AnalysisException as err:
+                if not _missing(err):
+                    raise
+                self._entries = []
+        return self._entries
 
     def committed_versions(self) -> list[int]:
         """Committed versions a reader needs: those from the latest
         compaction on."""
         entries = self._manifest()
-        start = max([e["starts_at"] or 0 for e in entries], default=0)
-        return sorted({e["version"] for e in entries if e["version"] >= start})
+        start = max([starts or 0 for _, starts in entries], default=0)
+        return sorted({version for version, _ in entries if version >= start})
 
     def _next_version(self) -> int:
-        return max([e["version"] for e in self._manifest()], default=0) + 1
+        return max([version for version, _ in self._manifest()], default=0) + 1
 
     def _commit(self, version: int, starts_at: int | None) -> None:
-        path = f"{self.root}/v={version:08d}"
-        written = self.spark.read.parquet(path).count()
-        self.spark.createDataFrame([(version, written, starts_at)], MANIFEST_SCHEMA).coalesce(1).write.mode(
+        self.spark.createDataFrame([(version, starts_at)], MANIFEST_SCHEMA).coalesce(1).write.mode(
             "append"
         ).json(self.manifest)
+        self._manifest().append((version, starts_at))
 
     def read(self) -> DataFrame:
         """Every committed version together; columns added by later versions
