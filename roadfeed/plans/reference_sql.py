@@ -632,6 +632,41 @@ inc AS (
 )
 {_daily('country')}"""
 
+OVERLAP_TILE_GROUPS = f"""WITH RECURSIVE {_TILE_BOUNDS},
+r AS (SELECT tile_id, b[1] AS x0, b[2] AS y0, b[3] AS x1, b[4] AS y1 FROM typed WHERE b IS NOT NULL),
+links AS (
+  SELECT a.tile_id AS src, c.tile_id AS dst FROM r a JOIN r c ON a.tile_id <> c.tile_id
+  WHERE least(a.x1, c.x1) - greatest(a.x0, c.x0) > 1e-9 AND least(a.y1, c.y1) - greatest(a.y0, c.y0) > 1e-9
+),
+reach(tile_id, other) AS (
+  SELECT tile_id, tile_id FROM r
+  UNION
+  SELECT reach.tile_id, links.dst FROM reach JOIN links ON reach.other = links.src
+),
+groups AS (SELECT tile_id, min(other) AS group_id FROM reach GROUP BY tile_id)
+SELECT tile_id, group_id, CAST(count(*) OVER (PARTITION BY group_id) AS BIGINT) AS group_size FROM groups"""
+
+HOTSPOT_CELL_CLUSTERS = f"""WITH RECURSIVE busy AS ({BUSY_CELLS}),
+links AS (
+  SELECT a.ilon AS alon, a.ilat AS alat, b.ilon AS blon, b.ilat AS blat
+  FROM busy a JOIN busy b ON abs(a.ilon - b.ilon) <= 1 AND abs(a.ilat - b.ilat) <= 1
+),
+reach(ilon, ilat, olon, olat) AS (
+  SELECT ilon, ilat, ilon, ilat FROM busy
+  UNION
+  SELECT reach.ilon, reach.ilat, links.blon, links.blat FROM reach
+  JOIN links ON reach.olon = links.alon AND reach.olat = links.alat
+),
+spots AS (SELECT ilon, ilat, min((olon, olat)) AS h FROM reach GROUP BY ilon, ilat),
+sized AS (
+  SELECT s.ilon, s.ilat, s.h, count(*) OVER (PARTITION BY s.h) AS cells,
+         sum(b.rows) OVER (PARTITION BY s.h) AS rows
+  FROM spots s JOIN busy b ON s.ilon = b.ilon AND s.ilat = b.ilat
+)
+SELECT ilon / 100.0 AS lon, ilat / 100.0 AS lat, h[1] / 100.0 AS hotspot_lon, h[2] / 100.0 AS hotspot_lat,
+       CAST(cells AS BIGINT) AS hotspot_cells, CAST(rows AS BIGINT) AS hotspot_rows
+FROM sized"""
+
 # Jobs whose result the SQL above states exactly, by job name.
 BY_JOB = {
     "staged_incidents": STAGED_INCIDENTS,
@@ -682,5 +717,7 @@ BY_JOB = {
     "build_incident_models": INCIDENT_FACTS,
     "tile_yield": TILE_YIELD,
     "stream_daily_refresh": STREAM_DAILY_REFRESH,
+    "overlap_tile_groups": OVERLAP_TILE_GROUPS,
+    "hotspot_cell_clusters": HOTSPOT_CELL_CLUSTERS,
     "geocoder_budget": GEOCODER_BUDGET,
 }
