@@ -31,7 +31,7 @@ UNTIMED_SPREAD = 1024
 
 
 def successive_gaps(
-    rows: DataFrame, sequence: list[str], time_col: str = "start_time"
+    rows: DataFrame, sequence: list[str], time_col: str = "start_time", bucket_seconds: int = 3600
 ) -> DataFrame:
     """Add ``following_incident`` (the next time in the same sequence) and
     ``time_between_incidents`` (whole seconds to it).
@@ -39,19 +39,21 @@ def successive_gaps(
     Null sequence keys form their own sequence. Rows with a null time get
     nulls and do not break the sequence.
 
-    Rows are shuffled by (sequence, hour bucket); a lead within each bucket
-    gives every row but the bucket's last its follower, and a small
-    per-bucket table (first time of each bucket, then the first time of the
-    next non-empty bucket) supplies the rest through a join on the same
-    keys, so the rows are not shuffled again. Rows without a time are spread
-    over negative bucket numbers and find no link. ``rows`` is read twice
-    (rows and bucket heads); pass a stored or checkpointed frame when it is
+    Rows are shuffled by (sequence, time bucket of ``bucket_seconds``); a
+    lead within each bucket gives every row but the bucket's last its
+    follower, and a small per-bucket table (first time of each bucket, then
+    the first time of the next non-empty bucket) supplies the rest through a
+    join on the same keys, so the rows are not shuffled again. Narrower
+    buckets spread a busy sequence over more tasks at the price of a longer
+    link table. Rows without a time are spread over negative bucket numbers
+    and find no link. ``rows`` is read twice (rows and bucket heads); pass a
+    stored or checkpointed frame when it is
     expensive to compute.
     """
     t = F.col(time_col)
     seq = F.struct(*[F.col(c) for c in sequence])
     epoch = F.lit(dt.datetime(1970, 1, 1)).cast(rows.schema[time_col].dataType)
-    hour_number = F.floor(seconds_between(epoch, t) / F.lit(3600)).cast("bigint")
+    hour_number = F.floor(seconds_between(epoch, t) / F.lit(bucket_seconds)).cast("bigint")
     spread = -(F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(UNTIMED_SPREAD)) + 1)
     keyed = rows.withColumn("_seq", seq).withColumn(
         "_bucket", F.when(t.isNotNull(), hour_number).otherwise(spread)

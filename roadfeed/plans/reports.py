@@ -98,7 +98,7 @@ def daily_totals(facts: DataFrame, min_year: int | None = 2025) -> DataFrame:
     )
 
 
-def incident_gaps(facts: DataFrame) -> DataFrame:
+def incident_gaps(facts: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Each fact row with a city, the next start in its (snapshot_date,
     country) sequence and the whole seconds to it.
 
@@ -109,7 +109,7 @@ def incident_gaps(facts: DataFrame) -> DataFrame:
     rows = facts.where(F.col("city").isNotNull()).select(
         "snapshot_date", "country", "city", "start_time"
     ).checkpoint()
-    return successive_gaps(rows, ["snapshot_date", "country"]).select(
+    return successive_gaps(rows, ["snapshot_date", "country"], bucket_seconds=bucket_seconds).select(
         "snapshot_date", "country", "city", "start_time", "following_incident",
         "time_between_incidents",
     )

@@ -172,3 +172,13 @@ def test_forecast_held_out_week(spark, data_root):
     flat = sum(abs(means[k[0]] - v) for k, v in pairs) / len(pairs)
     assert all(v >= 0 for v in fc.values())
     assert model <= 1.25 * flat
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 86400 * 400])
+def test_gap_bucket_width_does_not_change_gaps(spark, data_root, bucket_seconds):
+    from roadfeed.plans import reports
+
+    base = f"{data_root}/odd"
+    df = reports.incident_gaps(jobs._facts(spark, base), bucket_seconds=bucket_seconds).drop("city")
+    _, expected = duckdb_rows(base, sql.INCIDENT_GAPS_WITHOUT_CITY)
+    assert same_rows(spark_rows(df), expected) is None
