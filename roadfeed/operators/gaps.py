@@ -47,8 +47,7 @@ def successive_gaps(
     buckets spread a busy sequence over more tasks at the price of a longer
     link table. Rows without a time are spread over negative bucket numbers
     and find no link. ``rows`` is read twice (rows and bucket heads); pass a
-    stored or checkpointed frame when it is
-    expensive to compute.
+    stored or checkpointed frame when it is expensive to compute.
     """
     t = F.col(time_col)
     seq = F.struct(*[F.col(c) for c in sequence])
