@@ -410,3 +410,10 @@ def tile_yield(spark: SparkSession, base_dir: str) -> DataFrame:
 def geocoder_budget(spark: SparkSession, base_dir: str) -> DataFrame:
     """New uncached cells per snapshot date and the geocoding time they need."""
     return zones.geocoder_budget(_t(spark, base_dir, "incidents_coordinates"), _t(spark, base_dir, "zone_cache"))
+
+
+def incident_duration_by_cause(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duration of incidents per snapshot, cause and delay class."""
+    from roadfeed.plans.estimates import incident_duration_by_cause as run
+
+    return run(_t(spark, base_dir, "incidents_data"))

@@ -667,6 +667,16 @@ SELECT ilon / 100.0 AS lon, ilat / 100.0 AS lat, h[1] / 100.0 AS hotspot_lon, h[
        CAST(cells AS BIGINT) AS hotspot_cells, CAST(rows AS BIGINT) AS hotspot_rows
 FROM sized"""
 
+# Sorted valid durations (minutes) per snapshot, cause and delay class.
+DURATIONS_BY_GROUP = f"""WITH staged AS (SELECT {_staged_cols(_CAUSE_CASE)} FROM incidents_data),
+d AS (
+  SELECT snapshot_date, incident_cause, magnitude_of_delay,
+         date_diff('second', start_time, end_time) / 60.0 AS minutes
+  FROM staged
+)
+SELECT snapshot_date, incident_cause, magnitude_of_delay, list_sort(list(minutes)) AS minutes
+FROM d WHERE minutes >= 0 GROUP BY ALL"""
+
 # Jobs whose result the SQL above states exactly, by job name.
 BY_JOB = {
     "staged_incidents": STAGED_INCIDENTS,

@@ -182,3 +182,19 @@ def test_gap_bucket_width_does_not_change_gaps(spark, data_root, bucket_seconds)
     df = reports.incident_gaps(jobs._facts(spark, base), bucket_seconds=bucket_seconds).drop("city")
     _, expected = duckdb_rows(base, sql.INCIDENT_GAPS_WITHOUT_CITY)
     assert same_rows(spark_rows(df), expected) is None
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_duration_by_cause_rank_bounds(spark, data_root, dataset):
+    base = f"{data_root}/{dataset}"
+    key = ("snapshot_date", "incident_cause", "magnitude_of_delay")
+    got = {tuple(r[k] for k in key): r for r in jobs.incident_duration_by_cause(spark, base).collect()}
+    groups = {(r[0], r[1], r[2]): r[3] for r in duckdb_rows(base, sql.DURATIONS_BY_GROUP)[1]}
+    assert set(got) == set(groups)
+    for k, minutes in groups.items():
+        n = len(minutes)
+        assert got[k]["incidents"] == n
+        assert got[k]["mean_minutes"] == pytest.approx(sum(minutes) / n, rel=1e-9)
+        for q, col in ((0.5, "median_minutes"), (0.9, "p90_minutes")):
+            positions = [i + 1 for i, m in enumerate(minutes) if m == pytest.approx(got[k][col], rel=1e-12)]
+            assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= 0.01 * n + 1
