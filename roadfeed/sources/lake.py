@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_snapshots(
-    df: DataFrame, path: str, date_col: str = "snapshot_date", spread_by: tuple[str, ...] = ()
-) -> None:
+def write_snapshots(df: DataFrame, path: str, date_col: str = "snapshot_date", rebalance: bool = False) -> None:
     """Write rows partitioned by date; dates present in ``df`` are replaced,
     every other date already in ``path`` stays.
 
-    With ``spread_by``, rows are first range-partitioned on the date and
-    those columns, so each task writes few dates and a busy date is still
-    shared by several tasks.
+    With ``rebalance``, rows are first shuffled by date with the rebalance
+    hint, so each task writes few dates while adaptive execution still
+    splits a busy date over several tasks.
     """
-    if spread_by:
-        df = df.repartitionByRange(date_col, *spread_by)
+    if rebalance:
+        df = df.hint("rebalance", date_col)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -39,12 +37,12 @@ def write_clustered(df: DataFrame, path: str, partition_by: str, sort_by: list[s
     rows sorted by ``sort_by`` inside each file so Parquet statistics skip
     row groups.
 
-    Range partitioning on (partition_by, *sort_by) gives each task a
-    contiguous slice, so a busy day is split over several tasks instead of
-    landing in one.
+    The rebalance hint shuffles rows by ``partition_by`` and lets adaptive
+    execution split a busy day over several tasks and merge quiet ones,
+    without the sampling pass a range partitioning would run over the input.
     """
     (
-        df.repartitionByRange(partition_by, *sort_by)
+        df.hint("rebalance", partition_by)
         .sortWithinPartitions(partition_by, *sort_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

@@ -36,7 +36,7 @@ def refresh_dates(
     facts = models.incident_facts(data, coordinates, store.read())
     daily = reports.daily_matrix(facts, "country")
     (
-        daily.repartitionByRange("snapshot_date", "occurence_date", "country")
+        daily.hint("rebalance", "snapshot_date")
         .sortWithinPartitions("snapshot_date", "occurence_date", "country")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
