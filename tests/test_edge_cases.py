@@ -235,3 +235,14 @@ def test_new_address_keys_become_columns(spark):
     out = {(r["lon"]): r for r in zones.refreshed_zone_cache(cache, answers, keys).collect()}
     assert out[1.0]["city"] == "Cached" and out[1.0]["village"] is None and out[1.0]["hamlet"] is None
     assert out[3.0]["village"] == "New" and out[3.0]["city"] is None and out[3.0]["hamlet"] == "Made-up"
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path):
+    from roadfeed.__main__ import job_names, main
+
+    assert "peak_hours" in job_names() and "_t" not in job_names()
+    out = str(tmp_path / "totals")
+    assert main(["daily_totals", f"{data_root}/sf0.001", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(SystemExit):
+        main(["no_such_job", f"{data_root}/sf0.001", out])
