@@ -1,6 +1,6 @@
 """Run one job and write its result as Parquet.
 
-    spark-submit --py-files roadfeed.zip -m roadfeed peak_hours /lake/feed /lake/reports/peak_hours
+    spark-submit --py-files roadfeed.zip roadfeed/__main__.py peak_hours /lake/feed /lake/out/peak_hours
     python -m roadfeed --list
 """
 
