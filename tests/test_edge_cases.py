@@ -246,3 +246,42 @@ def test_command_line_runs_a_job(spark, data_root, tmp_path):
     assert spark.read.parquet(out).count() > 0
     with pytest.raises(SystemExit):
         main(["no_such_job", f"{data_root}/sf0.001", out])
+
+
+def _incident(id_, events, start="2025-01-05T10:00:00Z"):
+    """A made-up feed row with the given events list."""
+    return (id_, 6, 1, events, start, None, None, None, 1.0, 10, None, None, "certain", 1, None, None, "EU", D)
+
+
+def test_repeated_id_multiplies_facts_and_dedupe_keeps_one(spark):
+    data = spark.createDataFrame([_incident("a", None), _incident("a", None)], INCIDENTS_DATA)
+    coords = spark.createDataFrame([("a", "EU", 1.0, 1.0, D), ("a", "EU", 1.0, 1.0, D)], INCIDENTS_COORDINATES)
+    cache = spark.createDataFrame([(1.0, 1.0, None, "C", None, None, None, None, "X") + (None,) * 5], ZONES)
+    assert models.staged_incidents(data).count() == 2
+    assert models.incident_locations(coords, cache).count() == 2
+    assert models.incident_facts(data, coords, cache).count() == 4
+    assert models.incident_facts_deduped(data, coords, cache).count() == 1
+
+
+def test_first_event_lowest_position_then_code(spark):
+    def ev(code):
+        return {"description": f"made-up {code}", "code": code, "iconCategory": 6}
+
+    data = spark.createDataFrame(
+        [_incident("a", [ev(701), ev(101)]), _incident("b", []), _incident("c", None), _incident(None, [ev(5)])],
+        INCIDENTS_DATA,
+    )
+    got = {r["id"]: r["code"] for r in models.staged_incidents(data).collect()}
+    assert got == {"a": 701, "b": None, "c": None, None: None}
+
+
+def test_summary_totals_equal_daily_totals(spark, data_root):
+    from roadfeed import jobs
+
+    base = f"{data_root}/odd"
+    daily = reports.daily_matrix(jobs._facts(spark, base))
+    summary = reports.daily_summary(daily)
+    total = F.sum("total_incidents")
+    assert summary.agg(total).first()[0] == daily.agg(total).first()[0]
+    per_cause = [F.sum(c) for c in ("jam", "road_works", "accident")]
+    assert list(summary.agg(*per_cause).first()) == list(daily.agg(*per_cause).first())
