@@ -64,23 +64,23 @@ def first_event_per_incident(incidents_data: DataFrame) -> DataFrame:
     the element with the lowest list position, then code, then description
     (missing values last).
 
-    Each row first reduces its own list with ``array_min``; the per-key
-    minimum is then a combinable aggregate, so a hot id is reduced map-side
-    before the shuffle.
+    Every non-empty list has an element at position 0, so the choice is the
+    least (code, description) among the rows' first elements; no list is
+    walked. The per-key minimum is a combinable aggregate, so a hot id is
+    reduced map-side before the shuffle.
     """
-    keyed = F.transform(
-        F.col("events"),
-        lambda e, i: F.struct(
-            i.alias("pos"),
-            e["code"].isNull().alias("no_code"),
-            e["code"].alias("code"),
-            e["description"].isNull().alias("no_description"),
-            e["description"].alias("description"),
-        ),
-    )
+    head = F.get(F.col("events"), 0)
     per_row = incidents_data.where(
         F.col("id").isNotNull() & (F.size("events") > 0)
-    ).select("snapshot_date", "id", F.array_min(keyed).alias("first"))
+    ).select(
+        "snapshot_date", "id",
+        F.struct(
+            head["code"].isNull().alias("no_code"),
+            head["code"].alias("code"),
+            head["description"].isNull().alias("no_description"),
+            head["description"].alias("description"),
+        ).alias("first"),
+    )
     return per_row.groupBy("snapshot_date", "id").agg(F.min("first").alias("first")).select(
         "snapshot_date", "id", F.col("first.code").alias("code"),
         F.col("first.description").alias("description"),
