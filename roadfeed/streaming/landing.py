@@ -124,8 +124,12 @@ def ingest_landings(
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch, layout, batch_id)
-        dates = touched_dates(batch)
+        batch.persist()
+        try:
+            store_batch(batch, layout, batch_id)
+            dates = touched_dates(batch)
+        finally:
+            batch.unpersist()
         rebuild_dates(spark, layout, dates)
         if after_rebuild is not None and dates:
             after_rebuild(spark, layout, dates)
