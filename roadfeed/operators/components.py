@@ -39,13 +39,13 @@ def connected_components(
             .select(F.col("v.id"), F.least(F.col("v.label"), F.coalesce(F.col("p.label"), F.col("v.label"))).alias("label"))
         )
         jumped = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped.cache()
-        changed = (
+        settled = (
             jumped.alias("n").join(labels.alias("o"), "id")
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
+            .where(F.col("n.label") != F.col("o.label")).isEmpty()
         )
         labels.unpersist()
         labels = jumped
-        if changed == 0:
+        if settled:
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")

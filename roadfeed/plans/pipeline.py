@@ -128,7 +128,7 @@ def add_answers(store: lake.VersionedTable, coordinates: DataFrame, replies: Dat
     current = store.read()
     new_rows = zones.new_zone_rows(coordinates, current, replies).cache()
     try:
-        if new_rows.limit(1).count() == 0:
+        if new_rows.isEmpty():
             return None
         keys = ADDRESS_FIELDS + EXTRA_ADDRESS_FIELDS + zones.address_keys(new_rows)
         return store.append_version(zones.address_columns(new_rows, keys))
