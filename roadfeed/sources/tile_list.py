@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadfeed.sources.responses import server_used
@@ -10,6 +10,14 @@ from roadfeed.sources.responses import server_used
 BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
 
 
+def plain_number(x: Column) -> Column:
+    """A double as its shortest decimal text without an exponent: 0.0001
+    rather than 1.0E-4, 10000000.0 rather than 1.0E7."""
+    text = x.cast("string")
+    digits = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+    return F.when(text.contains("E"), digits).otherwise(text)
+
+
 def scan_tile_list(tiles: DataFrame) -> DataFrame:
     """Typed bounds, the endpoint each tile goes through and the bbox text of
     its request.
@@ -22,9 +30,7 @@ def scan_tile_list(tiles: DataFrame) -> DataFrame:
     good = (F.size(numbers) == 4) & F.forall(numbers, lambda x: x.isNotNull())
     bounds = [F.when(good, F.get(numbers, i)).alias(name) for i, name in enumerate(BOUNDS)]
     typed = tiles.select("tile_id", "country", *bounds, "server", "bbox")
-    request_bbox = F.when(
-        good, F.concat_ws(",", *[F.col(b).cast("string") for b in BOUNDS])
-    )
+    request_bbox = F.when(good, F.concat_ws(",", *[plain_number(F.col(b)) for b in BOUNDS]))
     return typed.select(
         "tile_id", "country", *BOUNDS, "server",
         server_used(F.col("server")).alias("server_used"),

@@ -285,3 +285,10 @@ def test_summary_totals_equal_daily_totals(spark, data_root):
     assert summary.agg(total).first()[0] == daily.agg(total).first()[0]
     per_cause = [F.sum(c) for c in ("jam", "road_works", "accident")]
     assert list(summary.agg(*per_cause).first()) == list(daily.agg(*per_cause).first())
+
+
+def test_request_bbox_text_has_no_exponent(spark):
+    from roadfeed.sources.tile_list import scan_tile_list
+
+    tiles = spark.createDataFrame([("t", None, "0.0001, -0.0005,10000000,12345678.5", None)], "tile_id string, country string, bbox string, server string")
+    assert scan_tile_list(tiles).first()["request_bbox"] == "0.0001,-0.0005,10000000.0,12345678.5"
