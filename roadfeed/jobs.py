@@ -96,50 +96,62 @@ def country_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def country_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per country and snapshot: sum, rounded mean, max and min of daily totals, per-cause sums."""
     return reports.daily_summary(reports.daily_matrix(_facts(spark, base_dir), "country"), "country")
 
 
 def cause_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The country daily matrix as one row per non-empty cause cell."""
     return reports.cause_breakdown(reports.daily_matrix(_facts(spark, base_dir), "country"))
 
 
 def peak_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten busiest start hours per country and snapshot, ties kept."""
     return reports.peak_hours(_facts(spark, base_dir))
 
 
 def daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Located incidents per start day from 2025 on, over all countries."""
     return reports.daily_totals(_facts(spark, base_dir), min_year=2025)
 
 
 def daily_totals_all_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Located incidents per start day over every year."""
     return reports.daily_totals(_facts(spark, base_dir), min_year=None)
 
 
 def time_between_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean seconds between successive starts per country and month, as text."""
     return reports.time_between_incidents(_facts(spark, base_dir))
 
 
 def mean_gap_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unrounded mean gap per country and month with gap and row counts."""
     return reports.mean_gap_by_month(_facts(spark, base_dir))
 
 
 def incident_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each located incident with the next start in its country and the seconds to it."""
     return reports.incident_gaps(_facts(spark, base_dir))
 
 
 def city_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily cause matrix per city name."""
     return reports.daily_matrix(_facts(spark, base_dir), "city")
 
 
 def city_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city name and snapshot: daily-total statistics and per-cause sums."""
     return reports.daily_summary(reports.daily_matrix(_facts(spark, base_dir), "city"), "city")
 
 
 def country_daily_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The country daily matrix without its total column."""
     return reports.daily_matrix(_facts(spark, base_dir), "country", with_total=False)
 
 
 def country_daily_corrected_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The country daily matrix under the corrected label map (code 14 is a broken-down vehicle)."""
     return reports.daily_matrix(_facts(spark, base_dir, CORRECTED_CAUSE_LABELS), "country")
 
 
@@ -154,18 +166,22 @@ def _check_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offending rows of the six not-null rules."""
     return quality.check_not_null(_check_tables(spark, base_dir))
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids repeated within a snapshot in the staged or located table."""
     return quality.check_unique(_check_tables(spark, base_dir))
 
 
 def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category codes outside their accepted ranges, with counts."""
     return quality.check_accepted_values(models.stage_columns(_t(spark, base_dir, "incidents_data")))
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten rule rows per snapshot date with failure counts."""
     t = _check_tables(spark, base_dir)
     return quality.quality_report(t["staged_incidents"], t["incident_locations"])
 
@@ -185,78 +201,95 @@ def invalid_time_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 # Feed over time ---------------------------------------------------------------
 
 def incident_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per element of each incident's event list."""
     return feed.incident_events(_t(spark, base_dir, "incidents_data"))
 
 
 def incident_lifecycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per incident id: first and last snapshot, days seen, rows, least start text."""
     return feed.incident_lifecycles(_t(spark, base_dir, "incidents_data"))
 
 
 def snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids new, gone and kept between consecutive snapshots."""
     return feed.snapshot_changes(_t(spark, base_dir, "incidents_data"))
 
 
 # Zone cache -----------------------------------------------------------------
 
 def cache_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per snapshot: rows and cells the zone cache already places."""
     return zones.cache_coverage(_t(spark, base_dir, "incidents_coordinates"), _t(spark, base_dir, "zone_cache"))
 
 
 def cells_to_geocode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uncached cells, one geocoder request each, with the endpoint to use."""
     return zones.cells_to_geocode(_t(spark, base_dir, "incidents_coordinates"), _t(spark, base_dir, "zone_cache"))
 
 
 def unknown_cells_axis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cells unknown under the per-axis cache test."""
     return zones.unknown_cells_by_axis(_t(spark, base_dir, "incidents_coordinates"), _t(spark, base_dir, "zone_cache"))
 
 
 def zone_cache_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cells cached more than once and how many distinct addresses they hold."""
     return zones.zone_cache_conflicts(_t(spark, base_dir, "zone_cache"))
 
 
 def reverse_geocode_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each requested cell resolved from recorded geocoder replies."""
     return zones.reverse_geocode_cells(_t(spark, base_dir, "geocoder_replies"))
 
 
 # Tiles ----------------------------------------------------------------------
 
 def scan_country_boxes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The country box file as typed rows."""
     return scan_country_boxes(_t(spark, base_dir, "box_entries"))
 
 
 def tile_grid_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per supported country, the grid size and step of its tiling."""
     boxes = tiling.supported_boxes(_t(spark, base_dir, "box_entries"), _t(spark, base_dir, "supported_codes"))
     return tiling.grid_sizes(boxes)
 
 
 def prepare_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every supported country's box cut into request tiles."""
     boxes = tiling.supported_boxes(_t(spark, base_dir, "box_entries"), _t(spark, base_dir, "supported_codes"))
     return tiling.tile_boxes(boxes)
 
 
 def unboxed_supported_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow-listed codes with no box, never fetched."""
     return tiling.unboxed_supported_codes(_t(spark, base_dir, "box_entries"), _t(spark, base_dir, "supported_codes"))
 
 
 def scan_tile_list_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tile list with typed bounds, endpoint and request text."""
     return scan_tile_list(_t(spark, base_dir, "tile_list"))
 
 
 def overlapping_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overlapping tile pairs from different countries with the overlap fraction."""
     return tiling.overlapping_tiles(_t(spark, base_dir, "tile_list"))
 
 
 def overlap_tile_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of tiles joined by chains of overlaps."""
     return tiling.overlap_tile_groups(_t(spark, base_dir, "tile_list"))
 
 
 def productive_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed tiles that ever returned incidents."""
     return tiling.productive_tiles(_t(spark, base_dir, "tile_list"), _landed(spark, base_dir))
 
 
 # Landing zone -----------------------------------------------------------------
 
 def response_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request outcomes per tile and snapshot."""
     return landings.response_outcomes(_landed(spark, base_dir))
 
 
@@ -269,10 +302,12 @@ def malformed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def replayed_landings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Response ids landed more than once and whether the copies agree."""
     return landings.replayed_landings(_landed(spark, base_dir))
 
 
 def unlocatable_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed incidents whose geometry yields no cell."""
     return landings.unlocatable_incidents(_landed(spark, base_dir))
 
 
@@ -296,6 +331,7 @@ def ingest_tile_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_snapshot_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running incident and response counts per snapshot and endpoint, from the landing stream."""
     from roadfeed.streaming import counters
 
     use_utc(spark)
@@ -303,6 +339,7 @@ def stream_snapshot_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_landings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per snapshot date, landings and late landings, from the landing stream."""
     from roadfeed.streaming import counters
 
     use_utc(spark)
@@ -362,30 +399,35 @@ def load_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 # Estimates, hotspots and learned views ---------------------------------------------
 
 def approx_distinct_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct ids per country and snapshot."""
     from roadfeed.plans.estimates import approx_distinct_incidents as run
 
     return run(_located(spark, base_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile delay per country and snapshot."""
     from roadfeed.plans.estimates import approx_delay_quantiles as run
 
     return run(_facts(spark, base_dir))
 
 
 def approx_top_roads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty road numbers named by the most rows per snapshot."""
     from roadfeed.plans.estimates import top_roads
 
     return top_roads(_t(spark, base_dir, "incidents_data"))
 
 
 def hotspot_cell_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of neighbouring busy cells over the whole history."""
     from roadfeed.plans.hotspots import hotspot_cell_clusters as run
 
     return run(_t(spark, base_dir, "incidents_coordinates"))
 
 
 def incident_duration_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted incident durations for recent snapshots from a model trained on earlier ones."""
     from roadfeed.plans.learning import incident_duration_model as run
 
     use_utc(spark)
