@@ -364,7 +364,7 @@ def stream_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_zone_cache(spark: SparkSession, base_dir: str) -> DataFrame:
     """The zone cache plus answers for uncached cells, as a new version."""
-    from roadfeed.plans.pipeline import refresh_zone_cache as run
+    from roadfeed.plans.workflow import refresh_zone_cache as run
 
     return run(
         spark, _t(spark, base_dir, "incidents_coordinates"), _t(spark, base_dir, "zone_cache"),
@@ -374,7 +374,7 @@ def refresh_zone_cache(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_incident_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store all nine models; return the stored fact table."""
-    from roadfeed.plans.pipeline import build_incident_models as run
+    from roadfeed.plans.workflow import build_incident_models as run
 
     use_utc(spark)
     tables = run(
@@ -387,7 +387,7 @@ def build_incident_models(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replace the warehouse source tables with the newest snapshot; return
     the loaded incidents table."""
-    from roadfeed.plans.pipeline import load_latest_snapshot as run
+    from roadfeed.plans.workflow import load_latest_snapshot as run
 
     loaded = run(
         spark, _t(spark, base_dir, "incidents_data"), _t(spark, base_dir, "incidents_coordinates"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadfeed.plans import models, reports
-from roadfeed.plans.pipeline import add_answers, zone_store
+from roadfeed.plans.workflow import add_answers, zone_store
 from roadfeed.schemas import COUNTRY_DAILY
 from roadfeed.sources import lake
 from roadfeed.streaming.landing import (

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadfeed import jobs
-from roadfeed.plans import landings, models, pipeline, reports
+from roadfeed.plans import landings, models, reports, workflow
 from roadfeed.sources.tables import read_table
 from roadfeed.streaming import counters
 from roadfeed.streaming.landing import LakeLayout, ingest_landings, read_incident_cells, read_incidents_data
@@ -89,7 +89,7 @@ def test_daily_refresh_stream_equals_batch(spark, landing_parts):
 
     incidents = landed_incidents(distinct_landings(read_table(spark, base, "tile_responses")))
     coords = as_incidents_coordinates(incidents)
-    cache = pipeline.refresh_zone_cache(spark, coords, seed, replies, tempfile.mkdtemp(prefix="cache-"))
+    cache = workflow.refresh_zone_cache(spark, coords, seed, replies, tempfile.mkdtemp(prefix="cache-"))
     batch = reports.daily_matrix(models.incident_facts(as_incidents_data(incidents), coords, cache), "country")
     assert same_rows(spark_rows(streamed), spark_rows(batch.select(*streamed.columns))) is None
 
@@ -99,21 +99,21 @@ def test_cache_refresh_twice_adds_nothing(spark, data_root):
     coords = read_table(spark, base, "incidents_coordinates")
     replies = read_table(spark, base, "geocoder_replies")
     root = tempfile.mkdtemp(prefix="cache-")
-    first = pipeline.refresh_zone_cache(spark, coords, read_table(spark, base, "zone_cache"), replies, root)
+    first = workflow.refresh_zone_cache(spark, coords, read_table(spark, base, "zone_cache"), replies, root)
     n_first = first.count()
-    store = pipeline.zone_store(spark, root)
-    assert pipeline.add_answers(store, coords, replies) is None
+    store = workflow.zone_store(spark, root)
+    assert workflow.add_answers(store, coords, replies) is None
     assert store.read().count() == n_first > read_table(spark, base, "zone_cache").count()
 
 
 def test_build_stores_every_model(spark, data_root):
     base = f"{data_root}/sf0.001"
     root = tempfile.mkdtemp(prefix="models-")
-    tables = pipeline.build_incident_models(
+    tables = workflow.build_incident_models(
         spark, read_table(spark, base, "incidents_data"), read_table(spark, base, "incidents_coordinates"),
         read_table(spark, base, "zone_cache"), root,
     )
-    assert sorted(tables) == sorted(pipeline.MODEL_NAMES)
+    assert sorted(tables) == sorted(workflow.MODEL_NAMES)
     for name in ("country_summary", "peak_hours", "daily_totals", "time_between_incidents", "cause_breakdown"):
         assert same_rows(spark_rows(tables[name]), spark_rows(getattr(jobs, name)(spark, base))) is None, name
     stored = spark.read.parquet(f"{root}/incident_facts")
@@ -126,8 +126,8 @@ def test_load_latest_replaces_earlier_loads(spark, data_root):
     warehouse = tempfile.mkdtemp(prefix="warehouse-")
     data = read_table(spark, base, "incidents_data")
     earlier = data.where(F.col("snapshot_date") < F.lit("2025-01-01"))
-    pipeline.load_latest_snapshot(spark, earlier, read_table(spark, base, "incidents_coordinates"), read_table(spark, base, "zone_cache"), warehouse)
-    loaded = pipeline.load_latest_snapshot(spark, data, read_table(spark, base, "incidents_coordinates"), read_table(spark, base, "zone_cache"), warehouse)
+    workflow.load_latest_snapshot(spark, earlier, read_table(spark, base, "incidents_coordinates"), read_table(spark, base, "zone_cache"), warehouse)
+    loaded = workflow.load_latest_snapshot(spark, data, read_table(spark, base, "incidents_coordinates"), read_table(spark, base, "zone_cache"), warehouse)
     dates = {r[0] for r in loaded["incidents"].select("snapshot_date").distinct().collect()}
     coord_dates = {r[0] for r in loaded["coordinates"].select("snapshot_date").distinct().collect()}
     assert len(dates) == 1 and dates == coord_dates
