@@ -53,3 +53,32 @@ def test_components_match_brute_force(spark, graph):
     edge_df = spark.createDataFrame(edges or [(0, 0)], "src long, dst long")
     got = {r["id"]: r["component"] for r in connected_components(vertices, edge_df).collect()}
     assert got == _brute(n, edges)
+
+
+def test_laws_between_jobs(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from roadfeed.plans import reports
+
+    base = f"{data_root}/odd"
+    tiles = {r["country"]: r["count"] for r in jobs.prepare_tiles(spark, base).groupBy("country").count().collect()}
+    sizes = {r["country"]: r["tiles"] for r in jobs.tile_grid_sizes(spark, base).collect()}
+    assert tiles == sizes
+
+    outcomes = jobs.response_outcomes(spark, base)
+    assert outcomes.where(F.col("ok") + F.col("malformed") + F.col("rate_limited") + F.col("failed") != F.col("requests")).isEmpty()
+
+    facts = jobs._facts(spark, base)
+    daily = reports.daily_matrix(facts)
+    causes = reports.cause_breakdown(daily).groupBy("snapshot_date", "country", "occurence_date").agg(F.sum("incident_count").alias("s"))
+    uncaused = facts.where(F.col("country").isNotNull() & F.col("incident_cause").isNull()).groupBy(
+        "snapshot_date", "country", "occurence_date").agg(F.count(F.lit(1)).alias("u"))
+    keys = ["snapshot_date", "country", "occurence_date"]
+
+    def null_safe(left, right):
+        return [left[k].eqNullSafe(right[k]) for k in keys]
+
+    with_causes = daily.join(causes, null_safe(daily, causes), "left").select(daily["*"], "s")
+    joined = with_causes.join(uncaused, null_safe(with_causes, uncaused), "left").select(with_causes["*"], "u")
+    mismatch = joined.where(F.coalesce("s", F.lit(0)) + F.coalesce("u", F.lit(0)) != F.col("total_incidents"))
+    assert mismatch.isEmpty()
