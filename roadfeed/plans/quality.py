@@ -68,50 +68,54 @@ def check_accepted_values(staged: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _repeated_ids(df: DataFrame, column: str, alias: str) -> DataFrame:
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy("snapshot_date", column)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("snapshot_date")
-        .agg(F.count_if(F.col("_n") > 1).alias(alias))
+def _per_date(df: DataFrame, not_null: list[str], accepted: list[tuple[str, list]], unique: str) -> DataFrame:
+    """One pass over ``df``: per snapshot date, the null count of each
+    ``not_null`` column, the number of ``unique`` values on more than one
+    row, and the number of distinct values outside each accepted list.
+
+    Grouping sets compute (date), (date, unique) and (date, column) counts
+    from a single scan; a second, small aggregation turns them into one row
+    per date. Every step is combinable, so a hot date or id is reduced
+    map-side.
+    """
+    keyed = [unique] + [c for c, _ in accepted]
+    sets = [["snapshot_date"], ["snapshot_date", unique]] + [["snapshot_date", c] for c, _ in accepted]
+    counted = df.groupingSets(sets, "snapshot_date", *keyed).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in not_null],
+        F.grouping_id().alias("_set"),
     )
 
+    def set_of(column: str | None) -> int:
+        # grouping_id has a 1 bit for every key column left out of the set,
+        # the date (always grouped) being the highest bit.
+        return int("".join("0" if c == column else "1" for c in keyed), 2)
 
-def _distinct_outside(df: DataFrame, column: str, values: list, alias: str) -> DataFrame:
-    """Distinct non-null values outside ``values`` per date, counted from one
-    row per (date, value) rather than with a distinct aggregate."""
-    return (
-        df.where(F.col(column).isNotNull() & ~F.col(column).isin(values))
-        .groupBy("snapshot_date", column)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("snapshot_date")
-        .agg(F.count(F.lit(1)).alias(alias))
+    aggs = [F.max(F.when(F.col("_set") == set_of(None), F.col(f"_null_{c}"))).alias(f"nn_{c}") for c in not_null]
+    aggs.append(
+        F.count_if((F.col("_set") == set_of(unique)) & F.col(unique).isNotNull() & (F.col("_n") > 1)).alias("uq")
     )
+    for c, values in accepted:
+        outside = (F.col("_set") == set_of(c)) & F.col(c).isNotNull() & ~F.col(c).isin(values)
+        aggs.append(F.count_if(outside).alias(f"av_{c}"))
+    return counted.groupBy("snapshot_date").agg(*aggs)
 
 
 def quality_report(staged: DataFrame, located: DataFrame) -> DataFrame:
     """Ten rows per snapshot date: rule, severity and failure count.
 
-    Each table is read once for its not-null counts, and once per
-    repeated-id and accepted-value rule; every rule is a combinable
-    aggregate, and the per-date results (one row per date) are joined on the
-    date and turned into rule rows. A date with no failures keeps its ten
-    rows.
+    Each table is read once (see ``_per_date``); the two per-date results,
+    one row per date, are joined on the date and turned into rule rows. A
+    date with no failures keeps its ten rows.
     """
-    staged_counts = staged.groupBy("snapshot_date").agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for t, c in NOT_NULL_RULES if t == "staged_incidents"]
-    )
-    located_counts = located.groupBy("snapshot_date").agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"loc_nn_{c}") for t, c in NOT_NULL_RULES if t == "incident_locations"]
-    )
-    per_date = (
-        staged_counts.join(located_counts, "snapshot_date", "full")
-        .join(_repeated_ids(staged, "id", "uq_staged"), "snapshot_date", "left")
-        .join(_repeated_ids(located, "id", "uq_located"), "snapshot_date", "left")
+    staged_nn = [c for t, c in NOT_NULL_RULES if t == "staged_incidents"]
+    located_nn = [c for t, c in NOT_NULL_RULES if t == "incident_locations"]
+    accepted = [(c, v) for _, c, v in ACCEPTED_RULES]
+    s = _per_date(staged, staged_nn, accepted, "id").withColumnRenamed("uq", "uq_staged")
+    loc = _per_date(located, located_nn, [], "id").select(
+        "snapshot_date", F.col("uq").alias("uq_located"), *[F.col(f"nn_{c}").alias(f"loc_nn_{c}") for c in located_nn]
     )
-    for _, c, values in ACCEPTED_RULES:
-        per_date = per_date.join(_distinct_outside(staged, c, values, f"av_{c}"), "snapshot_date", "left")
+    per_date = s.join(loc, "snapshot_date", "full")
     rules = []
     for t, c in NOT_NULL_RULES:
         col = f"nn_{c}" if t == "staged_incidents" else f"loc_nn_{c}"
