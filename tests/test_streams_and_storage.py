@@ -177,3 +177,25 @@ def test_versioned_table_compaction_keeps_rows(spark, data_root):
     assert same_rows(spark_rows(store.read()), before) is None
     store.append_version(zones_table.limit(2))
     assert store.committed_versions() == [3, 4] and store.read().count() == 15
+
+
+def test_stored_facts_are_sorted_within_each_day(spark, data_root):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from roadfeed.plans.workflow import FACT_SORT
+
+    base = f"{data_root}/sf0.01"
+    stored = jobs.incident_facts(spark, base)
+    root = stored.inputFiles()[0].split("/occurence_date=")[0].replace("file:", "")
+    folders = glob.glob(f"{root}/occurence_date=*")
+    assert len(folders) == stored.select("occurence_date").distinct().count()
+
+    def key(row):
+        return tuple((v is not None, v) for v in row)
+
+    for path in glob.glob(f"{root}/occurence_date=*/*.parquet"):
+        table = pq.ParquetFile(path).read(columns=FACT_SORT).to_pylist()
+        rows = [tuple(r[c] for c in FACT_SORT) for r in table]
+        assert [key(r) for r in rows] == sorted(key(r) for r in rows), path
