@@ -35,7 +35,13 @@ def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
     Landing bodies are parsed right after the scan; with many input files,
     as at scale, this returns ``df`` unchanged and adds no shuffle.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) cannot tell;
+        # the scan is then left as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
