@@ -1,10 +1,11 @@
 """Connected components of a graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every round each vertex takes
-the smallest label among itself and its neighbours, then the label of its
-label. Rounds are joins and combinable aggregates, so no vertex's
-neighbourhood is ever gathered in one place. Lineage is cut every few rounds
-with a reliable checkpoint, which survives lost executors.
+The edges are rewired in alternating steps until every vertex hangs directly
+on the smallest vertex of its component. A step links the neighbours of each
+vertex to the smallest of them; long chains fold up, so the number of rounds
+grows with the logarithm of their length. Each step is one combinable
+aggregate and one join: no vertex's neighbourhood is gathered in one place,
+and the rows never outnumber the edges by more than the vertices.
 """
 
 from __future__ import annotations
@@ -13,40 +14,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, max_rounds: int = 200, checkpoint_every: int = 3
-) -> DataFrame:
+def _link_larger(edges: DataFrame) -> DataFrame:
+    """Hang every neighbour larger than a vertex on the smallest in the vertex's neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    least = both.groupBy("high").agg(F.min("low").alias("least"))
+    return (
+        both.join(least, "high")
+        .where(F.col("low") > F.col("high"))
+        .select(F.col("low").alias("high"), F.least("high", "least").alias("low"))
+        .distinct()
+    )
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    """Hang a vertex and its smaller neighbours on the smallest of them."""
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    moved = edges.join(least, "high").where(F.col("low") != F.col("least"))
+    return (
+        moved.select(F.col("low").alias("high"), F.col("least").alias("low"))
+        .unionByName(least.withColumnRenamed("least", "low"))
+        .distinct()
+    )
+
+
+def star_forest(edges: DataFrame) -> tuple[DataFrame, int]:
+    """``edges(high, low)`` with high > low, rewired so that ``low`` is the
+    smallest vertex of the component, and the number of rounds taken."""
+    seen, rounds = None, 0
+    while True:
+        edges = _link_smaller(_link_larger(edges)).checkpoint()
+        rounds += 1
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return edges, rounds
+        seen = state
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices(id)``, ``edges(src, dst)`` -> ``(id, component)`` where
     component is the smallest id of the vertex's component. Ids may be any
     orderable type; edges to unknown vertices are ignored."""
     ids = vertices.select("id").distinct()
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
-    both = both.join(ids.withColumnRenamed("id", "src"), "src", "left_semi").join(
-        ids.withColumnRenamed("id", "dst"), "dst", "left_semi"
+    known = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+        .distinct()
+        .join(ids.withColumnRenamed("id", "high"), "high", "left_semi")
+        .join(ids.withColumnRenamed("id", "low"), "low", "left_semi")
     )
-    both = both.checkpoint()
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        spread = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = (
-            spread.alias("v")
-            .join(spread.alias("p"), F.col("v.label") == F.col("p.id"), "left")
-            .select(F.col("v.id"), F.least(F.col("v.label"), F.coalesce(F.col("p.label"), F.col("v.label"))).alias("label"))
-        )
-        jumped = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped.cache()
-        settled = (
-            jumped.alias("n").join(labels.alias("o"), "id")
-            .where(F.col("n.label") != F.col("o.label")).isEmpty()
-        )
-        labels.unpersist()
-        labels = jumped
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select("id", F.col("label").alias("component"))
+    forest, _ = star_forest(known)
+    return ids.join(forest.withColumnRenamed("high", "id"), "id", "left").select("id", F.coalesce("low", "id").alias("component"))

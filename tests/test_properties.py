@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from roadfeed import jobs
-from roadfeed.operators.components import connected_components
+from roadfeed.operators.components import connected_components, star_forest
 from tests.compare import same_rows, spark_rows
 
 
@@ -55,6 +55,14 @@ def test_components_match_brute_force(spark, graph):
     assert got == _brute(n, edges)
 
 
+def test_long_bent_chain_settles_in_few_rounds(spark):
+    """Two arms of 300 vertices each, whose ids fall towards the far ends."""
+    arms = [(i + 2, i) for i in range(598)] + [(599, 598)]
+    forest, rounds = star_forest(spark.createDataFrame(arms, "high long, low long"))
+    assert {(r["high"], r["low"]) for r in forest.collect()} == {(v, 0) for v in range(1, 600)}
+    assert rounds < 20
+
+
 def test_laws_between_jobs(spark, data_root):
     from pyspark.sql import functions as F
 
