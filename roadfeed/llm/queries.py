@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfeed.llm import digest_index, quality
+from roadfeed.llm import digest_index, jaccard, passages, quality
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -31,3 +33,17 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     docs = documents(spark, tables).select("doc_id", "text")
     decided = digest_index.new_index(docs).add(docs, batch="first")
     return decided.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def ngram_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its number of 3-word shingles and its group of texts at least 0.9 alike."""
+    return jaccard.near_duplicates(documents(spark, tables), words=3, similarity=Fraction(9, 10))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its words, those removed as part of an earlier document's passage, and a digest of the rest."""
+    docs = documents(spark, tables).select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("cut.text", F.lit("")), r"[ \t-\r]+", " "))
+    return passages.without_repeated_passages(docs).select(
+        "row.doc_id", "cut.n_words", "cut.n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256")
+    )
