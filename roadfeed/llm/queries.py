@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfeed.llm import digest_index, jaccard, passages, quality
+from roadfeed.llm import bpe, digest_index, jaccard, passages, quality
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,3 +47,16 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     return passages.without_repeated_passages(docs).select(
         "row.doc_id", "cut.n_words", "cut.n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def word_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how many word-vocabulary tokens it has, and digests of the ids and of the text decoded from them."""
+    vocabulary = bpe.vocabulary_file("word_bpe_49k.json")
+    encoded = documents(spark, tables).select("doc_id", bpe.encode(vocabulary)("text").alias("ids"))
+    decoded = encoded.withColumn("decoded", bpe.decode(vocabulary)("ids"))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -96,13 +96,31 @@ def run_starts(words: Words, length: int) -> np.ndarray:
     return np.flatnonzero(np.arange(len(lasts)) + length <= lasts)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about ``most_bytes`` of text, but always whole rows."""
+def pieces(text: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``most_bytes`` of text each, but always whole rows."""
+    if not len(text):
+        return
+    sizes = np.diff(text_buffers(text)[1])
+    groups = (np.cumsum(sizes) - sizes) // most_bytes
+    cuts = np.flatnonzero(np.diff(groups, prepend=-1, append=groups[-1] + 1))
+    yield from zip(cuts[:-1].tolist(), cuts[1:].tolist())
+
+
+def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut to a bounded amount of text, so that numpy's working arrays stay small."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        sizes = np.diff(text_buffers(batch.column(text))[1])
-        groups = (np.cumsum(sizes) - sizes) // most_bytes
-        cuts = np.flatnonzero(np.diff(groups, prepend=-1, append=groups[-1] + 1))
-        for start, end in zip(cuts[:-1], cuts[1:]):
+        for start, end in pieces(batch.column(text)):
             yield batch.slice(start, end - start)
+
+
+def list_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Values of a column of 64-bit integer lists, and the row of each; a null list is empty."""
+    values = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return values, np.repeat(np.arange(len(lists)), counts)
+
+
+def spread(starts: np.ndarray, length: int, n: int) -> np.ndarray:
+    """Which of n places lie within ``length`` places from one of the starts."""
+    change = np.bincount(starts, minlength=n + 1)[: n + 1] - np.bincount(np.minimum(starts + length, n), minlength=n + 1)[: n + 1]
+    return np.cumsum(change)[:n] > 0
