@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfeed.llm import bpe, digest_index, jaccard, passages, quality
+from roadfeed.llm import bpe, digest_index, jaccard, packing, passages, quality
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,3 +60,9 @@ def word_tokens(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Per piece of a tokenised document: its length, a checksum of its ids, and its place in a training sequence."""
+    pieces = packing.token_pieces(documents(spark, tables), bpe.vocabulary_file("byte_bpe_50k.json"))
+    return packing.packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
