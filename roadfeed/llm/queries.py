@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfeed.llm import bpe, digest_index, jaccard, packing, passages, quality
+from roadfeed.llm import bpe, chat, digest_index, jaccard, packing, passages, quality
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,3 +66,19 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Per piece of a tokenised document: its length, a checksum of its ids, and its place in a training sequence."""
     pieces = packing.token_pieces(documents(spark, tables), bpe.vocabulary_file("byte_bpe_50k.json"))
     return packing.packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation: digests of the turns and of the learnt text, both read back from its training text."""
+    said = chat.read_back(F.col("formatted"))
+    learnt = F.transform("learnt", lambda span: chat.unescaped(F.substring("formatted", span["start"].cast("int") + 1, span["length"].cast("int"))))
+    read = chat.formatted(turns).select("conv_id", said.alias("said"), F.array_join(learnt, "").alias("learnt"), "formatted")
+    lines = F.array_join(F.transform("said", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("said").cast("long").alias("n_turns"),
+        F.sha2(lines.cast("binary"), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
