@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfeed.llm import bpe, chat, digest_index, jaccard, packing, passages, quality
+from roadfeed.llm import bpe, chat, digest_index, jaccard, packing, passages, quality, toxicity
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -82,3 +82,18 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: the chain's probabilities, whether the text is toxic, and whether it is kept."""
+    docs = documents(spark, tables).select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    chain = toxicity.train(docs, labels, ["quality", "toxic"])
+    scored = docs.select("doc_id", toxicity.probabilities(chain)("text").alias("likely"))
+    return scored.select(
+        "doc_id",
+        (F.col("likely")[1] >= toxicity.REJECTED_FROM).alias("toxic"),
+        (F.col("likely")[1] < toxicity.REJECTED_FROM).alias("kept"),
+        F.col("likely")[1].alias("toxic_probability"),
+        F.col("likely")[0].alias("quality_probability"),
+    )

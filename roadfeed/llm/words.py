@@ -1,7 +1,7 @@
 """Words of whole columns of text, found and hashed with numpy on Arrow's own buffers.
 
-A word is a run of bytes other than ASCII white space. Every word gets a
-64-bit hash of its bytes; runs of words get one from the hashes of their words.
+A word is a run of bytes other than ASCII white space, or other than any ASCII
+character but letters and digits. Every word gets a 64-bit hash of its bytes; runs of words get one from the hashes of their words.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
+_NOT_LETTER = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-# A random value per byte; white space counts nothing.
+# A random value per byte.
 _VALUE = np.random.default_rng(2024).integers(1, 1 << 63, 256, dtype=np.uint64)
-_VALUE[_WHITE] = 0
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -61,11 +61,12 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Find and hash the words of each row; ``lower`` folds A-Z."""
+def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False, letters: bool = False) -> Words:
+    """Find and hash the words of each row; ``lower`` folds A-Z, ``letters`` leaves out ASCII punctuation."""
     if lower:
         data = _LOWER[data]
-    solid = ~_WHITE[data]
+    between = (_NOT_LETTER if letters else _WHITE)[data]
+    solid = ~between
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate([[False], solid[:-1]]) if len(solid) else solid
@@ -75,9 +76,11 @@ def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Word
     if not len(starts):
         return Words(starts, ends, np.zeros(len(offsets), np.int64), np.zeros(0, np.uint64))
     at = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
-    at[_WHITE[data[starts[0] :]]] = 0
-    table = powers(int((ends - starts).max()))
-    hashes = np.add.reduceat(_VALUE[data[starts[0] :]] * table[at], starts - starts[0])
+    between = between[starts[0] :]
+    at[between] = 0
+    values = _VALUE[data[starts[0] :]] * powers(int((ends - starts).max()))[at]
+    values[between] = 0
+    hashes = np.add.reduceat(values, starts - starts[0])
     return Words(starts, ends, np.searchsorted(starts, offsets), mixed(hashes))
 
 
