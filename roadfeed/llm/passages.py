@@ -1,4 +1,4 @@
-"""Removal of long word passages that an earlier document already has.
+"""Removal of long passages, in words or bytes, that an earlier document already has.
 
 Two documents that share a passage of ``window`` words share an anchor: a
 shorter run of words that starts, in both, at a position whose remainder by
@@ -14,11 +14,25 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadfeed.llm.tables import saved
-from roadfeed.llm.words import Words, run_hashes, run_starts, slices, text_buffers, words_of
+from roadfeed.llm.words import (
+    Words,
+    list_values,
+    mixed,
+    pieces,
+    run_hashes,
+    run_starts,
+    slices,
+    spread,
+    text_buffers,
+    words_of,
+)
+
+Units = Callable[[np.ndarray, np.ndarray], Words]
 
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
@@ -33,10 +47,10 @@ def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, run_hashes(words.hashes, length)[starts]
 
 
-def _anchor_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _anchor_rows(window: int, units: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = words_of(*text_buffers(batch.column("text")))
+            words = units(*text_buffers(batch.column("text")))
             starts, hashes = anchors(words, window)
             ids = batch.column("doc_id").take(pa.array(words.row()[starts]))
             yield pa.RecordBatch.from_arrays([ids, pa.array(hashes.view(np.int64))], ["doc_id", "anchor"])
@@ -44,75 +58,81 @@ def _anchor_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
-def _window_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _window_rows(window: int, units: Units) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Hashes of the windows around a row's shared anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, ids, shared = batch.column("row").field("text"), batch.column("row").field("doc_id"), batch.column("anchors")
-            for i in range(batch.num_rows):
-                words = words_of(*text_buffers(texts.slice(i, 1)))
+            rows = batch.column("row")
+            texts, ids, shared = rows.field("text"), rows.field("doc_id"), batch.column("anchors")
+            for start, end in pieces(texts):
+                words = units(*text_buffers(texts.slice(start, end - start)))
                 starts, hashes = anchors(words, window)
-                hit = starts[np.isin(hashes, shared[i].values.to_numpy().view(np.uint64))]
-                near = np.zeros(len(words.hashes) + 1, np.int64)
-                np.add.at(near, np.maximum(hit - PERIOD + 1, 0), 1)
-                np.add.at(near, hit + 1, -1)
-                windows = run_hashes(words.hashes, window)
-                found = np.unique(windows[np.cumsum(near)[: len(windows)] > 0])
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(np.full(len(found), i))), pa.array(found.view(np.int64))], ["doc_id", "window"]
-                )
+                starts = starts[np.isin(hashes, list_values(shared.slice(start, end - start))[0])]
+                # A window holds the anchor if it starts up to PERIOD - 1 words before it.
+                near = spread(starts, PERIOD, len(words.hashes) + PERIOD)[PERIOD - 1 :]
+                whole = run_starts(words, window)
+                whole = whole[near[whole]]
+                found = run_hashes(words.hashes, window)[whole]
+                columns = [ids.take(pa.array(start + words.row()[whole])), pa.array(found.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "window"])
 
     return run
 
 
-CUT = "n_words bigint, n_removed bigint, text string"
-
-
-def _cut(window: int) -> Callable[[Column, Column], Column]:
-    @F.arrow_udf(CUT)
+def _cut(window: int, units: Units, kind: str) -> Callable[[Column, Column], Column]:
+    @F.arrow_udf(f"n_words bigint, n_removed bigint, n_spans bigint, text {kind}")
     def run(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        n_words, n_removed, kept = [], [], []
-        for text, windows in zip(texts, repeated):
-            data, offsets = text_buffers(pa.array([text.as_py()], pa.string()))
-            words = words_of(data, offsets)
-            gone = np.zeros(len(words.hashes) + 1, np.int64)
-            if windows.is_valid:
-                hit = np.flatnonzero(np.isin(run_hashes(words.hashes, window), windows.values.to_numpy().view(np.uint64)))
-                np.add.at(gone, hit, 1)
-                np.add.at(gone, hit + window, -1)
-            gone = np.cumsum(gone)[:-1] > 0
-            n_words.append(len(gone))
-            n_removed.append(int(gone.sum()))
-            if n_removed[-1]:
-                # A removed word takes the white space behind it along.
-                keep = np.ones(len(data), bool)
-                keep[words.starts[0] :] = np.repeat(~gone, np.diff(words.starts, append=len(data)))
-                kept.append(data[keep].tobytes().decode())
-            else:
-                kept.append(text.as_py())
-        return pa.StructArray.from_arrays(
-            [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())], ["n_words", "n_removed", "text"]
-        )
+        done = []
+        for start, end in pieces(texts):
+            some = texts.slice(start, end - start)
+            data, offsets = text_buffers(some)
+            words = units(data, offsets)
+            removed = np.zeros(len(words.hashes), bool)
+            values, rows = list_values(repeated.slice(start, end - start))
+            if len(values):
+                starts = run_starts(words, window)
+                found = run_hashes(words.hashes, window)[starts]
+                # The list holds for its own row alone, so the row is part of what is compared.
+                hit = np.isin(found ^ mixed(words.row()[starts].astype(np.uint64)), values ^ mixed(rows.astype(np.uint64)))
+                removed = spread(starts[hit], window, len(removed))
+            opens = removed.copy()
+            opens[1:] &= ~removed[:-1] | (np.diff(words.row()) > 0)
+            before, spans = (np.concatenate([[0], np.cumsum(x)])[words.first] for x in (removed, opens))
+            some = some.cast(kind)
+            if removed.any():
+                # A removed word takes the white space behind it along, up to the next word or the end of its text.
+                until = np.minimum(np.append(words.starts[1:], len(data)), offsets[words.row() + 1])
+                gone = np.zeros(len(data) + 1, np.int8)
+                np.add.at(gone, words.starts[removed], 1)
+                np.add.at(gone, until[removed], -1)
+                keep = np.cumsum(gone, dtype=np.int8)[:-1] == 0
+                places = np.concatenate([[0], np.cumsum(keep)])[offsets]
+                cut = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(some), [None, pa.py_buffer(places), pa.py_buffer(data[keep])]).cast(kind)
+                some = pc.if_else(some.is_valid(), cut, some)
+            counts = [pa.array(np.diff(x)) for x in (words.first, before, spans)]
+            done.append(pa.StructArray.from_arrays([*counts, some], ["n_words", "n_removed", "n_spans", "text"]))
+        return pa.concat_arrays(done)
 
     return run
 
 
-def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, window: int = 50, units: Units = words_of, kind: str = "string") -> DataFrame:
     """Cut every word covered by ``window`` words that also start in a document with a smaller doc_id.
 
     Words are runs of characters other than ASCII white space, compared as they
     are; passages are judged on the input, not on what is left. Returns a row
     per input row: ``row`` with the input's columns and ``cut`` with n_words,
-    n_removed and the remaining text. A text that loses nothing stays as it is,
+    n_removed, n_spans (runs of removed words) and the remaining text. A text that loses nothing stays as it is,
     null included. Rows of one doc_id don't cut each other; a row without
-    doc_id is left whole and cuts nothing.
+    doc_id is left whole and cuts nothing. With ``units=bytes_of`` and
+    ``kind="binary"`` the same holds for bytes, and the rest may end within a character.
     """
     key = F.struct(F.col("row.doc_id"))
     rows = docs.select(F.struct("*").alias("row")).withColumn("key", key)
     own = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     schema = docs.schema["doc_id"].dataType.simpleString()
-    found = own.mapInArrow(_anchor_rows(window), f"doc_id {schema}, anchor bigint")
+    found = own.mapInArrow(_anchor_rows(window, units), f"doc_id {schema}, anchor bigint")
     shared = saved(
         found.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("anchor"),
         "shared-anchors",
@@ -121,10 +141,10 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     near = (
         rows.join(hits.select(F.struct("doc_id").alias("key"), "anchors"), "key")
         .select("row", "anchors")
-        .mapInArrow(_window_rows(window), f"doc_id {schema}, window bigint")
+        .mapInArrow(_window_rows(window, units), f"doc_id {schema}, window bigint")
     )
     firsts = near.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeated = near.join(firsts, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
     return rows.join(repeated.select(F.struct("doc_id").alias("key"), "windows"), "key", "left").select(
-        "row", _cut(window)("row.text", "windows").alias("cut")
+        "row", _cut(window, units, kind)("row.text", "windows").alias("cut")
     )

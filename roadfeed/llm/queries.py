@@ -7,7 +7,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfeed.llm import bpe, chat, digest_index, jaccard, packing, passages, quality, toxicity
+from roadfeed.llm import bpe, chat, digest_index, jaccard, licenses, packing, passages, quality, toxicity
+from roadfeed.llm.words import bytes_of
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -97,3 +98,33 @@ def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
         F.col("likely")[1].alias("toxic_probability"),
         F.col("likely")[0].alias("quality_probability"),
     )
+
+
+def license_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: where license phrases stand, and the labels of all licenses it names."""
+    found = licenses.scan(documents(spark, tables))
+    starts, base = F.transform("places", lambda place: place["word"]), F.transform("places", lambda place: place["label"])
+    labels = lambda names: F.array_join(F.sort_array(F.array_distinct(names)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.concat(base, F.col("notices"))).alias("labels"),
+        F.col("containment").alias("score"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its bytes, those removed as part of an earlier document's 50 bytes, and a digest of the rest."""
+    docs = documents(spark, tables).select("doc_id", "text")
+    cut = passages.without_repeated_passages(docs, units=bytes_of, kind="binary")
+    return cut.select(
+        "row.doc_id",
+        F.col("cut.n_words").alias("n_bytes"),
+        "cut.n_removed",
+        "cut.n_spans",
+        F.sha2(F.coalesce("cut.text", F.lit(b"")), 256).alias("kept_sha256"),
+    )

@@ -84,6 +84,12 @@ def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False, letters
     return Words(starts, ends, np.searchsorted(starts, offsets), mixed(hashes))
 
 
+def bytes_of(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Every byte as a word of its own."""
+    places = np.arange(len(data))
+    return Words(places, places + 1, offsets, _VALUE[data])
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of each run of ``length`` neighbours: equal runs have equal hashes wherever they stand."""
     n = len(hashes) - length + 1
