@@ -35,7 +35,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    groups = jaccard.near_duplicates(docs, words=5, similarity=Fraction(9, 10))
+    groups = jaccard.near_duplicates(docs, words=3, similarity=Fraction(9, 10))
     others = saved(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
     return docs.join(sent_if_small(others), "doc_id", "left_anti").select(*docs.columns)
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadfeed.llm.tables import saved
+from roadfeed.llm.tables import saved, sent_if_small
 from roadfeed.llm.words import Words, mixed, run_hashes, slices, text_buffers, words_of
 from roadfeed.operators.components import star_forest
 
@@ -45,58 +45,70 @@ def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SizeClasses:
-    """Ranges of set sizes. Two similar sets meet in the range of the larger one."""
+    """Ranges of set sizes. Two similar sets meet in the range of the larger one.
+
+    Each range has its own number of fragments: SPARE times as many as two of
+    its sets can differ in, so that similar sets agree on several of them.
+    """
+
+    SPARE = Fraction(5, 4)
 
     def __init__(self, similarity: Fraction):
         self.similarity = similarity
-        self.off = (1 - similarity) / (1 + similarity)  # of the summed sizes, the most that similar sets differ in
         growth = max(Fraction(3, 2), 1 / similarity)
         lows = [1]
         while lows[-1] < 1 << 40:
             lows.append(int(lows[-1] * growth) + 1)
         self.lows = np.array(lows)
 
-    def most_off(self, size_class: np.ndarray) -> np.ndarray:
-        largest = self.lows[size_class + 1] - 1
-        return 2 * largest * self.off.numerator // self.off.denominator
+    def own(self, sizes: np.ndarray) -> np.ndarray:
+        return np.maximum(np.searchsorted(self.lows, sizes, "right") - 1, 0)
+
+    def reaches_next(self, sizes: np.ndarray) -> np.ndarray:
+        """Whether a larger partner can be in the next range."""
+        return sizes * self.similarity.denominator >= self.lows[self.own(sizes) + 1] * self.similarity.numerator
+
+    def fragments(self, size_class: np.ndarray) -> np.ndarray:
+        """Fragments of a range; one where only equal sets are similar."""
+        off = (1 - self.similarity) / (1 + self.similarity) * 2
+        most_off = (self.lows[size_class + 1] - 1) * off.numerator // off.denominator
+        return most_off * self.SPARE.numerator // self.SPARE.denominator + 1
 
-    def of(self, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """(rows, their class): each row's own class, and the next one if a larger partner can be there."""
-        own = np.searchsorted(self.lows, sizes, "right") - 1
-        rows = np.flatnonzero(sizes > 0)
-        up = rows[sizes[rows] * self.similarity.denominator >= self.lows[own[rows] + 1] * self.similarity.numerator]
-        return [(rows, own[rows]), (up, own[up] + 1)]
+    def most_off(self, sizes: np.ndarray) -> np.ndarray:
+        """Elements in which a set and any similar one can differ."""
+        return sizes * (self.similarity.denominator - self.similarity.numerator) // self.similarity.numerator
 
 
-def signatures(hashes: np.ndarray, offsets: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the fragments of each set, and the row of each."""
-    found, rows_of = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def signatures(
+    hashes: np.ndarray, offsets: np.ndarray, rows: np.ndarray, size_class: np.ndarray, classes: SizeClasses
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fragment hashes of the sets in ``rows``, each row's offset in them, and how many a similar set has too, at least."""
     sizes = np.diff(offsets)
-    for rows, size_class in classes.of(sizes):
-        most_off = classes.most_off(size_class)
-        rows, size_class, most_off = (x[most_off > 0] for x in (rows, size_class, most_off))
-        if not len(rows):
-            continue
-        fragments = most_off + 1
-        base = np.cumsum(fragments) - fragments
-        each = np.repeat(np.arange(len(rows)), sizes[rows])
-        own = hashes[np.arange(len(each)) + np.repeat(offsets[rows] - (np.cumsum(sizes[rows]) - sizes[rows]), sizes[rows])]
-        at = base[each] + ((own >> np.uint64(32)) * fragments[each].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(at, prepend=-1))
-        content = np.zeros(fragments.sum(), np.uint64)
-        content[at[starts]] = np.add.reduceat(mixed(own), starts)
-        row = np.repeat(np.arange(len(rows)), fragments)
-        filled = np.zeros(len(content), bool)
-        filled[at[starts]] = True
-        # An empty fragment says little. It is needed only where all others may differ.
-        needed = filled | (np.add.reduceat(filled.astype(np.int64), base) <= most_off)[row]
-        place = (np.arange(len(content)) - base[row]).astype(np.uint64) * np.uint64(64) + size_class[row].astype(np.uint64)
-        found.append(mixed(content + mixed(place + np.uint64(1)))[needed])
-        rows_of.append(rows[row[needed]])
-    return np.concatenate(found), np.concatenate(rows_of)
-
-
-SKETCH = "doc_id {id}, size bigint, content_a bigint, content_b bigint, signatures array<bigint>"
+    fragments = classes.fragments(size_class)
+    rows, size_class, fragments = (x[fragments > 1] for x in (rows, size_class, fragments))
+    agreed = np.zeros(len(sizes), np.int64)
+    if not len(rows):
+        return np.zeros(0, np.uint64), np.zeros(len(sizes) + 1, np.int64), agreed
+    base = np.cumsum(fragments) - fragments
+    each = np.repeat(np.arange(len(rows)), sizes[rows])
+    own = hashes[np.arange(len(each)) + np.repeat(offsets[rows] - (np.cumsum(sizes[rows]) - sizes[rows]), sizes[rows])]
+    at = base[each] + ((own >> np.uint64(32)) * fragments[each].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(at, prepend=-1))
+    content = np.zeros(fragments.sum(), np.uint64)
+    content[at[starts]] = np.add.reduceat(mixed(own), starts)
+    filled = np.zeros(len(content), bool)
+    filled[at[starts]] = True
+    row = np.repeat(np.arange(len(rows)), fragments)
+    # An empty fragment says little. It counts only where all others may differ.
+    surely = np.add.reduceat(filled.astype(np.int64), base) - classes.most_off(sizes[rows])
+    agreed[rows] = np.maximum(surely, 1)
+    place = (np.arange(len(content)) - base[row]).astype(np.uint64) * np.uint64(64) + size_class[row].astype(np.uint64)
+    used = filled | (surely < 1)[row]
+    found = mixed(content + mixed(place + np.uint64(1)))[used]
+    return found, np.searchsorted(rows[row[used]], np.arange(len(sizes) + 1)), agreed
+
+
+SKETCH = "doc_id {id}, size bigint, content_a bigint, content_b bigint, own array<bigint>, own_agreed bigint, next array<bigint>, next_agreed bigint"
 GRAMS = "doc_id {id}, part int, grams array<bigint>"
 # Parts of the global n-gram order whose overlaps are counted separately.
 PARTS = 8
@@ -113,16 +125,22 @@ def _sketches(words: int, similarity: Fraction) -> Callable[[Iterator[pa.RecordB
             hashes, offsets = shingle_sets(words_of(*text_buffers(batch.column("text")), lower=True), words)
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes))])
             other = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes ^ np.uint64(0x5851F42D4C957F2D)))])
-            found, rows = signatures(hashes, offsets, classes)
-            order = np.argsort(rows, kind="stable")
+            sizes = np.diff(offsets)
+            rows, up = np.flatnonzero(sizes), np.flatnonzero((sizes > 0) & classes.reaches_next(sizes))
+            own, own_offsets, own_agreed = signatures(hashes, offsets, rows, classes.own(sizes[rows]), classes)
+            further, next_offsets, next_agreed = signatures(hashes, offsets, up, classes.own(sizes[up]) + 1, classes)
             columns = [
                 batch.column("doc_id"),
-                pa.array(np.diff(offsets)),
+                pa.array(sizes),
                 pa.array((total[offsets[1:]] - total[offsets[:-1]]).view(np.int64)),
                 pa.array((other[offsets[1:]] - other[offsets[:-1]]).view(np.int64)),
-                _lists(found[order], np.searchsorted(rows[order], np.arange(batch.num_rows + 1))),
+                _lists(own, own_offsets),
+                pa.array(own_agreed),
+                _lists(further, next_offsets),
+                pa.array(next_agreed),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "content_a", "content_b", "signatures"])
+            names = ["doc_id", "size", "content_a", "content_b", "own", "own_agreed", "next", "next_agreed"]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return run
 
@@ -144,9 +162,18 @@ def _grams(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 def _meetings(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """Distinct sets that agree on a fragment, each next to the first document that has it.
 
-    ``crowded`` tells whether others may have the fragment too.
+    A document is left out if earlier ones have fewer of its fragments than a
+    similar document would. ``crowded`` tells whether others may have a fragment too.
     """
-    held = sketches.where("size > 0 AND doc_id IS NOT NULL").select("doc_id", F.explode("signatures").alias("signature"))
+    ranges = F.array(
+        F.struct(F.lit(0).alias("range"), F.col("own_agreed").alias("agreed"), F.col("own").alias("signatures")),
+        F.struct(F.lit(1).alias("range"), F.col("next_agreed").alias("agreed"), F.col("next").alias("signatures")),
+    )
+    held = (
+        sketches.where("size > 0 AND doc_id IS NOT NULL")
+        .select("doc_id", F.explode(ranges).alias("in"))
+        .select("doc_id", "in.range", "in.agreed", F.explode("in.signatures").alias("signature"))
+    )
     shared = saved(
         held.groupBy("signature")
         .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
@@ -154,7 +181,14 @@ def _meetings(sketches: DataFrame, sets: DataFrame) -> DataFrame:
         .select("signature", "pivot", (F.col("holders") > 2).alias("crowded")),
         "shared-fragments",
     )
-    met = held.join(shared, "signature").where("doc_id != pivot").groupBy("doc_id", "pivot").agg(F.max("crowded").alias("crowded"))
+    met = (
+        held.join(shared, "signature")
+        .where("doc_id != pivot")
+        .groupBy("doc_id", "range", "agreed", "pivot")
+        .agg(F.count("*").alias("fragments"), F.max("crowded").alias("crowded"))
+        .withColumn("fragments", F.sum("fragments").over(Window.partitionBy("doc_id", "range")))
+        .where("fragments >= agreed")
+    )
     twins = sets.select("doc_id", "twin")
     return (
         met.join(twins, "doc_id")
@@ -200,15 +234,25 @@ def _around_pivots(judged: DataFrame, partial: DataFrame, similarity: Fraction)
     ranked = saved(
         off_rows.join(common, ["pivot", "gram"])
         .join(judged, ["pivot", "doc_id"])
-        .withColumn("rank", F.col("d") - F.count("*").over(per_doc) + F.row_number().over(per_doc.orderBy("holders", "gram"))),
+        .withColumn("held", F.count("*").over(per_doc))
+        .withColumn("rank", F.col("d") - F.col("held") + F.row_number().over(per_doc.orderBy("holders", "gram"))),
         "differences",
     )
     a, b = off.numerator, off.denominator
     least = F.greatest(F.expr(f"(d * {b} + (pivot_size - size) * {a}) div {2 * b} + 1"), F.lit(1))
     least_open = F.greatest(F.expr(f"d - (size * {t.denominator - t.numerator}) div {t.numerator}"), F.lit(1))
-    some = ranked.where(F.col("rank") <= F.col("d") - least + 1).select("pivot", "gram", "doc_id")
-    far = ranked.where(~F.col("similar") & (F.col("rank") <= F.col("d") - least_open + 1)).select("pivot", "gram", F.col("doc_id").alias("other"))
-    pairs = some.join(far, ["pivot", "gram"]).where("doc_id != other").select("pivot", "doc_id", "other").distinct()
+    some = ranked.where(F.col("rank") <= F.col("d") - least + 1).select("pivot", "gram", "doc_id", "d", "size", "held")
+    far = ranked.where(~F.col("similar") & (F.col("rank") <= F.col("d") - least_open + 1)).select(
+        "pivot", "gram", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "d", "size", "held")]
+    )
+    # Enough of both differences must be held by others at all.
+    enough = f"(d + other_d) * {b} - (size + other_size) * {a} <= {2 * b} * least(held, other_held)"
+    pairs = (
+        some.join(far, ["pivot", "gram"])
+        .where(f"doc_id != other_doc_id AND {enough}")
+        .select("pivot", "doc_id", F.col("other_doc_id").alias("other"))
+        .distinct()
+    )
     mine = ranked.select("pivot", "gram", "doc_id", "d", "size")
     theirs = ranked.select("pivot", "gram", F.col("doc_id").alias("other"), F.col("d").alias("other_d"), F.col("size").alias("other_size"))
     return (
@@ -243,8 +287,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: Fraction = Frac
     first = saved(known.groupBy(*content).agg(F.min("doc_id").alias("twin")), "distinct-sets")
     twins = known.join(first, content)
     pairs = saved(_meetings(sketches, twins), "pairs")
-    involved = pairs.select("doc_id").union(pairs.select("pivot")).distinct()
-    grams = saved(texts.join(involved, "doc_id").select("doc_id", "text").mapInArrow(_grams(words), GRAMS.format(id=schema)), "grams")
+    involved = saved(pairs.select("doc_id").union(pairs.select("pivot")).distinct(), "compared-ids")
+    grams = saved(texts.join(sent_if_small(involved), "doc_id").select("doc_id", "text").mapInArrow(_grams(words), GRAMS.format(id=schema)), "grams")
     partial = saved(_with_pivots(pairs, grams), "overlaps")
     judged = saved(
         partial.groupBy("pivot", "doc_id")

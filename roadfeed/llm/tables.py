@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadfeed.session import new_run_dir
 
@@ -16,3 +17,8 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
     path = f"{new_run_dir(rows.sparkSession, name)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def sent_if_small(ids: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Ask for a broadcast of a written id column of at most ``most_rows``; Spark shuffles both sides beyond that."""
+    return F.broadcast(ids) if ids.count() <= most_rows else ids
