@@ -33,7 +33,7 @@ class WordTrie:
     """Encodes words by byte-pair merges, sharing the work between words with a common prefix."""
 
     #: Nodes kept before the trie starts afresh; bounds memory, not results.
-    MOST_NODES = 400_000
+    MOST_NODES = 200_000
 
     def __init__(self, ids: dict[str, int], merges: list[tuple[str, str]], word_end: str):
         self.ids, self.word_end = ids, word_end
@@ -112,7 +112,7 @@ class TextEncoder:
     """Encodes texts chunk by chunk; a chunk is a run of bytes other than ASCII white space."""
 
     #: Chunks whose tokens are remembered; bounds memory, not results.
-    MOST_CHUNKS = 800_000
+    MOST_CHUNKS = 200_000
 
     def __init__(self, definition: str):
         parts = json.loads(definition)

@@ -34,7 +34,7 @@ class ByteEncoder:
     """
 
     #: Chunks whose tokens are remembered; bounds memory, not results.
-    MOST_CHUNKS = 800_000
+    MOST_CHUNKS = 200_000
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
