@@ -253,13 +253,13 @@ def _around_pivots(judged: DataFrame, partial: DataFrame, similarity: Fraction)
         .select("pivot", "doc_id", F.col("other_doc_id").alias("other"))
         .distinct()
     )
-    mine = ranked.select("pivot", "gram", "doc_id", "d", "size")
-    theirs = ranked.select("pivot", "gram", F.col("doc_id").alias("other"), F.col("d").alias("other_d"), F.col("size").alias("other_size"))
+    mine = ranked.groupBy("pivot", "doc_id").agg(F.collect_list("gram").alias("grams"), F.first("d").alias("d"), F.first("size").alias("size"))
+    theirs = mine.select("pivot", *[F.col(c).alias(n) for c, n in (("doc_id", "other"), ("grams", "other_grams"), ("d", "other_d"), ("size", "other_size"))])
     return (
         pairs.join(mine, ["pivot", "doc_id"])
-        .join(theirs, ["pivot", "other", "gram"])
-        .groupBy("doc_id", "other", "pivot")
-        .agg((F.first("d") + F.first("other_d") - 2 * F.count("*")).alias("apart"), (F.first("size") + F.first("other_size")).alias("sizes"))
+        .join(theirs, ["pivot", "other"])
+        .withColumn("apart", F.col("d") + F.col("other_d") - 2 * F.size(F.array_intersect("grams", "other_grams")))
+        .withColumn("sizes", F.col("size") + F.col("other_size"))
         .where(F.col("apart") * b <= F.col("sizes") * a)
         .select(F.col("doc_id").alias("src"), F.col("other").alias("dst"))
     )
