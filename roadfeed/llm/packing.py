@@ -47,8 +47,10 @@ class ByteEncoder:
         whole = [chunk for chunk in chunks if (text := chunk.removeprefix("\t")) and not text[0].isspace() and not text[-1].isspace()]
         self.known.update(dict.fromkeys(chunks))
         texts = [chunk[1:] if chunk[0] == "\t" else " " + chunk for chunk in whole]
-        for chunk, found in zip(whole, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, np.uint32).tobytes()
+        for at in range(0, len(texts), 4096):  # the library's results take far more memory than the ids
+            found = self.tokenizer.encode_batch_fast(texts[at : at + 4096], add_special_tokens=False)
+            for chunk, tokens in zip(whole[at : at + 4096], found):
+                self.known[chunk] = np.array(tokens.ids, np.uint32).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
