@@ -12,18 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadfeed.functions.geometry import cell_of, normalize_vertices, vertex_count
+from roadfeed.functions.json_text import with_json
 from roadfeed.schemas import INCIDENT
 
-_CORRUPT = "_corrupt_record"
-_BODY_SCHEMA = f"incidents array<string>, {_CORRUPT} string"
-
-
-def _parsed_body(body: Column) -> Column:
-    return F.from_json(body, _BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-
-
 def with_body_parts(responses: DataFrame) -> DataFrame:
-    """Add ``body_valid`` (the body is JSON), ``incident_texts`` (the incidents
+    """Add ``body_valid`` (the body is one whole JSON value), ``incident_texts`` (the incidents
     list, one JSON text per element, null when the body has no list),
     ``incident_count`` and ``outcome``.
 
@@ -31,25 +24,18 @@ def with_body_parts(responses: DataFrame) -> DataFrame:
     usable body), ``rate_limited`` (429) or ``failed`` (any other status or a
     connection error).
     """
-    parsed = _parsed_body(F.col("body"))
-    out = responses.withColumn("_parsed", parsed)
-    body_valid = (
-        F.when(F.col("body").isNull(), F.lit(False))
-        .when(F.col(f"_parsed.{_CORRUPT}").isNull(), F.lit(True))
-        .otherwise(F.try_parse_json(F.col("body")).isNotNull())
-    )
-    texts = F.when(F.col(f"_parsed.{_CORRUPT}").isNull(), F.col("_parsed.incidents"))
     outcome = (
-        F.when((F.col("status") == 200) & body_valid, F.lit("ok"))
+        F.when((F.col("status") == 200) & F.col("_parsed.valid"), F.lit("ok"))
         .when(F.col("status") == 200, F.lit("malformed"))
         .when(F.col("status") == 429, F.lit("rate_limited"))
         .otherwise(F.lit("failed"))
     )
+    texts = F.col("_parsed.value.incidents")
     return (
-        out.withColumn("body_valid", body_valid)
+        with_json(responses, "body", "incidents array<string>", "_parsed")
+        .withColumn("body_valid", F.col("_parsed.valid"))
         .withColumn("incident_texts", texts)
-        .withColumn("incident_count", F.size(F.col("incident_texts")).cast("bigint"))
-        .withColumn("incident_count", F.when(F.col("incident_texts").isNotNull(), F.col("incident_count")))
+        .withColumn("incident_count", F.when(texts.isNotNull(), F.size(texts)).cast("bigint"))
         .withColumn("outcome", outcome)
         .drop("_parsed")
     )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from roadfeed.sources.responses import server_used
 
+# Plain decimal numbers: no NaN, no infinity, no type suffix.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BOUNDS = ["min_lon", "min_lat", "max_lon", "max_lat"]
 
 
@@ -26,7 +28,7 @@ def scan_tile_list(tiles: DataFrame) -> DataFrame:
     Anything else leaves the bounds null and keeps the row.
     """
     parts = F.split(F.trim(F.col("bbox")), r"\s*,\s*")
-    numbers = F.transform(parts, lambda p: p.try_cast("double"))
+    numbers = F.transform(parts, lambda p: F.when(p.rlike(NUMBER_PATTERN), p.try_cast("double")))
     good = (F.size(numbers) == 4) & F.forall(numbers, lambda x: x.isNotNull())
     bounds = [F.when(good, F.get(numbers, i)).alias(name) for i, name in enumerate(BOUNDS)]
     typed = tiles.select("tile_id", "country", *bounds, "server", "bbox")
