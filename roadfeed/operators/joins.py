@@ -1,14 +1,16 @@
-"""Left joins whose null-keyed rows bypass the shuffle.
+"""Left joins in which null keys don't gather in one task.
 
-A null key matches nothing, yet a sort-merge join still hashes every
-null-keyed row to the same partition. Rows with a null key are therefore
-split off before the join and given null right-hand columns directly, so
-however many there are they never gather in one task.
+A null key matches nothing, yet a sort-merge join sends every null-keyed row
+to the same partition. Such rows get a salt from their other columns as one
+more join key, so they spread over all partitions in the same single join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,17 +19,11 @@ def left_join_on_keys(
 ) -> DataFrame:
     """``left`` left-joined to ``right`` on equal, non-null ``keys``; output
     is every left column followed by ``right_columns``."""
-    has_keys: Column = F.lit(True)
-    for k in keys:
-        has_keys = has_keys & F.col(k).isNotNull()
-    keyed = left.where(has_keys)
-    unkeyed = left.where(~has_keys)
-    r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *right_columns)
-    cond = None
-    for k in keys:
-        c = F.col(k) == F.col(f"_rk_{k}")
-        cond = c if cond is None else cond & c
-    joined = keyed.join(r, cond, "left").drop(*[f"_rk_{k}" for k in keys])
-    types = dict(right.dtypes)
-    filled = unkeyed.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in right_columns])
-    return joined.unionByName(filled)
+    lacks_key = reduce(or_, [F.col(k).isNull() for k in keys])
+    plain = [name for name, kind in left.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = left.withColumn("_salt", F.when(lacks_key, F.xxhash64(*plain)).otherwise(F.lit(0)))
+    r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], F.lit(0).cast("bigint").alias("_rk_salt"), *right_columns)
+    same = reduce(and_, [F.col(k) == F.col(f"_rk_{k}") for k in keys])
+    return salted.join(r, same & (F.col("_salt") == F.col("_rk_salt")), "left").drop(
+        "_salt", "_rk_salt", *[f"_rk_{k}" for k in keys]
+    )

@@ -40,27 +40,30 @@ def incident_lifecycles(incidents_data: DataFrame) -> DataFrame:
 def snapshot_changes(incidents_data: DataFrame) -> DataFrame:
     """Each snapshot against the previous one present: ids new, gone, kept.
 
-    Each (id, day) pair meets the previous day's pair in one join on
-    (id, previous day); per-day counts come from combinable aggregates.
+    A date whose rows all lack an id counts as a snapshot without ids. Each
+    (id, day) pair meets the previous day's pair in one join on (id, previous
+    day); per-day counts come from combinable aggregates.
     """
-    pairs = incidents_data.where(F.col("id").isNotNull()).select("snapshot_date", "id").distinct()
-    days = pairs.select("snapshot_date").distinct()
-    prev = days.select(
-        "snapshot_date",
-        F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("previous_date"),
+    pairs = incidents_data.select("snapshot_date", "id").distinct()
+    sizes = pairs.groupBy("snapshot_date").agg(F.count("id").alias("active_ids"))
+    in_order = Window.orderBy("snapshot_date")  # one row per day
+    days = sizes.select(
+        "*",
+        F.lag("snapshot_date").over(in_order).alias("previous_date"),
+        F.lag("active_ids").over(in_order).alias("previous_ids"),
+    ).where(F.col("previous_date").isNotNull())
+    known = pairs.where(F.col("id").isNotNull())
+    earlier = known.select(F.col("snapshot_date").alias("previous_date"), "id")
+    kept = (
+        known.join(days.select("snapshot_date", "previous_date"), "snapshot_date")
+        .join(earlier, ["previous_date", "id"], "left_semi")
+        .groupBy("snapshot_date")
+        .agg(F.count(F.lit(1)).alias("kept"))
     )
-    cur = pairs.join(prev, "snapshot_date")
-    earlier = pairs.select(F.col("snapshot_date").alias("previous_date"), "id", F.lit(True).alias("seen"))
-    kept = cur.join(earlier, ["previous_date", "id"], "left")
-    per_day = kept.groupBy("snapshot_date", "previous_date").agg(
-        F.count(F.lit(1)).alias("active_ids"),
-        F.count_if(F.col("seen").isNull()).alias("new_ids"),
-        F.count_if(F.col("seen").isNotNull()).alias("kept_ids"),
-    )
-    sizes = pairs.groupBy(F.col("snapshot_date").alias("previous_date")).agg(
-        F.count(F.lit(1)).alias("previous_ids")
-    )
-    return per_day.where(F.col("previous_date").isNotNull()).join(sizes, "previous_date").select(
-        "snapshot_date", "previous_date", "active_ids", "new_ids",
-        (F.col("previous_ids") - F.col("kept_ids")).alias("gone_ids"), "kept_ids",
+    kept_ids = F.coalesce(F.col("kept"), F.lit(0))
+    return days.join(kept, "snapshot_date", "left").select(
+        "snapshot_date", "previous_date", "active_ids",
+        (F.col("active_ids") - kept_ids).alias("new_ids"),
+        (F.col("previous_ids") - kept_ids).alias("gone_ids"),
+        kept_ids.alias("kept_ids"),
     )

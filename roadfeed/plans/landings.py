@@ -58,7 +58,11 @@ def replayed_landings(responses: DataFrame) -> DataFrame:
     aggregate: the copies are identical when the least and greatest
     fingerprints agree.
     """
-    fingerprint = F.sha2(F.to_json(F.struct(*responses.columns)), 256)
+    # JSON text keeps milliseconds only, so times go in as microseconds.
+    values = [
+        F.unix_micros(name).alias(name) if kind == "timestamp" else F.col(name) for name, kind in responses.dtypes
+    ]
+    fingerprint = F.sha2(F.to_json(F.struct(*values)), 256)
     first = F.min(F.struct("landed_at", "snapshot_date", "tile_id"))
     per_id = responses.groupBy("response_id").agg(
         F.count(F.lit(1)).alias("copies"),

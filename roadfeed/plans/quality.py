@@ -31,16 +31,16 @@ FEED_TIME_FIELDS = ["startTime", "endTime", "lastReportTime"]
 
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (rule, offending row): table, column, snapshot date, id."""
-    parts = [
-        tables[t].where(F.col(c).isNull()).select(
-            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "snapshot_date", "id"
+    parts = []
+    for name in dict.fromkeys(t for t, _ in NOT_NULL_RULES):
+        broken = [F.when(F.col(c).isNull(), F.lit(c)) for t, c in NOT_NULL_RULES if t == name]
+        parts.append(
+            tables[name].select(
+                F.lit(name).alias("table_name"), F.explode(F.array_compact(F.array(*broken))).alias("column_name"),
+                "snapshot_date", "id",
+            )
         )
-        for t, c in NOT_NULL_RULES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return parts[0].unionByName(parts[1])
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:

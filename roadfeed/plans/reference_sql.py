@@ -279,7 +279,7 @@ FROM incidents_data WHERE id IS NOT NULL GROUP BY id"""
 
 SNAPSHOT_CHANGES = """WITH ids AS (SELECT DISTINCT snapshot_date, id FROM incidents_data WHERE id IS NOT NULL),
 days AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date
-         FROM (SELECT DISTINCT snapshot_date FROM ids))
+         FROM (SELECT DISTINCT snapshot_date FROM incidents_data WHERE snapshot_date IS NOT NULL))
 SELECT d.snapshot_date, d.previous_date,
   (SELECT count(*) FROM ids c WHERE c.snapshot_date = d.snapshot_date) AS active_ids,
   (SELECT count(*) FROM ids c WHERE c.snapshot_date = d.snapshot_date
