@@ -15,7 +15,7 @@ from roadfeed.schemas import CORRECTED_CAUSE_LABELS
 from roadfeed.session import new_run_dir, use_utc
 from roadfeed.sources import lake
 from roadfeed.sources.boxes import scan_country_boxes
-from roadfeed.sources.tables import read_table, spread
+from roadfeed.sources.tables import read_table
 from roadfeed.sources.tile_list import scan_tile_list
 
 
@@ -24,8 +24,7 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landing table, spread over all cores for body parsing."""
-    return spread(read_table(spark, base_dir, "tile_responses"), spark)
+    return read_table(spark, base_dir, "tile_responses")
 
 
 def _facts(spark: SparkSession, base_dir: str, labels=None) -> DataFrame:

@@ -150,7 +150,7 @@ def _ship_by_value(*functions: Callable) -> None:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def fetch_tiles(
@@ -164,6 +164,7 @@ def fetch_tiles(
 
     ``tiles`` needs tile_id, server and request_bbox (as the tile list scan
     gives them); other columns are handed to the transport with the request.
+    A tile without request_bbox is not asked for and lands as failed, with no attempts.
     """
     _ship_by_value(send)
     keyed = tiles.withColumn("snapshot_date", F.lit(snapshot_date)).withColumn(
@@ -175,7 +176,9 @@ def fetch_tiles(
             out = []
             for row in pdf.to_dict("records"):
                 fetched_at = _now()
-                status, made, body = request_with_policy(send, incident_request(row), policy, sleep)
+                status, made, body = None, 0, None
+                if row["request_bbox"] is not None:
+                    status, made, body = request_with_policy(send, incident_request(row), policy, sleep)
                 out.append({
                     "response_id": row["response_id"], "tile_id": row["tile_id"],
                     "server": row["server"], "snapshot_date": row["snapshot_date"],

@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadfeed.plans import fetch, models, reports, zones
-from roadfeed.schemas import ADDRESS_FIELDS, EXTRA_ADDRESS_FIELDS, ZONES
+from roadfeed.schemas import ZONES
 from roadfeed.sources import lake
 from roadfeed.sources.tile_list import scan_tile_list
 
+# Cache versions a reader has to open at most; one more and they are folded into one.
+VERSIONS_BEFORE_COMPACTION = 30
+
 FACT_SORT = ["incident_cause", "magnitude_of_delay", "country", "city"]
 
 MODEL_NAMES = [
@@ -130,10 +133,13 @@ def add_answers(store: lake.VersionedTable, coordinates: DataFrame, replies: Dat
     try:
         if new_rows.isEmpty():
             return None
-        keys = ADDRESS_FIELDS + EXTRA_ADDRESS_FIELDS + zones.address_keys(new_rows)
-        return store.append_version(zones.address_columns(new_rows, keys))
+        columns = zones.columns_of_keys(new_rows, current.columns)
+        version = store.append_version(zones.address_columns(new_rows, columns))
     finally:
         new_rows.unpersist()
+    if len(store.committed_versions()) > VERSIONS_BEFORE_COMPACTION:
+        return store.compact()
+    return version
 
 
 def refresh_zone_cache(
@@ -164,6 +170,8 @@ def daily_run(
     rows before they are sent (the transport receives each row with its
     request), for instance per-tile credentials or recorded answers.
 
+    Running a date again replaces what the earlier run landed for it.
+
     1. fetch every listed tile and land the results;
     2. ingest the landing into dated incident and coordinate snapshots;
     3. geocode the cells the cache lacks and commit a cache version;
@@ -171,19 +179,21 @@ def daily_run(
     5. rebuild every model from the loaded tables.
     """
     from roadfeed.streaming.landing import (
+        DAILY_RUN_BATCH,
         LakeLayout,
-        ingest_landings,
         read_incidents_coordinates,
         read_incidents_data,
+        rebuild_dates,
+        store_batch,
     )
 
     layout = LakeLayout(lake_root)
-    tiles = scan_tile_list(tile_list).where(F.col("request_bbox").isNotNull())
+    tiles = scan_tile_list(tile_list)
     if prepare_tiles is not None:
         tiles = prepare_tiles(tiles)
     landed = fetch.fetch_tiles(tiles, incident_transport, snapshot_date, sleep=sleep)
-    landed.write.mode("overwrite").parquet(f"{lake_root}/incoming/{snapshot_date.isoformat()}")
-    ingest_landings(spark, f"{lake_root}/incoming/*", layout)
+    store_batch(landed, layout.landing, DAILY_RUN_BATCH)
+    rebuild_dates(spark, layout, [snapshot_date])
 
     coordinates = read_incidents_coordinates(spark, layout)
     store = zone_store(spark, layout.zones, seed=zone_seed)

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadfeed.schemas import ADDRESS_FIELDS, EXTRA_ADDRESS_FIELDS
+from roadfeed.functions.json_text import with_json
+from roadfeed.schemas import ADDRESS_FIELDS
 from roadfeed.sources.responses import server_used
 
-_CORRUPT = "_corrupt_record"
-_REPLY_SCHEMA = f"address map<string,string>, lat string, lon string, {_CORRUPT} string"
+_REPLY_FIELDS = "address map<string,string>, lat string, lon string"
 
 # The address keys the located reply view shows, in column order.
 REPLY_ADDRESS_FIELDS = [
@@ -56,16 +56,6 @@ def unknown_cells_by_axis(coordinates: DataFrame, zones: DataFrame) -> DataFrame
     ).select("server", "lon", "lat")
 
 
-def _parsed_replies(replies: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.col("body"), _REPLY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    valid = (
-        F.when(F.col("body").isNull(), F.lit(False))
-        .when(parsed[_CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.try_parse_json(F.col("body")).isNotNull())
-    )
-    return replies.withColumn("located", (F.col("status") == 200) & valid)
-
-
 def resolve_replies(replies: DataFrame) -> DataFrame:
     """One row per requested cell: its outcome and, when located, the chosen
     reply (the latest successful one, ties to the smaller server).
@@ -74,7 +64,9 @@ def resolve_replies(replies: DataFrame) -> DataFrame:
     (-reply time, server, body) over successful replies, so only the chosen
     body is decoded afterwards.
     """
-    r = _parsed_replies(replies)
+    r = with_json(replies, "body", _REPLY_FIELDS, "_parsed").withColumn(
+        "located", (F.col("status") == 200) & F.col("_parsed.valid")
+    )
     chosen = F.min(
         F.when(
             F.col("located"),
@@ -95,7 +87,7 @@ def resolve_replies(replies: DataFrame) -> DataFrame:
         .when(F.col("any_429"), F.lit("rate_limited"))
         .otherwise(F.lit("failed"))
     )
-    reply = F.from_json(F.col("chosen.body"), "address map<string,string>, lat string, lon string")
+    reply = F.from_json(F.col("chosen.body"), _REPLY_FIELDS)
     return per_cell.select(
         "lon", "lat", outcome.alias("outcome"),
         server_used(F.coalesce(F.col("chosen.server"), F.col("min_server"))).alias("endpoint"),
@@ -115,10 +107,15 @@ def reverse_geocode_cells(replies: DataFrame) -> DataFrame:
     )
 
 
-def address_columns(located: DataFrame, keys: list[str]) -> DataFrame:
-    """``(lon, lat, address map)`` to one nullable text column per key."""
+def address_columns(located: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
+    """``(lon, lat, address map)`` to one nullable text column per entry of
+    ``columns``: the first of its address keys that has a value."""
     return located.select(
-        "lon", "lat", *[F.try_element_at(F.col("address"), F.lit(k)).alias(k) for k in keys]
+        "lon", "lat",
+        *[
+            F.coalesce(*[F.try_element_at(F.col("address"), F.lit(k)) for k in keys]).alias(name)
+            for name, keys in columns.items()
+        ],
     )
 
 
@@ -129,29 +126,31 @@ def new_zone_rows(coordinates: DataFrame, zones: DataFrame, replies: DataFrame)
     successful reply are left out so a later run asks again.
     """
     new_cells = cell_servers(coordinates).join(_cached_cells(zones), ["lon", "lat"], "left_anti")
-    answers = resolve_replies(replies).where(F.col("outcome") == "located")
-    return new_cells.join(answers, ["lon", "lat"], "inner").select(
+    answers = resolve_replies(replies.join(new_cells, ["lon", "lat"], "left_semi"))
+    return answers.where(F.col("outcome") == "located").select(
         "lon", "lat", F.col("reply.address").alias("address")
     )
 
 
-def address_keys(rows: DataFrame) -> list[str]:
-    """Address keys present in new answers beyond the standard ones, sorted.
+def columns_of_keys(rows: DataFrame, cache_columns: list[str]) -> dict[str, list[str]]:
+    """The address keys that fill each column of the cache, which gains a
+    column for every key it lacks.
 
-    This reads only the distinct key names, a short list however many
-    answers there are, so new columns can be added to the cache.
+    Column names are told apart without regard to case, so keys that differ in
+    case alone share a column; the key spelt like the column comes first. Keys
+    named like the cell's own lon and lat are left out. This reads only the
+    distinct key names, a short list however many answers there are.
     """
-    known = set(ADDRESS_FIELDS + EXTRA_ADDRESS_FIELDS)
+    cell = ("lon", "lat")
+    columns = {name: [name] for name in cache_columns if name not in cell}
+    names = {name.lower(): name for name in columns}
     found = rows.select(F.explode(F.map_keys("address")).alias("k")).distinct()
-    return sorted(r["k"] for r in found.collect() if r["k"] not in known)
-
-
-def refreshed_zone_cache(zones: DataFrame, new_rows: DataFrame, extra_keys: list[str]) -> DataFrame:
-    """The cache plus the flattened new answers, by column name; a column
-    missing on one side is null."""
-    keys = ADDRESS_FIELDS + EXTRA_ADDRESS_FIELDS + [k for k in extra_keys if k not in zones.columns]
-    flat = address_columns(new_rows, [k for k in keys])
-    return zones.unionByName(flat, allowMissingColumns=True)
+    for key in sorted(r["k"] for r in found.collect()):
+        if key.lower() not in cell:
+            keys = columns.setdefault(names.setdefault(key.lower(), key), [])
+            if key not in keys:
+                keys.append(key)
+    return columns
 
 
 def zone_cache_conflicts(zones: DataFrame) -> DataFrame:

@@ -14,24 +14,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_snapshots(df: DataFrame, path: str, date_col: str = "snapshot_date", rebalance: bool = False) -> None:
+def write_snapshots(df: DataFrame, path: str, date_col: str = "snapshot_date") -> None:
     """Write rows partitioned by date; dates present in ``df`` are replaced,
     every other date already in ``path`` stays.
 
-    With ``rebalance``, rows are first shuffled by date with the rebalance
-    hint, so each task writes few dates while adaptive execution still
-    splits a busy date over several tasks.
+    Rows are first shuffled by date with the rebalance hint, so each task
+    writes few dates while adaptive execution still splits a busy date over
+    several tasks.
     """
-    if rebalance:
-        df = df.hint("rebalance", date_col)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", date_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .parquet(path)
     )
 
 
+def empty_snapshots(df: DataFrame, path: str, dates: list, date_col: str = "snapshot_date") -> None:
+    """Leave ``dates`` without rows in the snapshots at ``path``. A write
+    replaces only dates that it has rows for, so a date that lost all of its
+    rows is replaced here, by an empty file with the columns of ``df``."""
+    for date in dates:
+        value = "__HIVE_DEFAULT_PARTITION__" if date is None else date.isoformat()
+        rows = df.sparkSession.createDataFrame([], df.drop(date_col).schema)
+        rows.write.mode("overwrite").parquet(f"{path}/{date_col}={value}")
+
+
 def write_clustered(df: DataFrame, path: str, partition_by: str, sort_by: list[str]) -> None:
     """Replace the table at ``path``: one folder per ``partition_by`` value,
     rows sorted by ``sort_by`` inside each file so Parquet statistics skip

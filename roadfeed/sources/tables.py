@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from roadfeed.schemas import TABLES
 
+# Tables that gain columns over time: a refresh adds one per new address key.
+GROWING_TABLES = {"zone_cache"}
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -13,11 +17,17 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One table of ``base_dir`` as ``<name>.parquet``, with its declared schema
-    when it has one, so column pruning and filters reach the Parquet scan."""
-    reader = spark.read
-    if name in TABLES:
-        reader = reader.schema(TABLES[name])
-    return reader.parquet(table_path(base_dir, name))
+    when it has one, so column pruning and filters reach the Parquet scan. A
+    growing table keeps its further columns too."""
+    path = table_path(base_dir, name)
+    if name not in TABLES:
+        return spark.read.parquet(path)
+    schema = TABLES[name]
+    if name in GROWING_TABLES:
+        declared = {column.lower() for column in schema.fieldNames()}
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+        schema = T.StructType(schema.fields + [f for f in stored.fields if f.name.lower() not in declared])
+    return spark.read.schema(schema).parquet(path)
 
 
 def as_stream_path(path: str) -> str:
@@ -26,22 +36,3 @@ def as_stream_path(path: str) -> str:
     if path.endswith(".parquet") and not any(ch in path for ch in "*?[{"):
         return f"{path[:-1]}[{path[-1]}]"
     return path
-
-
-def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Spread rows over the session's cores when the scan yields fewer
-    partitions than that, as a single large Parquet row group does.
-
-    Landing bodies are parsed right after the scan; with many input files,
-    as at scale, this returns ``df`` unchanged and adds no shuffle.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) cannot tell;
-        # the scan is then left as it is.
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df

@@ -1,53 +1,69 @@
 """Running counters over the landing stream.
 
-A replayed landing repeats its row byte for byte, landed time included, so
-de-duplicating on response_id within an event-time watermark on
-``landed_at`` drops every replay while keeping only a bounded window of ids
-in state: a copy that arrives after the watermark has passed is dropped as
-late, which also keeps it from being counted twice.
+Each micro-batch leaves one slim row per landing, stored by snapshot date.
+The dates it touches are then counted anew from all of their slim rows, each
+response_id once. So landings may arrive in any order and however late, and
+replays and retried batches change nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from roadfeed.sources import lake
+from roadfeed.sources.responses import distinct_landings, server_used, with_body_parts
+from roadfeed.streaming.landing import (
+    FILES_PER_BATCH,
+    in_dates,
+    read_landing_stream,
+    store_batch,
+    stored_batches,
+    touched_dates,
+)
 
-from roadfeed.sources.responses import server_used, with_body_parts
-from roadfeed.streaming.landing import read_landing_stream
-
-REPLAY_HORIZON = "1 day"
 LATE_AFTER_HOURS = 24
 
-
-def _distinct_landings(stream: DataFrame, horizon: str) -> DataFrame:
-    return stream.withWatermark("landed_at", horizon).dropDuplicatesWithinWatermark(["response_id"])
+SNAPSHOT_COUNTS = (
+    T.StructType().add("snapshot_date", "date").add("server_used", "string")
+    .add("responses", "long").add("incidents", "long")
+)
+LANDING_DELAYS = (
+    T.StructType().add("snapshot_date", "date").add("landed", "long").add("late", "long")
+    .add("last_landed_at", "timestamp").add("needs_rebuild", "boolean")
+)
+
+
+def body_counts(landings: DataFrame) -> DataFrame:
+    """A landing without its body: its endpoint, whether it is usable and its number of incidents."""
+    return with_body_parts(landings).select(
+        "response_id", "snapshot_date", server_used(F.col("server")).alias("server_used"),
+        (F.col("outcome") == "ok").alias("ok"), F.coalesce("incident_count", F.lit(0)).alias("incidents"),
+    )
 
 
-def snapshot_counts(stream: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """Incidents and parsable successful responses per (snapshot_date,
-    endpoint). Bodies are reduced to counts before any state is kept."""
-    counted = with_body_parts(stream).select(
-        "response_id", "landed_at", "snapshot_date",
-        server_used(F.col("server")).alias("server_used"),
-        (F.col("outcome") == "ok").alias("ok"),
-        F.coalesce(F.col("incident_count"), F.lit(0)).alias("incidents"),
-    )
+def snapshot_counts(slim: DataFrame) -> DataFrame:
+    """Incidents and parsable successful responses per (snapshot_date, endpoint)."""
     return (
-        _distinct_landings(counted, horizon)
-        .where(F.col("ok"))
+        slim.where("ok")
         .groupBy("snapshot_date", "server_used")
-        .agg(F.count(F.lit(1)).alias("responses"), F.sum("incidents").cast("bigint").alias("incidents"))
+        .agg(F.count(F.lit(1)).alias("responses"), F.sum("incidents").alias("incidents"))
     )
 
 
-def landing_delays(stream: DataFrame, horizon: str = REPLAY_HORIZON, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+def landing_times(landings: DataFrame) -> DataFrame:
+    return landings.select("response_id", "snapshot_date", "fetched_at", "landed_at")
+
+
+def landing_delays(slim: DataFrame) -> DataFrame:
     """Per snapshot date: distinct landings, how many landed more than
-    ``late_after_hours`` after their fetch, and the last landing time."""
-    slim = stream.select("response_id", "snapshot_date", "fetched_at", "landed_at")
-    late = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) > F.lit(late_after_hours * 3_600_000_000)
+    LATE_AFTER_HOURS after their fetch, and the last landing time."""
+    late = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) > F.lit(LATE_AFTER_HOURS * 3_600_000_000)
     return (
-        _distinct_landings(slim, horizon)
-        .groupBy("snapshot_date")
+        slim.groupBy("snapshot_date")
         .agg(
             F.count(F.lit(1)).alias("landed"),
             F.count_if(late).alias("late"),
@@ -57,39 +73,47 @@ def landing_delays(stream: DataFrame, horizon: str = REPLAY_HORIZON, late_after_
     )
 
 
-def run_to_table(
-    spark: SparkSession, counts: DataFrame, table_path: str, checkpoint: str, name: str
+def count_landings(
+    spark: SparkSession,
+    landing_path: str,
+    root: str,
+    slim: Callable[[DataFrame], DataFrame],
+    counts: Callable[[DataFrame], DataFrame],
+    schema: T.StructType,
+    max_files_per_trigger: int,
 ) -> DataFrame:
-    """Run a counting stream over everything landed so far, keeping its full
-    current result at ``table_path``; return that table. The counts are
-    small (one row per date and key), so each trigger rewrites them whole."""
+    """Count everything landed so far and stop; return the table of counts.
+    A later run goes on where this one ended."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        rows = slim(batch)
+        store_batch(rows, f"{root}/landings", batch_id)
+        stored = stored_batches(spark, f"{root}/landings", rows.schema)
+        dates = touched_dates(stored, batch_id)
+        lake.write_snapshots(counts(distinct_landings(stored.where(in_dates(dates)))), f"{root}/counts")
 
     query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
+        read_landing_stream(spark, landing_path, max_files_per_trigger)
+        .writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
-        .queryName(name)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(counts.schema).parquet(table_path)
+    return lake.read_snapshots(spark, f"{root}/counts", schema, missing_ok=True)
 
 
-def stream_snapshot_counts(spark: SparkSession, landing_path: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = read_landing_stream(spark, landing_path, max_files_per_trigger)
-    return run_to_table(
-        spark, snapshot_counts(stream), f"{root}/snapshot_counts", f"{root}/_checkpoints/snapshot_counts",
-        "stream_snapshot_counts",
+def stream_snapshot_counts(
+    spark: SparkSession, landing_path: str, root: str, max_files_per_trigger: int = FILES_PER_BATCH
+) -> DataFrame:
+    return count_landings(
+        spark, landing_path, f"{root}/snapshot_counts", body_counts, snapshot_counts, SNAPSHOT_COUNTS, max_files_per_trigger
     )
 
 
-def late_landings(spark: SparkSession, landing_path: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = read_landing_stream(spark, landing_path, max_files_per_trigger)
-    return run_to_table(
-        spark, landing_delays(stream), f"{root}/late_landings", f"{root}/_checkpoints/late_landings",
-        "late_landings",
+def late_landings(
+    spark: SparkSession, landing_path: str, root: str, max_files_per_trigger: int = FILES_PER_BATCH
+) -> DataFrame:
+    return count_landings(
+        spark, landing_path, f"{root}/late_landings", landing_times, landing_delays, LANDING_DELAYS, max_files_per_trigger
     )

@@ -3,6 +3,7 @@
 Each micro-batch is first stored under its own (date, batch) folders
 (rewriting the same folders if the batch is retried), then every snapshot
 date the batch touches is rebuilt from all landings stored for that date.
+A batch takes at most FILES_PER_BATCH new files; the rest follow in later ones.
 Rebuilding a whole date makes replays, retries and batches split at any
 point give the same tables as one batch over everything.
 """
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,11 +33,14 @@ from roadfeed.sources.responses import (
     with_body_parts,
 )
 
-def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(TILE_RESPONSES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+FILES_PER_BATCH = 1000
+
+# The batch number under which a daily run lands its answers. Streams count from 0.
+DAILY_RUN_BATCH = -1
+
+
+def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    return spark.readStream.schema(TILE_RESPONSES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
 class LakeLayout:
@@ -45,6 +49,7 @@ class LakeLayout:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.landing = f"{self.root}/landing"
+        self.parsed = f"{self.root}/parsed_incidents"
         self.incidents_data = f"{self.root}/incidents_data"
         self.incidents_coordinates = f"{self.root}/incidents_coordinates"
         self.incident_cells = f"{self.root}/incident_cells"
@@ -54,8 +59,8 @@ class LakeLayout:
         self.checkpoints = f"{self.root}/_checkpoints"
 
 
-def store_batch(batch: DataFrame, layout: LakeLayout, batch_id: int) -> None:
-    """Keep the raw landings of one micro-batch, by snapshot date and batch.
+def store_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Keep the rows of one micro-batch, by snapshot date and batch.
 
     Only the (date, batch) folders of this batch are replaced, so a retried
     batch rewrites its own rows and nothing is stored twice; rebuilding a
@@ -66,46 +71,56 @@ def store_batch(batch: DataFrame, layout: LakeLayout, batch_id: int) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date", "batch_id")
-        .parquet(layout.landing)
+        .parquet(path)
     )
 
 
-def touched_dates(batch: DataFrame) -> list:
-    """Snapshot dates in a micro-batch: at most a few dates per batch."""
-    return sorted(r["snapshot_date"] for r in batch.select("snapshot_date").distinct().collect())
+def stored_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows kept by ``store_batch``, with their batch_id."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
+
+
+def touched_dates(stored: DataFrame, batch_id: int) -> list:
+    """Snapshot dates of one stored batch, the null date last. They are folder
+    names, so no column is read."""
+    dates = stored.where(F.col("batch_id") == batch_id).select("snapshot_date").distinct().collect()
+    return sorted((r["snapshot_date"] for r in dates), key=lambda date: (date is None, date))
 
 
-def stored_landings(spark: SparkSession, layout: LakeLayout, dates: list | None = None) -> DataFrame:
-    """Stored landings, pruned to ``dates`` by the folder layout."""
-    schema = T.StructType(TILE_RESPONSES.fields + [T.StructField("batch_id", T.LongType())])
-    df = spark.read.schema(schema).parquet(layout.landing)
-    if dates is not None:
-        df = df.where(F.col("snapshot_date").isin(dates))
-    return df.drop("batch_id")
+def in_dates(dates: list) -> Column:
+    """True for rows of these snapshot dates, of which one may be null."""
+    known = F.coalesce(F.col("snapshot_date").isin([date for date in dates if date is not None]), F.lit(False))
+    return known | F.col("snapshot_date").isNull() if None in dates else known
 
 
 def rebuild_dates(spark: SparkSession, layout: LakeLayout, dates: list) -> None:
     """Rewrite the snapshots of ``dates`` from every landing stored for them:
     incidents_data, incidents_coordinates, the per-incident cell view and the
-    outcome counts per date. Other dates are left as they are."""
+    outcome counts per date. Other dates are left as they are, and a date
+    without incidents ends up with none."""
     if not dates:
         return
-    landed = distinct_landings(stored_landings(spark, layout, dates))
-    incidents = landed_incidents(landed).cache()
-    try:
-        lake.write_snapshots(as_incidents_data(incidents), layout.incidents_data)
-        lake.write_snapshots(as_incidents_coordinates(incidents), layout.incidents_coordinates)
-        lake.write_snapshots(incident_cells(incidents), layout.incident_cells)
-    finally:
-        incidents.unpersist()
-    outcomes = with_body_parts(landed).groupBy("snapshot_date").agg(
+    stored = stored_batches(spark, layout.landing, TILE_RESPONSES).where(in_dates(dates)).drop("batch_id")
+    parsed = landed_incidents(distinct_landings(stored))
+    lake.write_snapshots(parsed, layout.parsed)
+    slim = with_body_parts(stored).select("response_id", "snapshot_date", "outcome", "incident_count")
+    outcomes = distinct_landings(slim).groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("responses"),
-        F.count_if(F.col("outcome") == "ok").alias("ok"),
-        F.count_if(F.col("outcome") == "malformed").alias("malformed"),
-        F.count_if(F.col("outcome") == "rate_limited").alias("rate_limited"),
-        F.count_if(F.col("outcome") == "failed").alias("failed"),
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("ok", "malformed", "rate_limited", "failed")],
+        F.coalesce(F.sum(F.when(F.col("outcome") == "ok", F.col("incident_count"))), F.lit(0)).alias("incidents"),
     )
-    lake.write_snapshots(outcomes, layout.outcomes)
+    lake.write_snapshots(outcomes.drop("incidents"), layout.outcomes)
+    filled = {r["snapshot_date"] for r in outcomes.where("incidents > 0").select("snapshot_date").collect()}
+    lost = [date for date in dates if date not in filled]
+    lake.empty_snapshots(parsed, layout.parsed, lost)
+    incidents = lake.read_stored(spark, layout.parsed, parsed.schema).where(in_dates(dates))
+    for rows, path in (
+        (as_incidents_data(incidents), layout.incidents_data),
+        (as_incidents_coordinates(incidents), layout.incidents_coordinates),
+        (incident_cells(incidents), layout.incident_cells),
+    ):
+        lake.write_snapshots(rows, path)
+        lake.empty_snapshots(rows, path, lost)
 
 
 def ingest_landings(
@@ -113,7 +128,7 @@ def ingest_landings(
     landing_path: str,
     layout: LakeLayout,
     after_rebuild: Callable[[SparkSession, LakeLayout, list], None] | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     query_name: str = "ingest_landings",
 ):
     """Run the ingest stream over everything landed so far and stop.
@@ -124,12 +139,8 @@ def ingest_landings(
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            store_batch(batch, layout, batch_id)
-            dates = touched_dates(batch)
-        finally:
-            batch.unpersist()
+        store_batch(batch, layout.landing, batch_id)
+        dates = touched_dates(stored_batches(spark, layout.landing, TILE_RESPONSES), batch_id)
         rebuild_dates(spark, layout, dates)
         if after_rebuild is not None and dates:
             after_rebuild(spark, layout, dates)

@@ -4,14 +4,15 @@ the daily country matrix of every snapshot date a micro-batch touches."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadfeed.plans import models, reports
 from roadfeed.plans.workflow import add_answers, zone_store
 from roadfeed.schemas import COUNTRY_DAILY
 from roadfeed.sources import lake
 from roadfeed.streaming.landing import (
+    FILES_PER_BATCH,
     LakeLayout,
+    in_dates,
     ingest_landings,
     read_incidents_coordinates,
     read_incidents_data,
@@ -28,11 +29,10 @@ def refresh_dates(
     """For freshly rebuilt snapshot dates: commit cache answers for their new
     cells, then rewrite their rows of the stored daily matrix. The matrix is
     partitioned by snapshot date so a rebuild replaces exactly those dates."""
-    in_dates = F.col("snapshot_date").isin(dates)
-    coordinates = read_incidents_coordinates(spark, layout).where(in_dates)
+    coordinates = read_incidents_coordinates(spark, layout).where(in_dates(dates))
     store = zone_store(spark, layout.zones, seed=zone_seed)
     add_answers(store, coordinates, replies)
-    data = read_incidents_data(spark, layout).where(in_dates)
+    data = read_incidents_data(spark, layout).where(in_dates(dates))
     facts = models.incident_facts(data, coordinates, store.read())
     daily = reports.daily_matrix(facts, "country")
     (
@@ -51,7 +51,7 @@ def stream_daily_refresh(
     layout: LakeLayout,
     replies: DataFrame,
     zone_seed: DataFrame | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Run the refresh stream over everything landed so far; return the
     stored daily matrix of every date landed."""
