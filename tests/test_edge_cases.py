@@ -128,9 +128,9 @@ def test_daily_totals_year_boundary(spark):
 
 
 @pytest.mark.parametrize("bounds, tiles", [
-    ([5.67, 49.44, 6.24, 50.13], 1),
-    ([-5.0, 42.5, 9.56, 51.15], 17 * 8),
-    ([-180.0, 41.15, 180.0, 81.25], 400 * 35),
+    ([10.0, 20.0, 10.5, 20.25], 1),
+    ([-3.5, 11.0, 12.25, 19.5], 18 * 8),
+    ([-180.0, 30.5, 180.0, 62.0], 400 * 27),
 ])
 def test_grid_sizes_of_known_boxes(spark, bounds, tiles):
     boxes = spark.createDataFrame([("XX", "Box", *bounds)], "country string, name string, min_lon double, min_lat double, max_lon double, max_lat double")
@@ -225,16 +225,33 @@ def test_tile_file_and_missing_snapshots(spark, tmp_path):
     assert ids == ["a", "b"]
 
 
-def test_new_address_keys_become_columns(spark):
+def _reply(lon, body, at=1, status=200):
+    return (lon, 4.0, "EU", status, 1, body, dt.datetime(2025, 3, 1, at))
+
+
+def test_cache_keeps_new_columns_and_asks_empty_answers_again(spark, tmp_path):
+    from roadfeed.plans.workflow import refresh_zone_cache
+    from roadfeed.sources.tables import read_table
+
+    # Replies made up for the test: a new key, a key that differs in case only, and blank bodies.
+    bodies = [
+        _reply(3.0, '{"address":{"village":"New","hamlet":"Made-up","City":"Upper","lon":"x"}}'),
+        _reply(3.0, "", at=2), _reply(5.0, " "), _reply(6.0, '{"address":{}}xyz'),
+    ]
+    schema = "lon double, lat double, server string, status bigint, attempts bigint, body string, replied_at timestamp"
+    replies = spark.createDataFrame(bodies, schema)
+    cells = spark.createDataFrame([("a", "EU", x, 4.0, D) for x in (3.0, 5.0, 6.0, 7.0)], INCIDENTS_COORDINATES)
     cache = _zones(spark, [(1.0, 2.0)]).withColumn("city", F.lit("Cached"))
-    answers = spark.createDataFrame(
-        [(3.0, 4.0, {"village": "New", "hamlet": "Made-up"})], "lon double, lat double, address map<string,string>"
-    )
-    keys = zones.address_keys(answers)
-    assert keys == ["hamlet"]
-    out = {(r["lon"]): r for r in zones.refreshed_zone_cache(cache, answers, keys).collect()}
+    first = refresh_zone_cache(spark, cells, cache, replies, str(tmp_path / "first"))
+    out = {r["lon"]: r for r in first.collect()}
+    assert set(out) == {1.0, 3.0}
     assert out[1.0]["city"] == "Cached" and out[1.0]["village"] is None and out[1.0]["hamlet"] is None
-    assert out[3.0]["village"] == "New" and out[3.0]["city"] is None and out[3.0]["hamlet"] == "Made-up"
+    assert out[3.0]["village"] == "New" and out[3.0]["city"] == "Upper" and out[3.0]["hamlet"] == "Made-up"
+
+    first.write.parquet(str(tmp_path / "zone_cache.parquet"))
+    later = spark.createDataFrame([_reply(7.0, '{"address":{"Hamlet":"Later"}}')], schema)
+    second = refresh_zone_cache(spark, cells, read_table(spark, str(tmp_path), "zone_cache"), later, str(tmp_path / "second"))
+    assert {r["lon"]: r["hamlet"] for r in second.collect()} == {1.0: None, 3.0: "Made-up", 7.0: "Later"}
 
 
 def test_command_line_runs_a_job(spark, data_root, tmp_path):
@@ -292,3 +309,88 @@ def test_request_bbox_text_has_no_exponent(spark):
 
     tiles = spark.createDataFrame([("t", None, "0.0001, -0.0005,10000000,12345678.5", None)], "tile_id string, country string, bbox string, server string")
     assert scan_tile_list(tiles).first()["request_bbox"] == "0.0001,-0.0005,10000000.0,12345678.5"
+
+
+def _landing(response_id, body, day=D, landed_at=dt.datetime(2025, 3, 2), status=200):
+    return (response_id, f"tl-{response_id}", "EU", day, dt.datetime(2025, 3, 1), landed_at, status, 1, body)
+
+
+def test_only_whole_json_bodies_count(spark):
+    from roadfeed.plans import landings
+    from roadfeed.schemas import TILE_RESPONSES
+
+    # Bodies made up for the test; the expected outcome stands beside each.
+    bodies = [
+        ("", "malformed"), ("  ", "malformed"), (None, "malformed"), ('{"incidents":[]}xyz', "malformed"),
+        ('{"incidents":[]}]', "malformed"), ('{"incidents":[]},{}', "malformed"), ('{"incidents":[{"a"', "malformed"),
+        ('{"incidents":[]}', "ok"), (' {"incidents":[{},{}]} ', "ok"), ('{"incidents":{}}', "ok"), ("[1]", "ok"), ("5", "ok"),
+    ]
+    rows = spark.createDataFrame([_landing(i, body) for i, (body, _) in enumerate(bodies)], TILE_RESPONSES)
+    out = {r["tile_id"]: r for r in landings.response_outcomes(rows).collect()}
+    for i, (body, outcome) in enumerate(bodies):
+        assert out[f"tl-{i}"][outcome] == 1, body
+    assert out["tl-8"]["incidents"] == 2
+    assert {r["response_id"] for r in landings.malformed_responses(rows).collect()} == {0, 1, 2, 3, 4, 5, 6, 9, 10, 11}
+    plan = landings.unlocatable_incidents(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("_end,BooleanType") == 1
+
+
+def test_replays_differ_by_microseconds(spark):
+    from roadfeed.plans import landings
+    from roadfeed.schemas import TILE_RESPONSES
+
+    times = [dt.datetime(2025, 3, 2, microsecond=us) for us in (100, 900)]
+    rows = [_landing(1, "x", landed_at=times[0]), _landing(1, "x", landed_at=times[1])] + [_landing(2, "x")] * 2
+    out = landings.replayed_landings(spark.createDataFrame(rows, TILE_RESPONSES)).collect()
+    assert {r["response_id"]: r["identical"] for r in out} == {1: False, 2: True}
+
+
+def test_times_and_bounds_take_only_their_exact_form(spark):
+    texts = spark.createDataFrame([("2025-02-01T10:00:00Z",), ("2025-02-01T10:00:00Z\n",)], "t string")
+    assert [r[0] is None for r in texts.select(parse_feed_time(F.col("t"))).collect()] == [False, True]
+    from roadfeed.sources.tile_list import scan_tile_list
+
+    boxes = ["1,2,3,4", "-1.5, 2e0,.5,4.", "1,2,3,NaN", "1d,2,3f,4", "1,2,3,Infinity", "1,2,3"]
+    tiles = spark.createDataFrame([(b, None, b, None) for b in boxes], "tile_id string, country string, bbox string, server string")
+    good = {r["tile_id"] for r in scan_tile_list(tiles).where("min_lon IS NOT NULL").collect()}
+    assert good == set(boxes[:2])
+
+
+def test_snapshot_without_ids_is_still_a_snapshot(spark):
+    from roadfeed.plans.feed import snapshot_changes
+
+    rows = [(D, "a"), (D, "b"), (D + dt.timedelta(1), None), (D + dt.timedelta(2), "a"), (D + dt.timedelta(3), "a"), (D + dt.timedelta(3), "c")]
+    out = snapshot_changes(spark.createDataFrame(rows, "snapshot_date date, id string")).orderBy("snapshot_date").collect()
+    assert [(r["active_ids"], r["new_ids"], r["gone_ids"], r["kept_ids"]) for r in out] == [(0, 0, 2, 0), (1, 1, 0, 0), (2, 1, 0, 1)]
+
+
+def test_daily_run_again_replaces_its_day(spark, tmp_path):
+    from roadfeed.plans.workflow import daily_run
+    from roadfeed.streaming.landing import LakeLayout, read_incidents_data, stored_batches
+    from roadfeed.schemas import TILE_RESPONSES
+
+    tiles = spark.createDataFrame(
+        [("t1", "A", "1,2,3,4", "EU"), ("t2", None, "broken", None)], "tile_id string, country string, bbox string, server string"
+    )
+
+    def run(ids):
+        # A made-up answer with one incident per id.
+        found = ",".join(
+            f'{{"geometry":{{"coordinates":[1.0,2.0]}},"properties":{{"id":"{i}","startTime":"2025-02-01T10:00:00Z"}}}}' for i in ids
+        )
+        send = lambda request: (200, f'{{"incidents":[{found}]}}' if "bbox" in request["params"] else '{"address":{"country":"A"}}')
+        models_ = daily_run(spark, tiles, send, send, str(tmp_path), D, sleep=lambda s: None)
+        return models_, {r["id"] for r in read_incidents_data(spark, LakeLayout(str(tmp_path))).collect()}
+
+    models_, ids = run(["a", "b"])
+    assert ids == {"a", "b"} and {r["country"] for r in models_["incident_facts"].collect()} == {"A"}
+    landed = {r["tile_id"]: r for r in stored_batches(spark, LakeLayout(str(tmp_path)).landing, TILE_RESPONSES).collect()}
+    assert landed["t2"]["status"] is None and landed["t2"]["attempts"] == 0
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert run(["c"])[1] == {"c"}
+        fetched = stored_batches(spark, LakeLayout(str(tmp_path)).landing, TILE_RESPONSES).select(F.unix_seconds("fetched_at")).first()[0]
+        assert abs(fetched - dt.datetime.now(dt.timezone.utc).timestamp()) < 600
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert run([])[1] == set()

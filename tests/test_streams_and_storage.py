@@ -73,6 +73,18 @@ def test_counters_resume_and_ignore_replays(spark, landing_parts):
     assert same_rows(spark_rows(late), spark_rows(jobs.late_landings(spark, base))) is None
 
 
+def test_counters_take_landings_in_any_order(spark, landing_parts):
+    base, folder = landing_parts
+    landing = tempfile.mkdtemp(prefix="landing-")
+    root = tempfile.mkdtemp(prefix="counters-")
+    for p in ("part3", "part1", "replay", "part2"):
+        _copy(f"{folder}/{p}", landing)
+        counts = counters.stream_snapshot_counts(spark, landing, root)
+        late = counters.late_landings(spark, landing, root)
+    assert same_rows(spark_rows(counts), spark_rows(jobs.stream_snapshot_counts(spark, base))) is None
+    assert same_rows(spark_rows(late), spark_rows(jobs.late_landings(spark, base))) is None
+
+
 def test_daily_refresh_stream_equals_batch(spark, landing_parts):
     base, folder = landing_parts
     landing = tempfile.mkdtemp(prefix="landing-")
