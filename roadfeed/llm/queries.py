@@ -7,8 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfeed.llm import bpe, chat, digest_index, jaccard, licenses, packing, passages, quality, toxicity
-from roadfeed.llm.words import bytes_of
+from roadfeed.llm import bpe, chat, digest_index, jaccard, licenses, packing, passages, quality, repeats, toxicity
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -120,11 +119,6 @@ def license_mentions(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its bytes, those removed as part of an earlier document's 50 bytes, and a digest of the rest."""
     docs = documents(spark, tables).select("doc_id", "text")
-    cut = passages.without_repeated_passages(docs, units=bytes_of, kind="binary")
-    return cut.select(
-        "row.doc_id",
-        F.col("cut.n_words").alias("n_bytes"),
-        "cut.n_removed",
-        "cut.n_spans",
-        F.sha2(F.coalesce("cut.text", F.lit(b"")), 256).alias("kept_sha256"),
+    return repeats.without_repeats(docs).select(
+        "row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.text", 256).alias("kept_sha256")
     )

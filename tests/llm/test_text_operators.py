@@ -13,8 +13,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from roadfeed.llm import bpe, chat, digest_index, jaccard, licenses, packing, passages, quality, toxicity
-from roadfeed.llm.words import bytes_of
+from roadfeed.llm import bpe, chat, digest_index, jaccard, licenses, packing, passages, quality, repeats, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, key int"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -39,6 +38,7 @@ def texts():
             near[draw.randrange(160)] = draw.choice(names)
         rows.append(" ".join(near))
     rows += [" ".join(some(30) + passage[: 45 + k] + some(30)) for k in range(15)]
+    rows += ["x" * 700 + "\0y", "\0" * 120, "z" + "\0" * 90]
     return [(i * 7 % 101, text) for i, text in enumerate(rows)]
 
 
@@ -90,11 +90,14 @@ def test_near_duplicates(docs, texts, n, similarity):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
-@pytest.mark.parametrize("unit", ["words", "bytes"])
+@pytest.mark.parametrize("unit", ["words", "bytes", "bytes of frequent grams"])
 def test_repeated_passages(docs, texts, unit):
     cut = lambda text: words(text) if unit == "words" else list((text or "").encode())
-    options = {} if unit == "words" else {"units": bytes_of, "kind": "binary"}
-    found = {r["row"]["doc_id"]: r["cut"] for r in passages.without_repeated_passages(docs, **options).collect()}
+    if unit == "words":
+        without = passages.without_repeated_passages(docs)
+    else:
+        without = repeats.without_repeats(docs, crowded=20_000 if unit == "bytes" else 3)
+    found = {r["row"]["doc_id"]: r["cut"] for r in without.collect()}
     seen = set()
     for i, text in sorted(texts, key=lambda x: x[0]):
         parts = cut(text)
@@ -102,10 +105,22 @@ def test_repeated_passages(docs, texts, unit):
         gone = {k + j for k, window in enumerate(windows) if window in seen for j in range(50)}
         seen.update(windows)
         rest = [part for k, part in enumerate(parts) if k not in gone]
-        assert (found[i]["n_words"], found[i]["n_removed"]) == (len(parts), len(gone))
+        spans = sum(k - 1 not in gone for k in gone)
+        size = "n_words" if unit == "words" else "n_bytes"
+        assert (found[i][size], found[i]["n_removed"], found[i]["n_spans"]) == (len(parts), len(gone), spans)
         assert (words(found[i]["text"]) if unit == "words" else list(found[i]["text"] or b"")) == rest
 
 
+def test_maximal_repeats_of_a_suffix_array():
+    text = b"xabcyabcxabc-bc"
+    data = np.frombuffer(text, np.uint8)
+    order, common = repeats.suffix_array(data, np.arange(len(text)), np.full(len(text), len(text)))
+    assert [text[k:] for k in order] == sorted(text[k:] for k in range(len(text)))
+    left = [int(text[k - 1]) if k else -1 for k in order]
+    groups = {text[order[a] :][:n].decode(): sorted(order[a:b].tolist()) for n, a, b in repeats.repeat_groups(common.tolist(), left, 2)}
+    assert groups == {"xabc": [0, 8], "abc": [1, 5, 9], "bc": [2, 6, 10, 13]}
+
+
 def test_word_tokens_equal_the_library(docs, texts):
     definition = bpe.vocabulary_file("word_bpe_49k.json")
     library = tokenizers.Tokenizer.from_str(definition)
