@@ -233,10 +233,6 @@ def _without(text: str, repeats: Column) -> Column:
     return run(text, repeats)
 
 
-def _text_id(text: str) -> Column:
-    return F.unhex(F.md5(F.col(text).cast("binary")))
-
-
 def without_repeats(docs: DataFrame, window: int = 50, crowded: int = CROWDED) -> DataFrame:
     """Cut every byte covered by ``window`` bytes that also start in a document with a smaller doc_id.
 
@@ -252,14 +248,15 @@ def without_repeats(docs: DataFrame, window: int = 50, crowded: int = CROWDED) -
     by hash instead, so that no task has to hold them all.
     """
     schema = docs.schema["doc_id"].dataType.simpleString()
-    id_type = f"id struct<doc_id: {schema}, text_id: binary>"
-    key = F.struct("doc_id", _text_id("text").alias("text_id"))
-    own = docs.where("doc_id IS NOT NULL").where(F.octet_length("text") >= window).select(key.alias("id"), "text")
+    id_type = f"id struct<doc_id: {schema}, text_id: int>"
+    key = F.struct("doc_id", F.hash("text").alias("text_id"))  # tells rows of one doc_id apart
+    digest = F.unhex(F.md5(F.col("text").cast("binary")))
+    own = docs.where("doc_id IS NOT NULL").where(F.octet_length("text") >= window).select(key.alias("id"), digest.alias("digest"), "text")
     copied = saved(
-        own.groupBy("id.text_id").agg(F.min("id.doc_id").alias("first"), F.max("id.doc_id").alias("last")).where("first < last"), "copied-texts"
+        own.groupBy("digest").agg(F.min("id.doc_id").alias("first"), F.max("id.doc_id").alias("last")).where("first < last"), "copied-texts"
     )
-    copied = sent_if_small(copied.select("text_id", "first"))
-    distinct = own.join(copied, F.col("id.text_id") == F.col("text_id"), "left").where("first IS NULL OR id.doc_id = first").select("id", "text")
+    copied = sent_if_small(copied.select("digest", "first"))
+    distinct = own.join(copied, "digest", "left").where("first IS NULL OR id.doc_id = first").select("id", "text")
     frequent = saved(
         distinct.select("text").mapInArrow(_gram_rows(window), "gram bigint").groupBy("gram").count().where(F.col("count") > crowded).select("gram"),
         "frequent-grams",
@@ -281,10 +278,7 @@ def without_repeats(docs: DataFrame, window: int = 50, crowded: int = CROWDED) -
     firsts = windows.groupBy("gram", "window").agg(F.min("id.doc_id").alias("first"), F.max("id.doc_id").alias("last")).where("first < last")
     again = windows.join(firsts, ["gram", "window"]).where("id.doc_id > first").select("id", "start", F.lit(window).cast("bigint").alias("length"))
     spans = repeats.unionByName(again).groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    rows = docs.select(F.struct("*").alias("row"), key.alias("id"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("id"), digest.alias("digest"))
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.octet_length("row.text").cast("bigint").alias("length")))
-    return (
-        rows.join(spans, "id", "left")
-        .join(copied, F.col("id.text_id") == F.col("text_id"), "left")
-        .select("row", _without("row.text", F.when(F.col("id.doc_id") > F.col("first"), whole).otherwise(F.col("spans"))).alias("cut"))
-    )
+    known = rows.join(copied, "digest", "left").select("row", "id", (F.col("id.doc_id") > F.col("first")).alias("copy"))
+    return known.join(spans, "id", "left").select("row", _without("row.text", F.when(F.col("copy"), whole).otherwise(F.col("spans"))).alias("cut"))
