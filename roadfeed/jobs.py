@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadfeed.plans import feed, landings, models, quality, reports, tiling, zones
+from roadfeed.plans import feed, landings, models, periods, quality, reports, tiling, zones
 from roadfeed.schemas import CORRECTED_CAUSE_LABELS
 from roadfeed.session import new_run_dir, use_utc
 from roadfeed.sources import lake
@@ -458,3 +458,17 @@ def incident_duration_by_cause(spark: SparkSession, base_dir: str) -> DataFrame:
     from roadfeed.plans.estimates import incident_duration_by_cause as run
 
     return run(_t(spark, base_dir, "incidents_data"))
+
+
+def _incident_tables(spark: SparkSession, base_dir: str) -> list[DataFrame]:
+    return [_t(spark, base_dir, name) for name in ("incidents_data", "incidents_coordinates", "zone_cache")]
+
+
+def active_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents open at once per country and day, with the peak and its time."""
+    return periods.active_incidents(*_incident_tables(spark, base_dir))
+
+
+def road_closure_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds each road was closed per month, overlapping closures once."""
+    return periods.road_closure_time(*_incident_tables(spark, base_dir))

@@ -678,6 +678,38 @@ SELECT snapshot_date, incident_cause, magnitude_of_delay, list_sort(list(minutes
 FROM d WHERE minutes >= 0 GROUP BY ALL"""
 
 # Jobs whose result the SQL above states exactly, by job name.
+ACTIVE_INCIDENTS = f"""WITH {_LOCATED},
+times AS (SELECT id, snapshot_date, {_feed_time('startTime')} AS s, {_feed_time('endTime')} AS e
+  FROM incidents_data WHERE id IS NOT NULL),
+periods AS (SELECT id, min(s) AS s, coalesce(max(e), CAST(max(snapshot_date) + 1 AS TIMESTAMP)) AS e FROM times GROUP BY id),
+open AS (SELECT DISTINCT country, p.* FROM periods p JOIN located USING (id) WHERE e > s AND country IS NOT NULL),
+days AS (SELECT o.*, CAST(d AS DATE) AS day, greatest(s, d) AS since
+  FROM open o, unnest(generate_series(date_trunc('day', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS u(d)),
+counted AS (SELECT a.country, a.day, a.since, count(*) AS running
+  FROM (SELECT DISTINCT country, day, since FROM days) a
+  JOIN days b ON a.country = b.country AND a.day = b.day AND b.since <= a.since AND a.since < b.e GROUP BY ALL),
+peaks AS (SELECT country, day, running, since FROM counted
+  QUALIFY row_number() OVER (PARTITION BY country, day ORDER BY running DESC, since) = 1)
+SELECT country, day, count(*) AS active, any_value(running) AS peak_active, any_value(peaks.since) AS peak_at
+FROM days JOIN peaks USING (country, day) GROUP BY country, day"""
+
+# Between two neighbouring starts or ends, a road is closed throughout or not at all.
+ROAD_CLOSURE_TIME = f"""WITH {_LOCATED},
+closures AS (SELECT DISTINCT l.country, road, d.id, d.s, d.e FROM (
+    SELECT snapshot_date, id, {_feed_time('startTime')} AS s, {_feed_time('endTime')} AS e, unnest(roadNumbers) AS road
+    FROM incidents_data WHERE iconCategory = 8) d
+  JOIN located l ON l.id = d.id AND l.snapshot_date = d.snapshot_date
+  WHERE e > s AND road IS NOT NULL AND l.country IS NOT NULL),
+parts AS (SELECT country, road, id, CAST(m AS DATE) AS month, greatest(s, m) AS s, least(e, m + INTERVAL 1 MONTH) AS e
+  FROM closures, unnest(generate_series(date_trunc('month', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 MONTH)) AS u(m)),
+edges AS (SELECT country, road, month, s AS t FROM parts UNION SELECT country, road, month, e FROM parts),
+steps AS (SELECT *, lead(t) OVER (PARTITION BY country, road, month ORDER BY t) AS until FROM edges),
+closed AS (SELECT country, road, month, sum(date_diff('second', t, until)) AS seconds FROM steps x
+  WHERE EXISTS (SELECT 1 FROM parts p WHERE p.country = x.country AND p.road = x.road AND p.month = x.month
+    AND p.s <= x.t AND p.e >= x.until) GROUP BY ALL)
+SELECT country, road, month, CAST(any_value(seconds) AS BIGINT) AS closed_seconds, count(DISTINCT id) AS incidents
+FROM parts JOIN closed USING (country, road, month) GROUP BY country, road, month"""
+
 BY_JOB = {
     "staged_incidents": STAGED_INCIDENTS,
     "incident_locations": INCIDENT_LOCATIONS,
@@ -730,4 +762,6 @@ BY_JOB = {
     "overlap_tile_groups": OVERLAP_TILE_GROUPS,
     "hotspot_cell_clusters": HOTSPOT_CELL_CLUSTERS,
     "geocoder_budget": GEOCODER_BUDGET,
+    "active_incidents": ACTIVE_INCIDENTS,
+    "road_closure_time": ROAD_CLOSURE_TIME,
 }
