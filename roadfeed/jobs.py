@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadfeed.plans import feed, landings, models, periods, quality, reports, tiling, zones
+from roadfeed.plans import feed, landings, models, periods, quality, reports, reruns, tiling, zones
 from roadfeed.schemas import CORRECTED_CAUSE_LABELS
 from roadfeed.session import new_run_dir, use_utc
 from roadfeed.sources import lake
@@ -472,3 +472,8 @@ def active_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
 def road_closure_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seconds each road was closed per month, overlapping closures once."""
     return periods.road_closure_time(*_incident_tables(spark, base_dir))
+
+
+def rerun_snapshot_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents of each tile's newest answer per day, stored in place of older ones."""
+    return reruns.rerun_snapshot_days(_landed(spark, base_dir), new_run_dir(spark, "reruns"))

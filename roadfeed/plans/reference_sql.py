@@ -710,6 +710,13 @@ closed AS (SELECT country, road, month, sum(date_diff('second', t, until)) AS se
 SELECT country, road, month, CAST(any_value(seconds) AS BIGINT) AS closed_seconds, count(DISTINCT id) AS incidents
 FROM parts JOIN closed USING (country, road, month) GROUP BY country, road, month"""
 
+RERUN_SNAPSHOT_DAYS = f"""WITH {_LANDED_INCIDENTS}, standing AS (
+  SELECT response_id, tile_id FROM ok
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, tile_id ORDER BY fetched_at DESC NULLS LAST, response_id DESC) = 1
+)
+SELECT response_id, CAST(pos AS BIGINT) AS pos, snapshot_date, tile_id, json_extract_string(e, '$.properties.id') AS id, lon, lat
+FROM cells JOIN standing USING (response_id)"""
+
 BY_JOB = {
     "staged_incidents": STAGED_INCIDENTS,
     "incident_locations": INCIDENT_LOCATIONS,
@@ -764,4 +771,5 @@ BY_JOB = {
     "geocoder_budget": GEOCODER_BUDGET,
     "active_incidents": ACTIVE_INCIDENTS,
     "road_closure_time": ROAD_CLOSURE_TIME,
+    "rerun_snapshot_days": RERUN_SNAPSHOT_DAYS,
 }

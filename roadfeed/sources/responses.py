@@ -53,14 +53,18 @@ def landed_incidents(responses: DataFrame) -> DataFrame:
     struct), vertices (``array<array<double>>``), lon, lat (the 0.01 degree
     cell, null when no vertex has that number).
     """
-    ok = with_body_parts(responses).where(F.col("outcome") == "ok")
-    exploded = ok.select(
-        "response_id", "snapshot_date", "server",
+    return incidents_of(with_body_parts(responses).where(F.col("outcome") == "ok"))
+
+
+def incidents_of(answers: DataFrame, *kept: str) -> DataFrame:
+    """``landed_incidents`` for bodies already split by ``with_body_parts``; ``kept`` names further columns to keep."""
+    exploded = answers.select(
+        "response_id", "snapshot_date", "server", *kept,
         F.posexplode("incident_texts").alias("pos", "incident_text"),
     )
     incident = F.from_json(F.col("incident_text"), INCIDENT)
     with_incident = exploded.select(
-        "response_id", F.col("pos").cast("bigint").alias("pos"), "snapshot_date", "server",
+        "response_id", F.col("pos").cast("bigint").alias("pos"), "snapshot_date", "server", *kept,
         incident.alias("incident"),
     )
     vertices = normalize_vertices(F.col("incident.geometry.coordinates"))
