@@ -6,7 +6,7 @@ again. All stages but the last return the columns of ``documents``:
 
 1. toxicity: documents that the classifier rejects go.
 2. exact_duplicates: of equal texts, white space aside, one stays.
-3. near_duplicates: of each group of texts that are alike, the one with the smallest doc_id stays.
+3. near_duplicates: of each group of texts that share at least 0.8 of their 5-word runs, the one with the smallest doc_id stays.
 4. repeated_passages: passages of 50 words that an earlier document has are cut; a text left without words goes.
 5. packing: the remaining texts are tokenised and given their places in sequences of 1024 tokens.
 
@@ -16,7 +16,6 @@ again. All stages but the last return the columns of ``documents``:
 from __future__ import annotations
 
 import sys
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    groups = jaccard.near_duplicates(docs, words=3, similarity=Fraction(9, 10))
+    groups = jaccard.near_duplicates(docs)
     others = saved(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
     return docs.join(sent_if_small(others), "doc_id", "left_anti").select(*docs.columns)
 

@@ -199,6 +199,16 @@ def test_pipeline_stages_keep_columns_and_take_empty_tables(spark, data_root, do
         assert (rows.count() > 0) == (start is docs)
 
 
+def test_pipeline_drops_near_copies_with_few_changed_words(spark):
+    # Made-up words; two changes of 100 leave 86 of 106 runs of 5 words in common, and 92 of 104 runs of 3.
+    base = [f"w{i}" for i in range(100)]
+    near = [f"x{i}" if i in (30, 60) else word for i, word in enumerate(base)]
+    far = [f"y{i}" if i in (20, 40, 60) else word for i, word in enumerate(base)]
+    rows = [(i, " ".join(text), "en", "made-up", 0, "clash", 1) for i, text in enumerate((base, near, far))]
+    kept = corpus_pipeline.remove_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
+
+
 def test_digest_is_of_the_text_without_white_space(spark):
     found = spark.range(1).select(digest_index.text_digest(F.lit(" a\tb\n"))).first()[0]
     assert found == hashlib.sha256(b"ab").hexdigest()
