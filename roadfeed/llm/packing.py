@@ -41,12 +41,12 @@ class ByteEncoder:
         self.known: dict[str, bytes | None] = {}
 
     def add(self, chunks: set[str]) -> None:
-        """A first chunk of a text is marked by a tab in front, others follow a space."""
+        """A first chunk of a text is marked by a space in front, which no chunk holds itself; others follow a space."""
         if len(self.known) + len(chunks) > self.MOST_CHUNKS:
             self.known.clear()
-        whole = [chunk for chunk in chunks if (text := chunk.removeprefix("\t")) and not text[0].isspace() and not text[-1].isspace()]
+        whole = [chunk for chunk in chunks if (text := chunk.removeprefix(" ")) and not text[0].isspace() and not text[-1].isspace()]
         self.known.update(dict.fromkeys(chunks))
-        texts = [chunk[1:] if chunk[0] == "\t" else " " + chunk for chunk in whole]
+        texts = [chunk[1:] if chunk[0] == " " else " " + chunk for chunk in whole]
         for at in range(0, len(texts), 4096):  # the library's results take far more memory than the ids
             found = self.tokenizer.encode_batch_fast(texts[at : at + 4096], add_special_tokens=False)
             for chunk, tokens in zip(whole[at : at + 4096], found):
@@ -54,7 +54,9 @@ class ByteEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        cut = [("\t" + text).split(" ") if text else [] for text in texts]
+        cut = [text.split(" ") for text in texts]
+        for chunks in cut:
+            chunks[0] = " " + chunks[0]
         new = {chunk for chunks in cut for chunk in chunks if chunk not in self.known}
         if new:
             self.add(new)

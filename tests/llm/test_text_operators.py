@@ -150,6 +150,17 @@ def test_packed_pieces(docs, texts):
     assert len(sequences) <= -(-sum(r["length"] for r in rows) // 1024) + 1
 
 
+def test_byte_tokens_of_mixed_white_space_equal_the_library():
+    definition = bpe.vocabulary_file("byte_bpe_50k.json")
+    library = tokenizers.Tokenizer.from_str(definition)
+    draw = random.Random(3)
+    rows = ["a \tfoo", "\tfoo a", "foo \tfoo \tfoo", "", " ", "\t"]
+    rows += ["".join(draw.choices(["a", "foo", "'s", "1", " ", " ", "\t", "\n", "\u00a0"], k=draw.randrange(1, 9))) for _ in range(3000)]
+    encoder = packing.ByteEncoder(definition)
+    for text, ids in zip(rows, encoder.encode(rows), strict=True):
+        assert np.frombuffer(ids, np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate the template's marks.
     turns = [
