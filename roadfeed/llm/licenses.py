@@ -4,9 +4,9 @@ Templates are compared with text blocks by containment: the share of a
 template's distinct words that a block holds. The words of all templates are
 ordered by how often the corpus has them. A block that holds enough of a
 template must hold one of its rarest words, so only the places of these few
-words are looked at (prefix filter). Blocks with too few words, and templates
-with too few words from the one that matched on, are dropped (length and
-positional filters) before the words themselves are compared.
+words are looked at (prefix filter). Blocks with too few words, and blocks with
+too few template words from the one that matched on in this order, are dropped
+(length and positional filters) before the words themselves are compared.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z folded.
 """
@@ -69,13 +69,17 @@ def word_order(words: DataFrame, templates: tuple[Template, ...]) -> dict[str, i
 
 
 def prefixes(templates: tuple[Template, ...], order: dict[str, int]) -> tuple[Column, set[str]]:
-    """The rarest words of each template, one of which every matching block holds: a struct for each, and the words."""
+    """The rarest words of each template, one of which every matching block holds: a struct for each, and the words.
+
+    ``later`` has the word itself and all that come after it in the order.
+    """
     rows, rare = [], set()
+    ordered = sorted(order, key=order.get)
     for template in templates:
         words = template.words()
         ranked = sorted(set(words), key=order.get)
         needed = len(ranked) if template.containment is None else ceil(template.containment * len(ranked))
-        for place, word in enumerate(ranked[: len(ranked) - needed + 1]):
+        for word in ranked[: len(ranked) - needed + 1]:
             rare.add(word)
             rows.append(
                 F.struct(
@@ -85,12 +89,21 @@ def prefixes(templates: tuple[Template, ...], order: dict[str, int]) -> tuple[Co
                     F.lit(words.index(word)).alias("offset"),
                     F.array(*map(F.lit, words if template.containment is None else ranked)).alias("template"),
                     F.lit(needed).alias("needed"),
-                    F.lit(len(ranked) - place).alias("at_most"),
+                    F.array(*map(F.lit, ordered[order[word] :])).alias("later"),
                 )
             )
     return F.array(*rows), rare
 
 
+def can_hold(block: Column, later: Column, needed: Column) -> Column:
+    """Whether a block has enough words for a template of which it holds none before the first of ``later``.
+
+    The rarest word that the two share passes whenever they share enough. The
+    template itself always has enough words left, as only its rarest are matched.
+    """
+    return F.size(F.array_intersect(block, later)) >= needed
+
+
 def scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tuple[Template, ...] = NOTICES) -> DataFrame:
     """Licenses named in each text.
 
@@ -119,7 +132,7 @@ def scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tupl
     run = lambda begin, length: F.transform(F.slice("words", F.greatest(begin, F.lit(0)) + 1, length), folded)
     block = F.floor(F.col("at") / half).cast("int") * half
     held = lambda begin: F.when(
-        (F.col("at_most") >= F.col("needed")) & (F.size("words") - begin >= F.col("needed")),
+        (F.size("words") - begin >= F.col("needed")) & can_hold(run(begin, F.lit(2 * half)), F.col("later"), F.col("needed")),
         F.size(F.array_intersect(run(begin, F.lit(2 * half)), F.col("template"))),
     ).otherwise(0)
     judged = places.select(

@@ -189,6 +189,16 @@ def test_license_phrases_and_notices(spark):
     assert (found[2]["n_words"], found[2]["containment"], found[5]["notices"]) == (0, 0.0, [])
 
 
+def test_license_blocks_with_few_later_words_are_dropped(spark):
+    notice = licenses.Template("made-up", "a b c d e")
+    rows, rare = licenses.prefixes((notice, licenses.Template("other", "x a")), {word: rank for rank, word in enumerate("abcdex")})
+    keys = spark.range(1).select(F.inline(rows)).where("label = 'made-up'")
+    blocks = {"all": "e d c b a", "enough": "q b c d e", "too few": "a b q", "only before": "a b c q"}
+    passes = [licenses.can_hold(F.split(F.lit(text), " "), F.col("later"), F.col("needed")).alias(name) for name, text in blocks.items()]
+    found = {r["key"]: [r[name] for name in blocks] for r in keys.select("key", *passes).collect()}
+    assert found == {"a": [True, True, False, False], "b": [True, True, False, False]} and rare == {"a", "b"}
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
