@@ -7,7 +7,21 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfeed.llm import bpe, chat, digest_index, jaccard, licenses, packing, passages, quality, repeats, toxicity
+from roadfeed.llm import (
+    bpe,
+    chat,
+    digest_index,
+    jaccard,
+    licenses,
+    negatives,
+    packing,
+    passages,
+    periodic,
+    quality,
+    repeats,
+    secret_scan,
+    toxicity,
+)
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -122,3 +136,46 @@ def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
     return repeats.without_repeats(docs).select(
         "row.doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.text", 256).alias("kept_sha256")
     )
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five nearest positives of every fiftieth vector.
+
+    Components are taken as whole 256ths, so scores are exact.
+    """
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = embeddings.where(finite).select(F.col("vec_id").alias("id"), "label", vector.alias("vector"))
+    return negatives.hard_negatives(rows, F.col("id") % 50 == 0)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the one repeated most often, and digests of all runs and of the text without repetitions."""
+    found = docs.select("doc_id", periodic.collapsed()("text").alias("found")).select("doc_id", "found.*")
+    repeated = F.transform("runs", lambda run: F.struct((run["length"] / run["period"]).alias("times"), (-run["start"]).alias("before"), (-run["period"]).alias("shorter"), run.alias("run")))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    top = found.withColumn("top", F.array_max(repeated)["run"])
+    return top.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+        "n_words",
+    )
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how many secrets of each pattern it has, and where all secrets stand."""
+    found = documents(spark, tables).select("doc_id", secret_scan.secrets()("text").alias("spans"))
+    of = lambda *kinds: F.filter("spans", lambda span: span["kind"].isin(*kinds))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return found.select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
+        F.sha2(joined(of(*secret_scan.PATTERNS)).cast("binary"), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
+    )
