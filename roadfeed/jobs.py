@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadfeed.plans import feed, landings, models, periods, quality, reports, reruns, tiling, zones
+from roadfeed.plans import feed, history, landings, models, periods, proximity, quality, repairs, reports, reruns, tiling, zones
 from roadfeed.schemas import CORRECTED_CAUSE_LABELS
 from roadfeed.session import new_run_dir, use_utc
 from roadfeed.sources import lake
 from roadfeed.sources.boxes import scan_country_boxes
-from roadfeed.sources.tables import read_table
+from roadfeed.sources.tables import read_table, table_path
 from roadfeed.sources.tile_list import scan_tile_list
 
 
@@ -313,7 +313,7 @@ def unlocatable_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
 # Streams over the landing zone -------------------------------------------------
 
 def _landing(base_dir: str) -> str:
-    from roadfeed.sources.tables import as_stream_path, table_path
+    from roadfeed.sources.tables import as_stream_path
 
     return as_stream_path(table_path(base_dir, "tile_responses"))
 
@@ -477,3 +477,40 @@ def road_closure_time(spark: SparkSession, base_dir: str) -> DataFrame:
 def rerun_snapshot_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incidents of each tile's newest answer per day, stored in place of older ones."""
     return reruns.rerun_snapshot_days(_landed(spark, base_dir), new_run_dir(spark, "reruns"))
+
+
+# Distances, gaps and history ---------------------------------------------------------
+
+def jams_after_accidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Jams that began within 10 km of an accident, up to two hours after it."""
+    return proximity.jams_after_accidents(_landed(spark, base_dir))
+
+
+def country_by_nearest_cell(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The country of the nearest cached cell for each cell not geocoded yet."""
+    return proximity.country_by_nearest_cell(_t(spark, base_dir, "incidents_coordinates"), _t(spark, base_dir, "zone_cache"))
+
+
+def build_tile_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The grid's tiles with known incidents, stored as the tile_list table of a new tables folder."""
+    tiles = tiling.build_tile_list(prepare_tiles(spark, base_dir), _t(spark, base_dir, "incidents_coordinates")).checkpoint()
+    lake.write_table(tiles.select("tile_id", "country", "bbox", "server"), table_path(new_run_dir(spark, "built_tiles"), "tile_list"))
+    return tiles
+
+
+def fill_missed_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents missing from a day only because their tiles' requests failed, stored apart as last reported."""
+    return repairs.fill_missed_snapshots(_landed(spark, base_dir), new_run_dir(spark, "restored"))
+
+
+def incident_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per incident over the stored snapshots and the landing zone."""
+    stored = history.stored_sightings(_t(spark, base_dir, "incidents_data"), _t(spark, base_dir, "incidents_coordinates"))
+    return history.incident_register(stored.unionByName(history.landed_sightings(_landed(spark, base_dir))), _t(spark, base_dir, "zone_cache"))
+
+
+def incident_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each incident's reported state as validity periods, stored so that later snapshots can be added."""
+    stored = history.IncidentHistory(spark, new_run_dir(spark, "incident_history"))
+    stored.build(_t(spark, base_dir, "incidents_data"))
+    return stored.periods()

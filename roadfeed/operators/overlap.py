@@ -51,3 +51,10 @@ def overlapping_pairs(
         *[f"a_{c}" for c in cols], *[f"b_{c}" for c in cols],
         width.alias("overlap_width"), height.alias("overlap_height"),
     )
+
+
+def boxes_holding(points: DataFrame, boxes: DataFrame, cell_degrees: float = 0.5) -> DataFrame:
+    """Pairs of a point (``lon``, ``lat``) and a box that holds it, edges included, with the columns of both."""
+    keyed = points.withColumn("cx", F.floor(F.col("lon") / cell_degrees)).withColumn("cy", F.floor(F.col("lat") / cell_degrees))
+    inside = F.col("lon").between(F.col("min_lon"), F.col("max_lon")) & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
+    return keyed.join(_cells(boxes, cell_degrees), ["cx", "cy"]).where(inside).drop("cx", "cy")

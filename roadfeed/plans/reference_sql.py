@@ -717,6 +717,73 @@ RERUN_SNAPSHOT_DAYS = f"""WITH {_LANDED_INCIDENTS}, standing AS (
 SELECT response_id, CAST(pos AS BIGINT) AS pos, snapshot_date, tile_id, json_extract_string(e, '$.properties.id') AS id, lon, lat
 FROM cells JOIN standing USING (response_id)"""
 
+def _km(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
+    return (
+        f"2 * 6371 * asin(sqrt(least(1, pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
+        f" + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2))))"
+    )
+
+
+JAMS_AFTER_ACCIDENTS = f"""WITH {_LANDED_INCIDENTS}, inc AS (
+  SELECT json_extract_string(e, '$.properties.id') AS id, CAST(json_extract(e, '$.properties.iconCategory') AS BIGINT) AS icon,
+         json_extract_string(e, '$.properties.startTime') AS startTime, lon, lat FROM cells
+), seen AS (SELECT DISTINCT id, icon, {_feed_time('startTime')} AS t, lon, lat FROM inc
+  WHERE id IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL)
+SELECT a.id AS accident_id, j.id AS jam_id, min(date_diff('second', a.t, j.t)) AS seconds_after, min({_km('a.lon', 'a.lat', 'j.lon', 'j.lat')}) AS distance_km
+FROM seen a JOIN seen j ON a.icon = 1 AND j.icon = 6 AND a.id <> j.id AND date_diff('second', a.t, j.t) BETWEEN 0 AND 7200
+WHERE {_km('a.lon', 'a.lat', 'j.lon', 'j.lat')} <= 10 GROUP BY a.id, j.id"""
+
+COUNTRY_BY_NEAREST_CELL = f"""WITH cached AS (SELECT lon, lat, min(country) AS country FROM zone_cache GROUP BY lon, lat),
+unknown AS (SELECT lon, lat, count(*) AS n FROM incidents_coordinates c WHERE lon IS NOT NULL AND lat IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM cached z WHERE z.lon = c.lon AND z.lat = c.lat) GROUP BY lon, lat),
+near AS (SELECT u.*, z.lon AS near_lon, z.lat AS near_lat, z.country, {_km('u.lon', 'u.lat', 'z.lon', 'z.lat')} AS km FROM unknown u, cached z),
+ties AS (SELECT *, min(km) OVER (PARTITION BY lon, lat) AS distance_km FROM near)
+SELECT lon, lat, near_lon, near_lat, distance_km, country, n AS rows FROM ties WHERE km <= distance_km + 0.001
+QUALIFY row_number() OVER (PARTITION BY lon, lat ORDER BY near_lon, near_lat) = 1"""
+
+BUILD_TILE_LIST = f"""WITH grid_tiles AS ({PREPARE_TILES}),
+seen AS (SELECT lon, lat, min(server) AS server FROM incidents_coordinates WHERE lon IS NOT NULL AND lat IS NOT NULL GROUP BY lon, lat),
+held AS (SELECT s.*, t.tile_id, count(*) OVER (PARTITION BY t.tile_id) AS n FROM seen s JOIN grid_tiles t
+  ON s.lon BETWEEN t.min_lon AND t.max_lon AND s.lat BETWEEN t.min_lat AND t.max_lat),
+owned AS (SELECT * FROM held QUALIFY row_number() OVER (PARTITION BY lon, lat ORDER BY n DESC, tile_id) = 1)
+SELECT t.tile_id, t.country, [t.min_lon, t.min_lat, t.max_lon, t.max_lat] AS bbox,
+       CASE WHEN min(o.server) = 'US' THEN 'US' ELSE 'EU' END AS server, count(*) AS cells
+FROM owned o JOIN grid_tiles t USING (tile_id) GROUP BY ALL"""
+
+FILL_MISSED_SNAPSHOTS = f"""WITH {_LANDED_INCIDENTS}, answers AS (SELECT DISTINCT tile_id, snapshot_date FROM ok),
+inc AS (SELECT DISTINCT json_extract_string(e, '$.properties.id') AS id, tile_id, c.snapshot_date FROM cells c JOIN ok USING (response_id)),
+days AS (SELECT id, CAST(d AS DATE) AS day FROM (SELECT id, min(snapshot_date) AS a, max(snapshot_date) AS b FROM inc WHERE id IS NOT NULL GROUP BY id),
+  unnest(generate_series(a, b, INTERVAL 1 DAY)) AS u(d))
+SELECT day AS snapshot_date, id, (SELECT max(snapshot_date) FROM inc i WHERE i.id = d.id AND i.snapshot_date < day) AS seen_before,
+       (SELECT min(snapshot_date) FROM inc i WHERE i.id = d.id AND i.snapshot_date > day) AS seen_after
+FROM days d WHERE NOT EXISTS (SELECT 1 FROM inc i WHERE i.id = d.id AND i.snapshot_date = day)
+  AND NOT EXISTS (SELECT 1 FROM inc i JOIN answers a USING (tile_id) WHERE i.id = d.id AND a.snapshot_date = day)"""
+
+INCIDENT_REGISTER = f"""WITH {_LANDED_INCIDENTS}, seen AS (
+  SELECT id, snapshot_date, iconCategory, startTime, endTime FROM incidents_data
+  UNION ALL SELECT json_extract_string(e, '$.properties.id'), snapshot_date, CAST(json_extract(e, '$.properties.iconCategory') AS BIGINT),
+         json_extract_string(e, '$.properties.startTime'), json_extract_string(e, '$.properties.endTime') FROM cells
+), places AS (
+  SELECT c.id, c.snapshot_date, lon, lat FROM incidents_coordinates c SEMI JOIN incidents_data d ON d.id = c.id AND d.snapshot_date = c.snapshot_date
+  UNION ALL SELECT json_extract_string(e, '$.properties.id'), snapshot_date, lon, lat FROM cells
+), place AS (SELECT * FROM places WHERE lon IS NOT NULL AND lat IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC, lon, lat) = 1),
+span AS (SELECT id, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen, count(DISTINCT snapshot_date) AS days_seen,
+  min({_feed_time('startTime')}) AS start_time FROM seen WHERE id IS NOT NULL GROUP BY id),
+latest AS (SELECT s.id, max({_feed_time('endTime')}) AS end_time, min(iconCategory) AS iconCategory
+  FROM seen s JOIN span p ON p.id = s.id AND p.last_seen = s.snapshot_date GROUP BY s.id)
+SELECT id, first_seen, last_seen, days_seen, start_time, end_time, {_CAUSE_CASE} AS incident_cause, p.lon, p.lat,
+  (SELECT min(country) FROM zone_cache z WHERE z.lon = p.lon AND z.lat = p.lat) AS country,
+  (SELECT min(city) FROM zone_cache z WHERE z.lon = p.lon AND z.lat = p.lat) AS city
+FROM span JOIN latest USING (id) LEFT JOIN place p USING (id)"""
+
+INCIDENT_HISTORY = f"""WITH dates AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS n FROM (SELECT DISTINCT snapshot_date FROM incidents_data)),
+states AS (SELECT id, n, snapshot_date, min(iconCategory) AS icon_category, max(magnitudeOfDelay) AS delay_category, max({_feed_time('endTime')}) AS end_time
+  FROM incidents_data JOIN dates USING (snapshot_date) WHERE id IS NOT NULL GROUP BY ALL),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY id, icon_category, delay_category, end_time ORDER BY n) AS run FROM states)
+SELECT id, min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to, icon_category, delay_category, end_time
+FROM runs GROUP BY id, run, icon_category, delay_category, end_time"""
+
 BY_JOB = {
     "staged_incidents": STAGED_INCIDENTS,
     "incident_locations": INCIDENT_LOCATIONS,
@@ -772,4 +839,9 @@ BY_JOB = {
     "active_incidents": ACTIVE_INCIDENTS,
     "road_closure_time": ROAD_CLOSURE_TIME,
     "rerun_snapshot_days": RERUN_SNAPSHOT_DAYS,
+    "jams_after_accidents": JAMS_AFTER_ACCIDENTS,
+    "country_by_nearest_cell": COUNTRY_BY_NEAREST_CELL,
+    "fill_missed_snapshots": FILL_MISSED_SNAPSHOTS,
+    "incident_register": INCIDENT_REGISTER,
+    "incident_history": INCIDENT_HISTORY,
 }

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadfeed.operators.components import connected_components
-from roadfeed.operators.overlap import overlapping_pairs
+from roadfeed.operators.overlap import boxes_holding, overlapping_pairs
+from roadfeed.plans.zones import cell_servers
 from roadfeed.sources.boxes import scan_country_boxes
-from roadfeed.sources.responses import with_body_parts
-from roadfeed.sources.tile_list import scan_tile_list
+from roadfeed.sources.responses import server_used, with_body_parts
+from roadfeed.sources.tile_list import BOUNDS, plain_number, scan_tile_list
 
 # Kilometres per degree the tiler assumes, and the target tile side (km):
 # sqrt of the 10,000 km2 tile area.
@@ -177,3 +178,21 @@ def tile_yield(tile_list: DataFrame, responses: DataFrame) -> DataFrame:
         "incidents_per_day_per_sq_degree",
         F.when(F.col("area_sq_degrees") > 0, F.col("incidents_per_day") / F.col("area_sq_degrees")),
     )
+
+
+def build_tile_list(tiles: DataFrame, coordinates: DataFrame) -> DataFrame:
+    """The grid's tiles worth fetching, in the form of the tile list.
+
+    Each cell with known incidents belongs to the tile that holds it and holds the
+    most cells, ties to the smaller tile_id. Tiles without a cell of their own are
+    left out, so neighbours' overlapping grids aren't fetched twice. A tile goes
+    through the endpoint that its cells were first seen with, by name.
+    """
+    cells = cell_servers(coordinates).select("lon", "lat", "server")
+    held = boxes_holding(cells, tiles.select("tile_id", *BOUNDS)).select("tile_id", "lon", "lat", "server").checkpoint()
+    sizes = held.groupBy("tile_id").agg(F.count("*").alias("n"))
+    fullest = F.min(F.struct((-F.col("n")).alias("fewer"), "tile_id"))
+    owners = held.join(sizes, "tile_id").groupBy("lon", "lat").agg(fullest.alias("owner"), F.min("server").alias("server"))
+    owned = owners.groupBy(F.col("owner.tile_id").alias("tile_id")).agg(F.min("server").alias("server"), F.count("*").alias("cells"))
+    bbox = F.concat_ws(",", *[plain_number(F.col(bound)) for bound in BOUNDS])
+    return tiles.join(owned, "tile_id").select("tile_id", "country", bbox.alias("bbox"), server_used(F.col("server")).alias("server"), "cells")

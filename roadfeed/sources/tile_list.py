@@ -16,7 +16,8 @@ def plain_number(x: Column) -> Column:
     """A double as its shortest decimal text without an exponent: 0.0001
     rather than 1.0E-4, 10000000.0 rather than 1.0E7."""
     text = x.cast("string")
-    digits = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
+    plain = F.when(F.abs(x) < 1, F.format_number(x.cast("decimal(38,37)"), 37)).otherwise(F.format_number(x.cast("decimal(38,18)"), 18))
+    digits = F.regexp_replace(F.regexp_replace(plain, ",|0+$", ""), r"\.$", ".0")
     return F.when(text.contains("E"), digits).otherwise(text)
 
 
@@ -46,3 +47,4 @@ def read_tile_file(spark, path: str) -> DataFrame:
     from roadfeed.schemas import TILE_LIST
 
     return spark.read.schema(TILE_LIST).option("multiLine", True).json(path)
+

@@ -2,6 +2,7 @@
 against brute force, or against their stated error bounds."""
 
 import math
+import re
 from collections import defaultdict
 
 import pytest
@@ -198,3 +199,14 @@ def test_duration_by_cause_rank_bounds(spark, data_root, dataset):
         for q, col in ((0.5, "median_minutes"), (0.9, "p90_minutes")):
             positions = [i + 1 for i, m in enumerate(minutes) if m == pytest.approx(got[k][col], rel=1e-12)]
             assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_built_tile_list_holds_exact_bounds(spark, data_root, dataset):
+    base = f"{data_root}/{dataset}"
+    rows = []
+    for tile_id, country, bbox, *rest in spark_rows(jobs.build_tile_list(spark, base)):
+        assert re.fullmatch(r"-?[0-9.]+(,-?[0-9.]+){3}", bbox)
+        rows.append((tile_id, country, str([float(x) for x in bbox.split(",")]), *rest))
+    expected = [(tile_id, country, str(bbox), *rest) for tile_id, country, bbox, *rest in duckdb_rows(base, sql.BUILD_TILE_LIST)[1]]
+    assert same_rows(rows, expected) is None
