@@ -10,79 +10,52 @@ what is left is packed by best fit. Spark then gives each piece its place.
 
 from __future__ import annotations
 
+import functools
+import json
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from roadfeed.llm.tables import saved
-from roadfeed.llm.words import pieces, slices
+from roadfeed.llm.words import slices
 
 #: Patterns that the linear program may combine.
 ROUNDS = 400
 
 
-class ByteEncoder:
-    """Token ids of whole texts by a byte-level vocabulary of the ``tokenizers`` library.
+#: How a byte-level vocabulary cuts text into words before it merges bytes. Nothing is given back once matched, so long runs cost no more.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
-    Such a vocabulary never joins text across a single space between two other
-    characters, so chunks between spaces are encoded once and remembered.
-    """
 
-    #: Chunks whose tokens are remembered; bounds memory, not results.
-    MOST_CHUNKS = 200_000
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes | None] = {}
-
-    def add(self, chunks: set[str]) -> None:
-        """A first chunk of a text is marked by a space in front, which no chunk holds itself; others follow a space."""
-        if len(self.known) + len(chunks) > self.MOST_CHUNKS:
-            self.known.clear()
-        whole = [chunk for chunk in chunks if (text := chunk.removeprefix(" ")) and not text[0].isspace() and not text[-1].isspace()]
-        self.known.update(dict.fromkeys(chunks))
-        texts = [chunk[1:] if chunk[0] == " " else " " + chunk for chunk in whole]
-        for at in range(0, len(texts), 4096):  # the library's results take far more memory than the ids
-            found = self.tokenizer.encode_batch_fast(texts[at : at + 4096], add_special_tokens=False)
-            for chunk, tokens in zip(whole[at : at + 4096], found):
-                self.known[chunk] = np.array(tokens.ids, np.uint32).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        cut = [text.split(" ") for text in texts]
-        for chunks in cut:
-            chunks[0] = " " + chunks[0]
-        new = {chunk for chunks in cut for chunk in chunks if chunk not in self.known}
-        if new:
-            self.add(new)
-            if len(self.known) == len(new):  # older entries were dropped
-                self.add({chunk for chunks in cut for chunk in chunks})
-        found = []
-        for text, chunks in zip(texts, cut):
-            ids = [self.known[chunk] for chunk in chunks]
-            if None in ids:  # white space beside a space
-                ids = [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()]
-            found.append(b"".join(ids))
-        return found
-
-
-_ENCODERS: dict[int, ByteEncoder] = {}
+@functools.cache
+def byte_encoding(definition: str) -> tiktoken.Encoding:
+    """An encoder for a byte-level vocabulary file of the ``tokenizers`` library, with the same ids and far faster.
+
+    The file writes each byte as a printable character: itself where it is one, else the next free one from 256 on.
+    """
+    parts = json.loads(definition)
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = dict(zip(map(chr, [*printable, *range(256, 256 + len(others))]), [*printable, *others]))
+    special = {token["content"]: token["id"] for token in parts["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in parts["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _cut(definition: str, end: int, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _ENCODERS.setdefault(hash(definition), None) or ByteEncoder(definition)
-        _ENCODERS[hash(definition)] = encoder
+        encoding = byte_encoding(definition)
         for batch in slices(batches, "text"):
             rows, piece, start, length, ids = [], [], [], [], []
             last = np.array([end], np.uint32).tobytes()
-            for row, tokens in enumerate(encoder.encode(batch.column("text").fill_null("").to_pylist())):
-                tokens += last
+            for row, text in enumerate(batch.column("text")):
+                # A special token's name in a text is that token, as in the library.
+                tokens = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").tobytes() + last
                 n = len(tokens) // 4
                 first = (n - 1) % most + 1
                 for at, begin in enumerate([0, *range(first, n, most)]):

@@ -155,10 +155,12 @@ def test_byte_tokens_of_mixed_white_space_equal_the_library():
     library = tokenizers.Tokenizer.from_str(definition)
     draw = random.Random(3)
     rows = ["a \tfoo", "\tfoo a", "foo \tfoo \tfoo", "", " ", "\t"]
-    rows += ["".join(draw.choices(["a", "foo", "'s", "1", " ", " ", "\t", "\n", "\u00a0"], k=draw.randrange(1, 9))) for _ in range(3000)]
-    encoder = packing.ByteEncoder(definition)
-    for text, ids in zip(rows, encoder.encode(rows), strict=True):
-        assert np.frombuffer(ids, np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids, text
+    rows += ["".join(draw.choices(["a", "foo", "'s", "1", " ", " ", "\t", "\n", "\u00a0", "<|endoftext|>"], k=draw.randrange(1, 9))) for _ in range(3000)]
+    rows += [f"a{letter}b 1{letter}2 {letter} .{letter}. {letter}{letter}  {letter}" for letter in map(chr, (*range(0xD800), *range(0xE000, 0x20000)))]
+    rows += [" " * 300_000, "a" * 300_000, " \n" * 200_000 + "x"]
+    encoding = packing.byte_encoding(definition)
+    for text in rows:
+        assert encoding.encode(text, allowed_special="all") == library.encode(text, add_special_tokens=False).ids, text[:100]
 
 
 def test_chat_round_trip(spark):
