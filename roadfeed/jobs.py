@@ -359,6 +359,20 @@ def stream_daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def stream_all_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream landings into snapshots and keep all nine models of the touched
+    dates up to date; return each model's size per snapshot date."""
+    from roadfeed.streaming.landing import LakeLayout
+    from roadfeed.streaming.refresh import stream_all_models as run
+
+    use_utc(spark)
+    layout = LakeLayout(new_run_dir(spark, "stream_all_models"))
+    return run(
+        spark, _landing(base_dir), layout, _t(spark, base_dir, "geocoder_replies"),
+        zone_seed=_t(spark, base_dir, "zone_cache"),
+    )
+
+
 # Transform, load and cache -------------------------------------------------------
 
 def refresh_zone_cache(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -395,6 +409,17 @@ def load_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return loaded["incidents"]
 
 
+def publish_named_tables(spark: SparkSession, base_dir: str, database: str = "road_incidents") -> DataFrame:
+    """Publish the newest snapshot and all nine models as named tables; return the rows in each."""
+    from roadfeed.plans.workflow import PUBLISHED_TABLES
+    from roadfeed.plans.workflow import publish_named_tables as run
+    from roadfeed.sources.catalog import table_sizes
+
+    use_utc(spark)
+    run(*_incident_tables(spark, base_dir), database, new_run_dir(spark, "named_tables"))
+    return table_sizes(spark, database, PUBLISHED_TABLES)
+
+
 # Estimates, hotspots and learned views ---------------------------------------------
 
 def approx_distinct_incidents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -165,10 +165,11 @@ def fetch_tiles(
     ``tiles`` needs tile_id, server and request_bbox (as the tile list scan
     gives them); other columns are handed to the transport with the request.
     A tile without request_bbox is not asked for and lands as failed, with no attempts.
+    Every call numbers its responses anew.
     """
     _ship_by_value(send)
     keyed = tiles.withColumn("snapshot_date", F.lit(snapshot_date)).withColumn(
-        "response_id", F.abs(F.xxhash64("tile_id", "snapshot_date"))
+        "response_id", F.abs(F.xxhash64("tile_id", "snapshot_date", F.lit(_now())))
     ).withColumn("server_used", server_used(F.col("server")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

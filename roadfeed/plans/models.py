@@ -117,34 +117,35 @@ def with_calendar(df: DataFrame) -> DataFrame:
     return df.select("*", *[col.alias(name) for name, col in parts.items()])
 
 
+def facts_of(staged: DataFrame, located: DataFrame) -> DataFrame:
+    """Staged incidents joined to their locations on id within the snapshot
+    date, plus calendar parts of the start time."""
+    s = staged.alias("s")
+    loc = located.select("snapshot_date", "id", "city", "country").alias("l")
+    joined = s.join(
+        loc, (F.col("s.snapshot_date") == F.col("l.snapshot_date")) & (F.col("s.id") == F.col("l.id")), "inner"
+    ).select(
+        F.col("s.snapshot_date").alias("snapshot_date"), "s.start_time", "s.end_time", "s.length",
+        "s.delay", "s.incident_cause", "s.magnitude_of_delay", "s.probability_of_occurence",
+        "l.city", "l.country",
+    )
+    return with_calendar(joined).select(*FACT_COLUMNS)
+
+
 def incident_facts(
     incidents_data: DataFrame,
     coordinates: DataFrame,
     zones: DataFrame,
     cause_labels: Mapping[int, str] = CAUSE_LABELS,
 ) -> DataFrame:
-    """The fact table: staged incidents joined to their locations on id within
-    the snapshot date, plus calendar parts of the start time.
+    """The fact table, straight from the source tables.
 
     An id with a rows on one side and b on the other gives a*b rows, so the
     reports keep their established counts; ``incident_facts_deduped`` counts
     each id once.
     Unlocated incidents stay, with null city and country.
     """
-    staged = stage_columns(incidents_data, cause_labels).alias("s")
-    located = incident_locations(coordinates, zones).select(
-        "snapshot_date", "id", "city", "country"
-    ).alias("l")
-    joined = staged.join(
-        located,
-        (F.col("s.snapshot_date") == F.col("l.snapshot_date")) & (F.col("s.id") == F.col("l.id")),
-        "inner",
-    ).select(
-        F.col("s.snapshot_date").alias("snapshot_date"), "s.start_time", "s.end_time", "s.length",
-        "s.delay", "s.incident_cause", "s.magnitude_of_delay", "s.probability_of_occurence",
-        "l.city", "l.country",
-    )
-    return with_calendar(joined).select(*FACT_COLUMNS)
+    return facts_of(stage_columns(incidents_data, cause_labels), incident_locations(coordinates, zones))
 
 
 def analysis_table(facts: DataFrame) -> DataFrame:

@@ -784,6 +784,19 @@ runs AS (SELECT *, n - row_number() OVER (PARTITION BY id, icon_category, delay_
 SELECT id, min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to, icon_category, delay_category, end_time
 FROM runs GROUP BY id, run, icon_category, delay_category, end_time"""
 
+_NEWEST = """incidents_data AS (SELECT * FROM main.incidents_data WHERE snapshot_date = (SELECT max(snapshot_date) FROM main.incidents_data)),
+incidents_coordinates AS (SELECT * FROM main.incidents_coordinates WHERE snapshot_date = (SELECT max(snapshot_date) FROM main.incidents_data))"""
+
+PUBLISH_NAMED_TABLES = f"WITH {_NEWEST}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM ({query})"
+    for name, query in {
+        "incidents_data": "FROM incidents_data", "incidents_coordinates": "FROM incidents_coordinates", "zones": "FROM zone_cache",
+        "staged_incidents": STAGED_INCIDENTS, "incident_locations": INCIDENT_LOCATIONS, "incident_facts": INCIDENT_FACTS,
+        "country_daily": COUNTRY_DAILY, "country_summary": COUNTRY_SUMMARY, "cause_breakdown": CAUSE_BREAKDOWN,
+        "peak_hours": PEAK_HOURS, "daily_totals": DAILY_TOTALS, "time_between_incidents": TIME_BETWEEN_INCIDENTS,
+    }.items()
+)
+
 BY_JOB = {
     "staged_incidents": STAGED_INCIDENTS,
     "incident_locations": INCIDENT_LOCATIONS,
@@ -844,4 +857,5 @@ BY_JOB = {
     "fill_missed_snapshots": FILL_MISSED_SNAPSHOTS,
     "incident_register": INCIDENT_REGISTER,
     "incident_history": INCIDENT_HISTORY,
+    "publish_named_tables": PUBLISH_NAMED_TABLES,
 }

@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from roadfeed.sources import lake
 from roadfeed.sources.responses import as_incidents_coordinates, as_incidents_data, incidents_of, with_body_parts
+from roadfeed.streaming.landing import in_dates
+
+
+def _newest(answers: DataFrame) -> DataFrame:
+    last = F.max(F.struct("fetched_at", "response_id", "server", "incident_texts"))
+    return answers.groupBy("snapshot_date", "tile_id").agg(last.alias("last")).select("snapshot_date", "tile_id", "last.*")
 
 
 def standing_answers(responses: DataFrame) -> DataFrame:
@@ -16,20 +22,25 @@ def standing_answers(responses: DataFrame) -> DataFrame:
     list is one too. Replayed landings don't matter: the greatest row is the
     same however often it was landed.
     """
-    answers = with_body_parts(responses).where("outcome = 'ok' AND incident_texts IS NOT NULL")
-    last = F.max(F.struct("fetched_at", "response_id", "server", "incident_texts"))
-    return answers.groupBy("snapshot_date", "tile_id").agg(last.alias("last")).select("snapshot_date", "tile_id", "last.*")
+    return _newest(with_body_parts(responses).where("outcome = 'ok' AND incident_texts IS NOT NULL"))
 
 
 def rerun_snapshot_days(responses: DataFrame, root: str) -> DataFrame:
     """Store the standing incidents of every answered date below ``root``, and return their cells.
 
-    The date's stored ``incidents_data`` and ``incidents_coordinates`` are
-    replaced, also when no incident is left; all other dates stay. Running it
-    again on the same landings changes nothing.
+    ``responses`` may be the new landings alone: answers of earlier runs are kept
+    in ``answers`` and stand until the same tile answers again. The date's stored
+    ``incidents_data`` and ``incidents_coordinates`` are replaced, also when no
+    incident is left; all other dates stay. Running it again on the same
+    landings changes nothing.
     """
-    lake.write_table(standing_answers(responses), f"{root}/answers")
-    answers = responses.sparkSession.read.parquet(f"{root}/answers")
+    spark, path = responses.sparkSession, f"{root}/answers"
+    new = standing_answers(responses).checkpoint()
+    dates = [row["snapshot_date"] for row in new.select("snapshot_date").distinct().collect()]
+    earlier = lake.read_snapshots(spark, path, new.schema, missing_ok=True).where(in_dates(dates))
+    # The write replaces folders that the earlier answers are read from.
+    answers = _newest(new.unionByName(earlier)).checkpoint()
+    lake.write_snapshots(answers, path)
     incidents = incidents_of(answers, "tile_id")
     emptied = answers.groupBy("snapshot_date").agg(F.max(F.size("incident_texts")).alias("most")).where("most = 0")
     dates = [row["snapshot_date"] for row in emptied.collect()]

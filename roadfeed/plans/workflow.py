@@ -10,14 +10,17 @@ loading and rebuilding.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadfeed.plans import fetch, models, reports, zones
-from roadfeed.schemas import ZONES
+from roadfeed.schemas import INCIDENTS_COORDINATES, INCIDENTS_DATA, TILE_RESPONSES, ZONES
 from roadfeed.sources import lake
+from roadfeed.sources.catalog import publish
 from roadfeed.sources.tile_list import scan_tile_list
 
 # Cache versions a reader has to open at most; one more and they are folded into one.
@@ -29,6 +32,7 @@ MODEL_NAMES = [
     "staged_incidents", "incident_locations", "incident_facts", "country_daily",
     "country_summary", "cause_breakdown", "peak_hours", "daily_totals", "time_between_incidents",
 ]
+PUBLISHED_TABLES = ["incidents_data", "incidents_coordinates", "zones", *MODEL_NAMES]
 
 
 def _store(spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None,
@@ -41,6 +45,29 @@ def _store(spark: SparkSession, df: DataFrame, path: str, partition_by: str | No
     return lake.read_stored(spark, path, schema)
 
 
+def models_from(
+    incidents_data: DataFrame, coordinates: DataFrame, zone_table: DataFrame, keep: Callable[..., DataFrame]
+) -> dict[str, DataFrame]:
+    """All models in order. ``keep(rows, name, partition_by, sort_by)`` stores
+    one and returns it read back, which is what the later ones read."""
+    out: dict[str, DataFrame] = {}
+
+    def add(name: str, rows: DataFrame, partition_by: str | None = None, sort_by: list[str] | None = None) -> DataFrame:
+        out[name] = keep(rows, name, partition_by, sort_by)
+        return out[name]
+
+    staged = add("staged_incidents", models.staged_incidents(incidents_data))
+    located = add("incident_locations", models.incident_locations(coordinates, zone_table))
+    facts = add("incident_facts", models.facts_of(staged, located), "occurence_date", FACT_SORT)
+    daily = add("country_daily", reports.daily_matrix(facts, "country"), "occurence_date", ["country"])
+    add("country_summary", reports.daily_summary(daily))
+    add("cause_breakdown", reports.cause_breakdown(daily))
+    add("peak_hours", reports.peak_hours(facts))
+    add("daily_totals", reports.daily_totals(facts))
+    add("time_between_incidents", reports.time_between_incidents(facts))
+    return out
+
+
 def build_incident_models(
     spark: SparkSession,
     incidents_data: DataFrame,
@@ -52,40 +79,24 @@ def build_incident_models(
     back. Each table is replaced whole. The fact table is partitioned by
     start day and sorted by cause, delay class, country and city; the daily
     matrix by start day and country. Reports read the stored tables."""
-    out: dict[str, DataFrame] = {}
-    out["staged_incidents"] = _store(spark, models.staged_incidents(incidents_data), f"{root}/staged_incidents")
-    out["incident_locations"] = _store(
-        spark, models.incident_locations(coordinates, zone_table), f"{root}/incident_locations"
-    )
-    staged = out["staged_incidents"]
-    located = out["incident_locations"]
-    facts = _facts_from_stored(staged, located)
-    out["incident_facts"] = _store(spark, facts, f"{root}/incident_facts", "occurence_date", FACT_SORT)
-    facts = out["incident_facts"]
-    out["country_daily"] = _store(
-        spark, reports.daily_matrix(facts, "country"), f"{root}/country_daily", "occurence_date", ["country"]
-    )
-    daily = out["country_daily"]
-    out["country_summary"] = _store(spark, reports.daily_summary(daily), f"{root}/country_summary")
-    out["cause_breakdown"] = _store(spark, reports.cause_breakdown(daily), f"{root}/cause_breakdown")
-    out["peak_hours"] = _store(spark, reports.peak_hours(facts), f"{root}/peak_hours")
-    out["daily_totals"] = _store(spark, reports.daily_totals(facts), f"{root}/daily_totals")
-    out["time_between_incidents"] = _store(
-        spark, reports.time_between_incidents(facts), f"{root}/time_between_incidents"
-    )
-    return out
+    keep = lambda rows, name, partition_by, sort_by: _store(spark, rows, f"{root}/{name}", partition_by, sort_by)
+    return models_from(incidents_data, coordinates, zone_table, keep)
 
 
-def _facts_from_stored(staged: DataFrame, located: DataFrame) -> DataFrame:
-    s = staged.alias("s")
-    loc = located.select("snapshot_date", "id", "city", "country").alias("l")
-    joined = s.join(
-        loc, (F.col("s.snapshot_date") == F.col("l.snapshot_date")) & (F.col("s.id") == F.col("l.id")), "inner"
-    ).select(
-        F.col("s.snapshot_date").alias("snapshot_date"), "s.start_time", "s.end_time", "s.length", "s.delay",
-        "s.incident_cause", "s.magnitude_of_delay", "s.probability_of_occurence", "l.city", "l.country",
-    )
-    return models.with_calendar(joined).select(*models.FACT_COLUMNS)
+def publish_named_tables(
+    incidents_data: DataFrame, coordinates: DataFrame, zone_table: DataFrame, database: str, folder: str
+) -> dict[str, DataFrame]:
+    """Load and transform in one go, as tables of ``database`` that later
+    sessions read by name: the newest snapshot's incidents and coordinates,
+    the zone cache, and the nine models built from these three. Each table is
+    replaced whole; its files go to ``folder``, which must be new."""
+    keep = lambda rows, name, partition_by=None, sort_by=None: publish(rows, database, name, folder, partition_by, sort_by)
+    latest = F.lit(latest_snapshot_date(incidents_data))
+    data = keep(incidents_data.where(F.col("snapshot_date") == latest), "incidents_data")
+    cells = keep(coordinates.where(F.col("snapshot_date") == latest), "incidents_coordinates")
+    zone_rows = keep(zone_table, "zones")
+    sources = {"incidents_data": data, "incidents_coordinates": cells, "zones": zone_rows}
+    return sources | models_from(data, cells, zone_rows, keep)
 
 
 def latest_snapshot_date(incidents_data: DataFrame):
@@ -160,9 +171,10 @@ def daily_run(
     lake_root: str,
     snapshot_date: dt.date,
     zone_seed: DataFrame | None = None,
-    sleep: Callable[[float], None] = fetch.time.sleep,
+    sleep: Callable[[float], None] = time.sleep,
     prepare_tiles: Callable[[DataFrame], DataFrame] | None = None,
     prepare_cells: Callable[[DataFrame], DataFrame] | None = None,
+    database: str | None = None,
 ) -> dict[str, DataFrame]:
     """The whole daily flow for one snapshot date.
 
@@ -170,21 +182,23 @@ def daily_run(
     rows before they are sent (the transport receives each row with its
     request), for instance per-tile credentials or recorded answers.
 
-    Running a date again replaces what the earlier run landed for it.
+    Running a date again keeps the incidents of each tile's last good answer: a
+    tile that fails this time loses nothing, one that answers is replaced.
 
     1. fetch every listed tile and land the results;
-    2. ingest the landing into dated incident and coordinate snapshots;
+    2. turn each tile's newest answer into the day's incident and coordinate snapshots;
     3. geocode the cells the cache lacks and commit a cache version;
     4. load the newest snapshot into the warehouse tables;
     5. rebuild every model from the loaded tables.
+
+    With ``database``, steps 4 and 5 publish named tables there instead of folders.
     """
+    from roadfeed.plans.reruns import rerun_snapshot_days
     from roadfeed.streaming.landing import (
-        DAILY_RUN_BATCH,
         LakeLayout,
-        read_incidents_coordinates,
-        read_incidents_data,
-        rebuild_dates,
         store_batch,
+        store_outcomes,
+        stored_batches,
     )
 
     layout = LakeLayout(lake_root)
@@ -192,10 +206,15 @@ def daily_run(
     if prepare_tiles is not None:
         tiles = prepare_tiles(tiles)
     landed = fetch.fetch_tiles(tiles, incident_transport, snapshot_date, sleep=sleep)
-    store_batch(landed, layout.landing, DAILY_RUN_BATCH)
-    rebuild_dates(spark, layout, [snapshot_date])
-
-    coordinates = read_incidents_coordinates(spark, layout)
+    # Streams number their batches from 0; each daily run takes a negative number of its own.
+    store_batch(landed, layout.landing, -time.time_ns())
+    todays_landings = stored_batches(spark, layout.landing, TILE_RESPONSES).where(F.col("snapshot_date") == F.lit(snapshot_date)).drop("batch_id")
+    store_outcomes(todays_landings, layout.outcomes)
+    rerun_snapshot_days(todays_landings, layout.root)
+
+    # Missing as long as no tile has ever answered.
+    data = lake.read_snapshots(spark, layout.incidents_data, INCIDENTS_DATA, missing_ok=True)
+    coordinates = lake.read_snapshots(spark, layout.incidents_coordinates, INCIDENTS_COORDINATES, missing_ok=True)
     store = zone_store(spark, layout.zones, seed=zone_seed)
     todays = coordinates.where(F.col("snapshot_date") == F.lit(snapshot_date))
     wanted = zones.cells_to_geocode(todays, store.read())
@@ -206,8 +225,11 @@ def daily_run(
     recorded = spark.read.schema(fetch.REPLY_SCHEMA).parquet(f"{lake_root}/geocoder_replies/*")
     add_answers(store, todays, recorded)
 
+    if database is not None:
+        folder = f"{lake_root}/published/{uuid.uuid4().hex}"
+        return publish_named_tables(data, coordinates, store.read(), database, folder)
     loaded = load_latest_snapshot(
-        spark, read_incidents_data(spark, layout), coordinates, store.read(), f"{lake_root}/warehouse"
+        spark, data, coordinates, store.read(), f"{lake_root}/warehouse"
     )
     return build_incident_models(
         spark, loaded["incidents"], loaded["coordinates"], loaded["zones"], f"{lake_root}/models"

@@ -9,7 +9,7 @@ folders that become visible once the manifest names them.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,6 +41,17 @@ def empty_snapshots(df: DataFrame, path: str, dates: list, date_col: str = "snap
         rows.write.mode("overwrite").parquet(f"{path}/{date_col}={value}")
 
 
+def replace_dates(df: DataFrame, path: str, dates: list, date_col: str = "snapshot_date") -> None:
+    """Replace the rows of ``dates`` by those of ``df``, which may have none for some.
+
+    The write itself counts the rows of each date, so ``df`` is computed once.
+    """
+    counts = Observation()
+    per_date = [F.count_if(F.col(date_col).eqNullSafe(F.lit(date))).alias(str(i)) for i, date in enumerate(dates)]
+    write_snapshots(df.observe(counts, *per_date), path, date_col)
+    empty_snapshots(df, path, [date for i, date in enumerate(dates) if not counts.get.get(str(i))], date_col)
+
+
 def write_clustered(df: DataFrame, path: str, partition_by: str, sort_by: list[str]) -> None:
     """Replace the table at ``path``: one folder per ``partition_by`` value,
     rows sorted by ``sort_by`` inside each file so Parquet statistics skip

@@ -35,9 +35,6 @@ from roadfeed.sources.responses import (
 
 FILES_PER_BATCH = 1000
 
-# The batch number under which a daily run lands its answers. Streams count from 0.
-DAILY_RUN_BATCH = -1
-
 
 def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     return spark.readStream.schema(TILE_RESPONSES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
@@ -93,6 +90,18 @@ def in_dates(dates: list) -> Column:
     return known | F.col("snapshot_date").isNull() if None in dates else known
 
 
+def store_outcomes(stored: DataFrame, path: str) -> DataFrame:
+    """Replace the outcome counts of the snapshot dates in ``stored``; return them with the number of incidents."""
+    slim = with_body_parts(stored).select("response_id", "snapshot_date", "outcome", "incident_count")
+    outcomes = distinct_landings(slim).groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("responses"),
+        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("ok", "malformed", "rate_limited", "failed")],
+        F.coalesce(F.sum(F.when(F.col("outcome") == "ok", F.col("incident_count"))), F.lit(0)).alias("incidents"),
+    )
+    lake.write_snapshots(outcomes.drop("incidents"), path)
+    return outcomes
+
+
 def rebuild_dates(spark: SparkSession, layout: LakeLayout, dates: list) -> None:
     """Rewrite the snapshots of ``dates`` from every landing stored for them:
     incidents_data, incidents_coordinates, the per-incident cell view and the
@@ -103,13 +112,7 @@ def rebuild_dates(spark: SparkSession, layout: LakeLayout, dates: list) -> None:
     stored = stored_batches(spark, layout.landing, TILE_RESPONSES).where(in_dates(dates)).drop("batch_id")
     parsed = landed_incidents(distinct_landings(stored))
     lake.write_snapshots(parsed, layout.parsed)
-    slim = with_body_parts(stored).select("response_id", "snapshot_date", "outcome", "incident_count")
-    outcomes = distinct_landings(slim).groupBy("snapshot_date").agg(
-        F.count(F.lit(1)).alias("responses"),
-        *[F.count_if(F.col("outcome") == o).alias(o) for o in ("ok", "malformed", "rate_limited", "failed")],
-        F.coalesce(F.sum(F.when(F.col("outcome") == "ok", F.col("incident_count"))), F.lit(0)).alias("incidents"),
-    )
-    lake.write_snapshots(outcomes.drop("incidents"), layout.outcomes)
+    outcomes = store_outcomes(stored, layout.outcomes)
     filled = {r["snapshot_date"] for r in outcomes.where("incidents > 0").select("snapshot_date").collect()}
     lost = [date for date in dates if date not in filled]
     lake.empty_snapshots(parsed, layout.parsed, lost)

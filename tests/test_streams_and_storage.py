@@ -1,6 +1,7 @@
 """Streams stopped, resumed and fed replays give the one-batch result;
 stored tables, cache versions and plans behave as designed."""
 
+import os
 import tempfile
 
 import pytest
@@ -9,11 +10,18 @@ from pyspark.sql import functions as F
 
 from roadfeed import jobs
 from roadfeed.plans import landings, models, reports, workflow
+from roadfeed.plans.reference_sql import BY_JOB
 from roadfeed.sources.tables import read_table
 from roadfeed.streaming import counters
-from roadfeed.streaming.landing import LakeLayout, ingest_landings, read_incident_cells, read_incidents_data
-from roadfeed.streaming.refresh import stream_daily_refresh
-from tests.compare import same_rows, spark_rows
+from roadfeed.streaming.landing import (
+    LakeLayout,
+    ingest_landings,
+    read_incident_cells,
+    read_incidents_coordinates,
+    read_incidents_data,
+)
+from roadfeed.streaming.refresh import stream_all_models, stream_daily_refresh
+from tests.compare import duckdb_rows, same_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +114,50 @@ def test_daily_refresh_stream_equals_batch(spark, landing_parts):
     assert same_rows(spark_rows(streamed), spark_rows(batch.select(*streamed.columns))) is None
 
 
+def test_streamed_models_equal_models_built_anew(spark, landing_parts, tmp_path):
+    base, folder = landing_parts
+    landing = tempfile.mkdtemp(prefix="landing-")
+    layout = LakeLayout(tempfile.mkdtemp(prefix="lake-"))
+    replies, seed = read_table(spark, base, "geocoder_replies"), read_table(spark, base, "zone_cache")
+    # The answers for some cells arrive only after their first landings.
+    known = replies.where(F.pmod(F.xxhash64("lon", "lat"), F.lit(2)) == 0)
+    for part, answers in (("part2", known), ("part1", replies), ("replay", replies), ("part3", replies)):
+        _copy(f"{folder}/{part}", landing)
+        sizes = stream_all_models(spark, landing, layout, answers, zone_seed=seed)
+    # DuckDB builds every model from what was ingested.
+    for name, rows in (("incidents_data", read_incidents_data(spark, layout)), ("incidents_coordinates", read_incidents_coordinates(spark, layout)), ("zone_cache", workflow.zone_store(spark, layout.zones).read())):
+        rows.coalesce(1).write.parquet(f"{tmp_path}/parts/{name}")
+        _copy(f"{tmp_path}/parts/{name}", f"{tmp_path}/{name}.parquet")
+    for name in ("tile_responses", "geocoder_replies", "tile_list", "box_entries", "supported_codes"):
+        os.symlink(f"{base}/{name}.parquet", f"{tmp_path}/{name}.parquet")
+    counted = {(row["snapshot_date"], row["table_name"]): (row["rows"], row["filled"]) for row in sizes.collect()}
+    dates = {row[0] for row in read_table(spark, base, "tile_responses").select("snapshot_date").distinct().collect()}
+    assert set(counted) == {(date, name) for date in dates for name in workflow.MODEL_NAMES}
+    for name in workflow.MODEL_NAMES:
+        columns, expected = duckdb_rows(str(tmp_path), BY_JOB[name])
+        assert same_rows(spark_rows(spark.read.parquet(f"{layout.models}/{name}").select(*columns)), expected) is None, name
+        at = columns.index("snapshot_date")
+        for date in dates:
+            rows = [row for row in expected if row[at] == date]
+            assert counted[date, name] == (len(rows), sum(value is not None for row in rows for value in row))
+
+
+def test_named_tables_are_replaced_whole(spark, data_root, tmp_path):
+    tables = [read_table(spark, f"{data_root}/sf0.001", name) for name in ("incidents_data", "incidents_coordinates", "zone_cache")]
+    earlier = [tables[0].where("snapshot_date < '2025-01-01'"), *tables[1:]]
+    for n, source in enumerate((earlier, tables)):
+        published = workflow.publish_named_tables(*source, "made_up_database", f"{tmp_path}/{n}")
+        assert sorted(published) == sorted(workflow.PUBLISHED_TABLES)
+    later = spark.newSession()
+    newest = tables[0].agg(F.max("snapshot_date")).first()[0]
+    for name in workflow.PUBLISHED_TABLES:
+        rows = later.table(f"made_up_database.{name}")
+        assert name == "zones" or {row[0] for row in rows.select("snapshot_date").distinct().collect()} <= {newest}
+        assert rows.count() == published[name].count()
+    plan = _plan(later.table("made_up_database.incident_facts").where("occurence_date = '2025-02-01'"))
+    assert "PartitionFilters: [isnotnull(occurence_date" in plan
+
+
 def test_cache_refresh_twice_adds_nothing(spark, data_root):
     base = f"{data_root}/sf0.001"
     coords = read_table(spark, base, "incidents_coordinates")
