@@ -59,11 +59,20 @@ STAGES = [
 ]
 
 
+#: Rows that Python workers get at a time. Documents are long, and batches of them take memory on both sides.
+BATCH = ("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def run(spark: SparkSession, tables: str) -> DataFrame:
     """The result of the last stage for the documents of a tables folder."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, tables), name)
+    before = spark.conf.get(BATCH[0])
+    spark.conf.set(*BATCH)
+    try:
+        for name, stage in STAGES:
+            docs = saved(stage(spark, docs, tables), name)
+    finally:
+        spark.conf.set(BATCH[0], before)
     return docs
 
 
