@@ -216,8 +216,8 @@ def _with_pivots(pairs: DataFrame, grams: DataFrame) -> DataFrame:
     )
 
 
-def _around_pivots(judged: DataFrame, partial: DataFrame, similarity: Fraction) -> DataFrame:
-    """Links between documents that met the same pivot, where at least one isn't similar to it.
+def _around_pivots(judged: DataFrame, partial: DataFrame, groups: DataFrame, similarity: Fraction) -> DataFrame:
+    """Links between documents of different ``groups`` that met the same pivot, where at least one isn't similar to it.
 
     Two sets differ in d + d' - 2c n-grams, if they differ from the pivot in d
     and d', c of them the same. For similar sets that aren't both similar to
@@ -231,9 +231,10 @@ def _around_pivots(judged: DataFrame, partial: DataFrame, similarity: Fraction)
     )
     common = off_rows.groupBy("pivot", "gram").agg(F.count("*").alias("holders")).where("holders > 1")
     per_doc = Window.partitionBy("pivot", "doc_id")
+    grouped = judged.join(groups.select(F.col("high").alias("doc_id"), F.col("low").alias("component")), "doc_id", "left")
     ranked = saved(
         off_rows.join(common, ["pivot", "gram"])
-        .join(judged, ["pivot", "doc_id"])
+        .join(grouped.withColumn("component", F.coalesce("component", "doc_id")), ["pivot", "doc_id"])
         .withColumn("held", F.count("*").over(per_doc))
         .withColumn("rank", F.col("d") - F.col("held") + F.row_number().over(per_doc.orderBy("holders", "gram"))),
         "differences",
@@ -241,15 +242,18 @@ def _around_pivots(judged: DataFrame, partial: DataFrame, similarity: Fraction)
     a, b = off.numerator, off.denominator
     least = F.greatest(F.expr(f"(d * {b} + (pivot_size - size) * {a}) div {2 * b} + 1"), F.lit(1))
     least_open = F.greatest(F.expr(f"d - (size * {t.denominator - t.numerator}) div {t.numerator}"), F.lit(1))
-    some = ranked.where(F.col("rank") <= F.col("d") - least + 1).select("pivot", "gram", "doc_id", "d", "size", "held")
-    far = ranked.where(~F.col("similar") & (F.col("rank") <= F.col("d") - least_open + 1)).select(
-        "pivot", "gram", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "d", "size", "held")]
+    # Documents that links have joined already need no comparison: most near copies meet here with their whole group.
+    apart = ranked.groupBy("pivot", "gram").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first != last")
+    ahead = ranked.join(apart, ["pivot", "gram"], "left_semi")
+    some = ahead.where(F.col("rank") <= F.col("d") - least + 1).select("pivot", "gram", "doc_id", "d", "size", "held", "component")
+    far = ahead.where(~F.col("similar") & (F.col("rank") <= F.col("d") - least_open + 1)).select(
+        "pivot", "gram", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "d", "size", "held", "component")]
     )
     # Enough of both differences must be held by others at all.
     enough = f"(d + other_d) * {b} - (size + other_size) * {a} <= {2 * b} * least(held, other_held)"
     pairs = (
         some.join(far, ["pivot", "gram"])
-        .where(f"doc_id != other_doc_id AND {enough}")
+        .where(f"component != other_component AND {enough}")
         .select("pivot", "doc_id", F.col("other_doc_id").alias("other"))
         .distinct()
     )
@@ -265,6 +269,12 @@ def _around_pivots(judged: DataFrame, partial: DataFrame, similarity: Fraction)
     )
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    """Each linked document but the first of its group, as ``high``, next to that first one, as ``low``."""
+    linked = saved(links.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct(), "links")
+    return star_forest(linked)[0]
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
     """Group documents whose sets of word n-grams have at least this Jaccard similarity.
 
@@ -277,7 +287,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: Fraction = Frac
     Documents with equal sets are joined by the set's digest. Of the others,
     each is compared with the pivots it meets: the first documents that have a
     fragment in common with it. Overlaps are counted per part of the n-gram
-    order and summed per pair.
+    order and summed per pair. Documents that one pivot brings together are
+    compared with each other only if no links join them yet.
     """
     schema = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
@@ -300,11 +311,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: Fraction = Frac
     links = (
         judged.where("similar")
         .select(F.col("doc_id").alias("src"), F.col("pivot").alias("dst"))
-        .unionByName(_around_pivots(judged, partial, similarity))
         .unionByName(twins.where("doc_id != twin").select(F.col("doc_id").alias("src"), F.col("twin").alias("dst")))
     )
-    linked = saved(links.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct(), "links")
-    forest, _ = star_forest(linked)
+    groups = _groups(links)
+    further = _around_pivots(judged, partial, groups, similarity)
+    forest = _groups(further.unionByName(groups.select(F.col("high").alias("src"), F.col("low").alias("dst"))))
     return sketches.join(forest.withColumnRenamed("high", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("low", "doc_id").alias("component_id")
     )
