@@ -53,7 +53,9 @@ class DigestIndex:
         """Append the batch's new texts and return a decision per row.
 
         Columns: doc_id, digest, keep_id (the row that stays for this text),
-        group_size (rows of the batch with this text) and kept.
+        group_size (rows of the batch with this text) and kept. Adding a batch
+        again, under the same name, gives the same decisions; rows that come to it
+        later are judged like those of any other batch.
         """
         keyed = saved(
             docs.select(
@@ -79,7 +81,7 @@ class DigestIndex:
             "digest",
             "keep_id",
             "group_size",
-            ((F.col("batch") == batch) & (F.col("row") == F.col("first.row"))).alias("kept"),
+            ((F.col("batch") == batch) & F.col("keep_id").eqNullSafe(F.col("doc_id")) & (F.col("row") == F.col("first.row"))).alias("kept"),
         )
 
 

@@ -13,6 +13,7 @@ Words are runs of letters, digits and non-ASCII characters, with A-Z folded.
 
 from __future__ import annotations
 
+import json
 from math import ceil
 from typing import NamedTuple
 
@@ -68,31 +69,26 @@ def word_order(words: DataFrame, templates: tuple[Template, ...]) -> dict[str, i
     return {word: rank for rank, word in enumerate(sorted(vocabulary, key=lambda word: (found.get(word, 0), word)))}
 
 
+KEYS = "key string, label string, phrase boolean, offset int, template array<string>, half int, needed int, later array<string>"
+
+
 def prefixes(templates: tuple[Template, ...], order: dict[str, int]) -> tuple[Column, set[str]]:
     """The rarest words of each template, one of which every matching block holds: a struct for each, and the words.
 
-    ``later`` has the word itself and all that come after it in the order.
+    ``later`` has the word itself and all of the template's that come after it in
+    the order. The structs travel as one literal, as long templates have many.
     """
     rows, rare = [], set()
-    ordered = sorted(order, key=order.get)
     for template in templates:
         words = template.words()
         ranked = sorted(set(words), key=order.get)
-        needed = len(ranked) if template.containment is None else ceil(template.containment * len(ranked))
-        for word in ranked[: len(ranked) - needed + 1]:
+        phrase = template.containment is None
+        needed = len(ranked) if phrase else ceil(template.containment * len(ranked))
+        for at, word in enumerate(ranked[: len(ranked) - needed + 1]):
             rare.add(word)
-            rows.append(
-                F.struct(
-                    F.lit(word).alias("key"),
-                    F.lit(template.label).alias("label"),
-                    F.lit(template.containment is None).alias("phrase"),
-                    F.lit(words.index(word)).alias("offset"),
-                    F.array(*map(F.lit, words if template.containment is None else ranked)).alias("template"),
-                    F.lit(needed).alias("needed"),
-                    F.array(*map(F.lit, ordered[order[word] :])).alias("later"),
-                )
-            )
-    return F.array(*rows), rare
+            row = (word, template.label, phrase, words.index(word), words if phrase else ranked, len(words), needed, ranked[at:])
+            rows.append(dict(zip([column.split()[0] for column in KEYS.split(", ")], row)))
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{KEYS.replace(' ', ': ').replace(',:', ',')}>>"), rare
 
 
 def can_hold(block: Column, later: Column, needed: Column) -> Column:
@@ -110,11 +106,11 @@ def scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tupl
     Returns a row per input row: doc_id, n_words, places (where phrases stand:
     structs of the first word's number, from 0, and the label), notices (labels
     of the notices that a block holds) and containment (the largest found).
-    A block is twice as long as the longest notice, and the next one starts
-    halfway, so that a whole notice always lies in one. A null text is empty.
+    For each notice, a block is twice as long as it, and the next one starts
+    halfway, so that a whole notice always lies in one. A null text is empty,
+    repeated rows are judged apart, and an empty table gives an empty result.
     """
     templates = phrases + notices
-    half = max([len(template.words()) for template in notices], default=1)
     words = docs.select("doc_id", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0)).alias("words"))
     order = word_order(words, templates)
     rows, rare = prefixes(templates, order)
@@ -130,10 +126,11 @@ def scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tupl
     )
     start = F.col("at") - F.col("offset")
     run = lambda begin, length: F.transform(F.slice("words", F.greatest(begin, F.lit(0)) + 1, length), folded)
+    half = F.col("half")
     block = F.floor(F.col("at") / half).cast("int") * half
     held = lambda begin: F.when(
-        (F.size("words") - begin >= F.col("needed")) & can_hold(run(begin, F.lit(2 * half)), F.col("later"), F.col("needed")),
-        F.size(F.array_intersect(run(begin, F.lit(2 * half)), F.col("template"))),
+        (F.size("words") - begin >= F.col("needed")) & can_hold(run(begin, 2 * half), F.col("later"), F.col("needed")),
+        F.size(F.array_intersect(run(begin, 2 * half), F.col("template"))),
     ).otherwise(0)
     judged = places.select(
         "row",

@@ -235,3 +235,29 @@ def test_pipeline_drops_near_copies_with_few_changed_words(spark):
 def test_digest_is_of_the_text_without_white_space(spark):
     found = spark.range(1).select(digest_index.text_digest(F.lit(" a\tb\n"))).first()[0]
     assert found == hashlib.sha256(b"ab").hexdigest()
+
+
+def test_long_license_texts_are_found_by_their_share(spark):
+    # Made-up license texts of hundreds of words, whole, cut and among other words.
+    draw = random.Random(9)
+    words = [f"w{i}" for i in range(3000)]
+    texts = {name: " ".join(draw.sample(words, 800)) for name in ("first", "second")}
+    notices = tuple(licenses.Template(name, text) for name, text in texts.items())
+    share = lambda name, part: " ".join(texts[name].split()[: int(800 * part)])
+    rows = [(1, "x " * 700 + texts["first"]), (2, share("second", 0.85)), (3, share("first", 0.7)), (4, " ".join(draw.choices(words, k=900))), (5, None)]
+    rows += [(1, "x " * 700 + texts["first"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((row["doc_id"], row["notices"]) for row in licenses.scan(docs, (), notices).collect())
+    assert found == [(1, ["first"]), (1, ["first"]), (2, ["second"]), (3, []), (4, []), (5, [])]
+    assert licenses.scan(docs.limit(0), (), notices).count() == 0
+
+
+def test_a_reused_batch_name_keeps_no_copies(spark):
+    rows = [(i, text) for i, text in enumerate(["a", "b", "a b", "a"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = digest_index.new_index(docs)
+    decided = lambda some: sorted((row["doc_id"], row["keep_id"], row["kept"]) for row in index.add(some, "same").collect())
+    first = decided(docs)
+    assert first == [(0, 0, True), (1, 1, True), (2, 2, True), (3, 0, False)]
+    assert decided(docs) == first
+    assert decided(spark.createDataFrame([(9, "b"), (10, "c")], docs.schema)) == [(9, 1, False), (10, 10, True)]
