@@ -29,145 +29,271 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class WordTrie:
-    """Encodes words by byte-pair merges, sharing the work between words with a common prefix."""
+class Merges:
+    """The vocabulary's tokens by number, and which two tokens can stand next to each other.
+
+    A word is a row of letters; its last one is a letter of its own kind. Tokens
+    are known by a hash of their letters, whatever stands before them.
+    """
 
-    #: Nodes kept before the trie starts afresh; bounds memory, not results.
-    MOST_NODES = 200_000
+    _BASE = np.uint64(0xD6E8FEB86659FD93)
+    _INVERSE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
+    _LETTERS = 1 << 10
+    _ENDS = 1 << 9
+    _SLOTS = 20
 
     def __init__(self, ids: dict[str, int], merges: list[tuple[str, str]], word_end: str):
-        self.ids, self.word_end = ids, word_end
-        self.rank = {tuple(pair): i for i, pair in enumerate(merges)}
-        self.longest = max(map(len, ids))
-        self.follows: dict[tuple[str, str], bool] = {}
-        self.clear()
-
-    def clear(self) -> None:
-        self.next: list[dict[str, int]] = [{}]
-        self.last: list[str] = [""]
-
-    def merged(self, symbols: list[str]) -> list[str]:
-        """Plain byte-pair merging: the pair of lowest rank first, from the left."""
-        while len(symbols) > 1:
-            ranks = [self.rank.get(pair, len(self.rank)) for pair in zip(symbols, symbols[1:])]
-            best = min(ranks)
-            if best == len(self.rank):
-                break
-            at = ranks.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols
-
-    def symbols(self, token: str) -> list[str]:
-        if not token.endswith(self.word_end):
-            return list(token)
-        stem = token[: -len(self.word_end)]
-        return [*stem[:-1], stem[-1] + self.word_end]
-
-    def can_follow(self, before: str, token: str) -> bool:
-        """Whether merging the two tokens' text gives these two tokens again."""
-        if not before:
-            return self.merged(self.symbols(token)) == [token]
-        known = self.follows.get((before, token))
-        if known is None:
-            if len(self.follows) > self.MOST_NODES:
-                self.follows.clear()
-            known = self.merged(list(before) + self.symbols(token)) == [before, token]
-            self.follows[before, token] = known
-        return known
-
-    def last_token(self, word: str, path: list[int], end: str = "") -> str:
-        """The last token of a prefix, given the states of all shorter ones."""
-        for start in range(max(0, len(word) - self.longest), len(word)):
-            token = word[start:] + end
-            if token in self.ids and self.can_follow(self.last[path[start]], token):
-                return token
-        raise ValueError(f"the vocabulary lacks a symbol of {word!r}")
-
-    def encode(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each word. Sorted words walk the trie depth first."""
-        found = {}
-        for word in sorted(set(words)):
-            if len(self.last) > self.MOST_NODES:
-                self.clear()
-            path = [0]
-            for i, letter in enumerate(word[:-1], 1):
-                node = self.next[path[-1]].get(letter)
-                if node is None:
-                    node = len(self.last)
-                    self.next[path[-1]][letter] = node
-                    self.next.append({})
-                    self.last.append(self.last_token(word[:i], path))
-                path.append(node)
-            token = self.last_token(word, path, self.word_end)
-            tokens, at = [self.ids[token]], len(word) - len(token) + len(self.word_end)
-            while at:
-                token = self.last[path[at]]
-                tokens.append(self.ids[token])
-                at -= len(token)
-            found[word] = tokens[::-1]
-        return [found[word] for word in words]
+        self.names, self.word_end = list(ids), word_end
+        self.ids = np.array(list(ids.values()), np.int32)
+        number = {name: i for i, name in enumerate(self.names)}
+        self.number, n = number, len(number)
+        self.values = np.random.default_rng(7).integers(1, 1 << 63, self._LETTERS, dtype=np.uint64)
+        spelt = [self.letters(name) for name in self.names]
+        self.sizes = np.array([len(letters) for letters in spelt])
+        self.longest = int(self.sizes.max())
+        self.powers = self.raised(self._BASE, self.longest)
+        hashes = np.array([(self.values[letters] * self.powers[: len(letters)]).sum(dtype=np.uint64) for letters in spelt])
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        self.present = np.zeros(1 << 22, bool)
+        self.present[self.hashes >> np.uint64(42)] = True
+        # The merge that makes each token, its rank and its two parts; letters have none.
+        self.rank, self.left, self.right = np.full(n, -1), np.zeros(n, np.int64), np.zeros(n, np.int64)
+        pairs = np.array([(number[a], number[b], number[a + b]) for a, b in merges])
+        self.rank[pairs[:, 2]], self.left[pairs[:, 2]], self.right[pairs[:, 2]] = np.arange(len(pairs)), pairs[:, 0], pairs[:, 1]
+        if len(set(pairs[:, 2].tolist())) < len(pairs) or (self.rank[pairs[:, :2]].max(axis=1) >= np.arange(len(pairs))).any():
+            raise ValueError("only vocabularies that make each token by one merge of earlier tokens are supported")
+        keys = pairs[:, 0] * n + pairs[:, 1]
+        self.pair_ranks = np.argsort(keys)
+        self.pairs = keys[self.pair_ranks]
+        self.seen = np.full(1 << self._SLOTS, -1), np.zeros(1 << self._SLOTS, bool)
+        self.whole = np.ones(n, bool)
+        made = np.flatnonzero(self.rank >= 0)
+        self.whole[made] = self.stay_apart(self.left[made], self.right[made], self.rank[made])
+
+    @staticmethod
+    def raised(base: np.uint64, n: int) -> np.ndarray:
+        factors = np.full(n, base, np.uint64)
+        factors[:1] = 1
+        return np.cumprod(factors)
+
+    def letters(self, name: str) -> np.ndarray:
+        ends = name.endswith(self.word_end)
+        codes = np.array([ord(letter) for letter in (name[: -len(self.word_end)] if ends else name)])
+        codes[-1] += self._ENDS * ends
+        return codes
+
+    def tokens(self, hashes: np.ndarray) -> np.ndarray:
+        """The token with each hash, or -1."""
+        found = np.full(len(hashes), -1)
+        some = np.flatnonzero(self.present[hashes >> np.uint64(42)])
+        at = np.minimum(np.searchsorted(self.hashes, hashes[some]), len(self.hashes) - 1)
+        same = self.hashes[at] == hashes[some]
+        found[some[same]] = self.order[at[same]]
+        return found
+
+    def stay_apart(self, before: np.ndarray, after: np.ndarray, until: np.ndarray | int = 1 << 40) -> np.ndarray:
+        """Whether no merge of a rank below ``until`` joins the texts of two neighbours across their border.
+
+        The merges that made the two tokens are undone, the latest first. The parts
+        that touch at the border then must not merge before the next merge takes one
+        of them away; of equal merges the left one comes first.
+        """
+        before, after = before.copy(), after.copy()
+        left_until, right_until = np.broadcast_to(until, before.shape).copy(), np.broadcast_to(until, before.shape) - 1
+        apart, open_pairs = np.ones(len(before), bool), np.arange(len(before))
+        while len(open_pairs):
+            x, y = before[open_pairs], after[open_pairs]
+            keys = x * len(self.names) + y
+            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+            rank = np.where(self.pairs[at] == keys, self.pair_ranks[at], 1 << 41)
+            joined = (rank < left_until[open_pairs]) & (rank <= right_until[open_pairs])
+            apart[open_pairs[joined]] = False
+            latest_right = self.rank[y] >= self.rank[x]
+            going = ~joined & (np.maximum(self.rank[x], self.rank[y]) >= 0)
+            undone = open_pairs[going & latest_right]
+            right_until[undone] = self.rank[after[undone]]
+            after[undone] = self.left[after[undone]]
+            undone = open_pairs[going & ~latest_right]
+            left_until[undone] = self.rank[before[undone]]
+            before[undone] = self.right[before[undone]]
+            open_pairs = open_pairs[going]
+        return apart
+
+    def can_follow(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """Whether merging the text of both tokens gives these two again; ``before`` is -1 at the start of a word."""
+        pairs = before * len(self.names) + token
+        keys, answers = self.seen
+        slot = (pairs.astype(np.uint64) * self._BASE >> np.uint64(64 - self._SLOTS)).astype(np.int64)
+        found, new = answers[slot], (keys[slot] != pairs) & (before >= 0)
+        if new.any():
+            found[new] = self.stay_apart(before[new], token[new])
+            keys[slot[new]], answers[slot[new]] = pairs[new], found[new]
+        return np.where(before >= 0, found, True) & self.whole[token]
+
+
+class WordTrie:
+    """Encodes words by byte-pair merges, sharing the work between words with a common prefix.
+
+    Sorted words are a trie: a word continues the path of the one before it as far
+    as their letters agree. All nodes of one depth get their last token at once.
+    """
+
+    #: Words with more letters are encoded one by one, so that one long word doesn't widen the table for all.
+    WIDEST = 48
+
+    def __init__(self, merges: Merges):
+        self.merges = merges
+        self.powers = merges.raised(merges._BASE, self.WIDEST)
+        self.inverse = merges.raised(merges._INVERSE, self.WIDEST)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of distinct sorted words, one after the other, and the offset of each word in them."""
+        lengths = np.array([len(word) for word in words], np.int64)
+        short = np.flatnonzero(lengths <= self.WIDEST)
+        row, tokens = self._short_words([words[i] for i in short], lengths[short])
+        rows, found = [short[row]], [tokens]
+        for i in np.flatnonzero(lengths > self.WIDEST):
+            found.append(np.array(self._long_word(words[i])))
+            rows.append(np.full(len(found[-1]), i))
+        row, tokens = np.concatenate(rows), np.concatenate(found)
+        order = np.argsort(row, kind="stable")
+        return self.merges.ids[tokens[order]], np.searchsorted(row[order], np.arange(len(words) + 1))
+
+    def _short_words(self, words: list[str], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        merges, width = self.merges, int(lengths.max())
+        inside = np.arange(width) < lengths[:, None]
+        letters = np.zeros((len(words), width), np.int64)
+        letters[inside] = np.frombuffer("".join(words).encode("utf-16-le"), np.uint16)
+        worth = merges.values[letters] * self.powers[:width]
+        sums = np.concatenate([np.zeros((len(words), 1), np.uint64), np.cumsum(worth, axis=1)], axis=1)
+        agree = np.zeros(len(words), np.int64)
+        differ = (letters[1:] != letters[:-1]) | ~inside[1:] | ~inside[:-1]
+        agree[1:] = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+        last = np.full((len(words), width + 1), -1)
+
+        def last_tokens(rows: np.ndarray, ends: np.ndarray, sums_at_end: np.ndarray) -> np.ndarray:
+            """The last token of each row's prefix of ``ends`` letters, given those of all shorter prefixes."""
+            tokens = np.full(len(rows), -1)
+            left = np.arange(len(rows))
+            for size in range(1, min(merges.longest, width) + 1):
+                left = left[(tokens[left] < 0) & (ends[left] >= size)]
+                if not len(left):
+                    break
+                starts = ends[left] - size
+                token = merges.tokens((sums_at_end[left] - sums[rows[left], starts]) * self.inverse[starts])
+                known = np.flatnonzero(token >= 0)
+                good = known[merges.can_follow(last[rows[left[known]], starts[known]], token[known])]
+                tokens[left[good]] = token[good]
+            if (tokens < 0).any():
+                raise ValueError(f"the vocabulary lacks a symbol of {words[rows[tokens.argmin()]]!r}")
+            return tokens
+
+        for depth in range(1, width):
+            new = (agree < depth) & (lengths >= depth)
+            rows = np.flatnonzero(new)
+            last[rows, depth] = last_tokens(rows, np.full(len(rows), depth), sums[rows, depth])
+            last[:, depth] = last[np.maximum.accumulate(np.where(new, np.arange(len(words)), 0)), depth]
+        rows = np.arange(len(words))
+        final = letters[rows, lengths - 1]
+        token = last_tokens(rows, lengths, sums[rows, lengths - 1] + merges.values[final + merges._ENDS] * self.powers[lengths - 1])
+        found_rows, found, at = [rows], [token], lengths - merges.sizes[token]
+        while len(rows := rows[at[rows] > 0]):
+            token = last[rows, at[rows]]
+            found_rows.append(rows)
+            found.append(token)
+            at[rows] -= merges.sizes[token]
+        # The tokens were read back to front.
+        row, tokens = np.concatenate(found_rows[::-1]), np.concatenate(found[::-1])
+        order = np.argsort(row, kind="stable")
+        return row[order], tokens[order]
+
+    def _long_word(self, word: str) -> list[int]:
+        merges, last, follows = self.merges, [-1], {}
+        for end in range(1, len(word) + 1):
+            suffix = merges.word_end if end == len(word) else ""
+            for start in range(end - 1, max(0, end - merges.longest) - 1, -1):
+                token = merges.number.get(word[start:end] + suffix)
+                if token is None:
+                    continue
+                pair = last[start], token
+                if pair not in follows:
+                    follows[pair] = bool(merges.can_follow(np.array([pair[0]]), np.array([token]))[0])
+                if follows[pair]:
+                    last.append(token)
+                    break
+            else:
+                raise ValueError(f"the vocabulary lacks a symbol of {word[:99]!r}")
+        tokens, at = [], len(word)
+        while at:
+            tokens.append(last[at])
+            at -= int(merges.sizes[last[at]])
+        return tokens[::-1]
 
 
 class TextEncoder:
     """Encodes texts chunk by chunk; a chunk is a run of bytes other than ASCII white space."""
 
     #: Chunks whose tokens are remembered; bounds memory, not results.
-    MOST_CHUNKS = 200_000
+    MOST_CHUNKS = 400_000
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
         model = parts["model"]
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = {token["content"]: token["id"] for token in parts["added_tokens"]}
-        self.trie = WordTrie(model["vocab"], [tuple(pair) for pair in model["merges"]], model["end_of_word_suffix"])
+        vocabulary = {token: i for token, i in model["vocab"].items() if token not in self.special}
+        self.trie = WordTrie(Merges(vocabulary, [tuple(pair) for pair in model["merges"]], model["end_of_word_suffix"]))
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.known: dict[bytes, bytes] = {}
 
-    def words(self, parts: list[str]) -> list[list[str]]:
-        """The words of each part, normalised; parts without white space are handled in one call."""
-        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        normal = self.tokenizer.normalizer.normalize_str
+    def words(self, parts: list[str]) -> tuple[list[str], np.ndarray]:
+        """The normalised words of all parts, and the offset of each part in them. Parts without white space take one call."""
+        normal, cut = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
         joined = normal(" ".join(parts))
-        lengths = [len(part) for part in joined.split(" ")]
+        lengths = np.array([len(part) for part in joined.split(" ")])
         if len(lengths) != len(parts):
-            return [[word for word, _ in cut(normal(part))] for part in parts]
-        found, at, end = [[]], 0, lengths[0] if lengths else 0
-        for word, (start, _) in cut(joined):
-            while start >= end:
-                at += 1
-                end += 1 + lengths[at]
-                found.append([])
-            found[at].append(word)
-        return found + [[] for _ in range(len(parts) - len(found))]
+            found = [[word for word, _ in cut(normal(part))] for part in parts]
+            return [word for words in found for word in words], np.cumsum([0, *map(len, found)])
+        cut = cut(joined)
+        starts = np.fromiter((span[0] for _, span in cut), np.int64, len(cut))
+        return [word for word, _ in cut], np.searchsorted(starts, np.cumsum([0, *(lengths + 1)]))
+
+    def ids(self, parts: list[str]) -> list[bytes]:
+        """Token ids of each part as 32-bit numbers."""
+        if not parts:
+            return []
+        words, offsets = self.words(parts)
+        distinct = sorted(set(words))
+        found, places = self.trie.encode(distinct)
+        number = dict(zip(distinct, range(len(distinct))))
+        each = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+        sizes = np.diff(places)[each]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        data = found[np.arange(ends[-1]) + np.repeat(places[each] - ends[:-1], sizes)].astype(np.int32).tobytes()
+        cuts = (4 * ends[offsets]).tolist()
+        return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
     def add(self, chunks: set[bytes]) -> None:
-        if len(self.known) + len(chunks) > self.MOST_CHUNKS:
-            self.known.clear()
         texts = {chunk: chunk.decode() for chunk in chunks}
-        odd = {chunk for chunk, text in texts.items() if self.split_special.search(text) or len(text.split()) != 1}
+        odd = {chunk: self.split_special.split(text) for chunk, text in texts.items() if self.split_special.search(text) or len(text.split()) != 1}
         plain = [chunk for chunk in chunks if chunk not in odd]
-        cut = dict(zip(plain, self.words([texts[chunk] for chunk in plain]))) if plain else {}
-        found = iter(self.trie.encode([word for words in cut.values() for word in words]))
-        for chunk, words in cut.items():
-            self.known[chunk] = np.array([token for _ in words for token in next(found)], np.int32).tobytes()
-        for chunk in odd:
-            ids = []
-            for part in self.split_special.split(texts[chunk]):
-                if part in self.special:
-                    ids.append(self.special[part])
-                elif part:
-                    ids += [token for tokens in self.trie.encode(self.words([part])[0]) for token in tokens]
-            self.known[chunk] = np.array(ids, np.int32).tobytes()
+        self.known.update(zip(plain, self.ids([texts[chunk] for chunk in plain])))
+        parts = list({part for some in odd.values() for part in some} - self.special.keys())
+        found = dict(zip(parts, self.ids(parts))) | {name: np.int32(i).tobytes() for name, i in self.special.items()}
+        self.known.update((chunk, b"".join(map(found.__getitem__, some))) for chunk, some in odd.items())
 
     def encode(self, text: pa.Array) -> pa.Array:
         data, offsets = text_buffers(text)
         data = data.tobytes()
         texts = [data[a:b].split() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-        new = {chunk for chunks in texts for chunk in chunks if chunk not in self.known}
-        if new:
-            self.add(new)
-            if any(chunk not in self.known for chunks in texts for chunk in chunks):  # an older entry was dropped
-                self.add({chunk for chunks in texts for chunk in chunks})
+        needed = set().union(*texts)
+        new = needed - self.known.keys()
+        if len(self.known) + len(new) > self.MOST_CHUNKS:
+            self.known = {chunk: self.known[chunk] for chunk in needed - new}
+        self.add(new)
         found = [b"".join(map(self.known.__getitem__, chunks)) for chunks in texts]
         places = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in found])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(places), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -207,7 +333,7 @@ def decode(definition: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def run(ids: pa.Array) -> pa.Array:
-        tokens = encoder(definition).trie.ids | encoder(definition).special
+        tokens = parts["model"]["vocab"] | encoder(definition).special
         names = np.empty(max(tokens.values()) + 1, object)
         names[list(tokens.values())] = list(tokens)
         return pa.array([" ".join(names[some.values.to_numpy()]) if some.is_valid else "" for some in ids], pa.string())
