@@ -373,6 +373,14 @@ def stream_all_models(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def stream_incident_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents opened, changed and closed, each once, from the landing stream."""
+    from roadfeed.streaming.changes import stream_incident_changes as run
+
+    use_utc(spark)
+    return run(spark, _landing(base_dir), new_run_dir(spark, "stream_incident_changes"))
+
+
 # Transform, load and cache -------------------------------------------------------
 
 def refresh_zone_cache(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -784,6 +784,19 @@ runs AS (SELECT *, n - row_number() OVER (PARTITION BY id, icon_category, delay_
 SELECT id, min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to, icon_category, delay_category, end_time
 FROM runs GROUP BY id, run, icon_category, delay_category, end_time"""
 
+STREAM_INCIDENT_CHANGES = f"""WITH {_LANDED_INCIDENTS}, inc AS (
+  SELECT json_extract_string(e, '$.properties.id') AS id, fetched_at AS t, CAST(json_extract(e, '$.properties.iconCategory') AS BIGINT) AS icon_category,
+         CAST(json_extract(e, '$.properties.magnitudeOfDelay') AS BIGINT) AS delay_category, json_extract_string(e, '$.properties.endTime') AS end_time_text,
+         CAST(json_extract(e, '$.properties.numberOfReports') AS BIGINT) AS number_of_reports, response_id, pos
+  FROM cells JOIN ok USING (response_id)
+), seen AS (SELECT * FROM inc WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id, t ORDER BY response_id DESC, pos DESC) = 1),
+steps AS (SELECT *, (icon_category, delay_category, end_time_text, number_of_reports) AS now, lag((icon_category, delay_category, end_time_text, number_of_reports)) OVER w AS was,
+  t - lag(t) OVER w AS since, lead(t) OVER w - t AS until FROM seen WINDOW w AS (PARTITION BY id ORDER BY t))
+SELECT id, t AS changed_at, CASE WHEN since IS NULL OR since > INTERVAL 72 HOUR THEN 'opened' ELSE 'changed' END AS change,
+  icon_category, delay_category, end_time_text, number_of_reports FROM steps WHERE since IS NULL OR since > INTERVAL 72 HOUR OR now IS DISTINCT FROM was
+UNION ALL SELECT id, t + INTERVAL 72 HOUR, 'closed', icon_category, delay_category, end_time_text, number_of_reports FROM steps
+WHERE (until IS NULL OR until > INTERVAL 72 HOUR) AND t + INTERVAL 72 HOUR < (SELECT max(fetched_at) FROM tile_responses)"""
+
 _NEWEST = """incidents_data AS (SELECT * FROM main.incidents_data WHERE snapshot_date = (SELECT max(snapshot_date) FROM main.incidents_data)),
 incidents_coordinates AS (SELECT * FROM main.incidents_coordinates WHERE snapshot_date = (SELECT max(snapshot_date) FROM main.incidents_data))"""
 
@@ -858,4 +871,5 @@ BY_JOB = {
     "incident_register": INCIDENT_REGISTER,
     "incident_history": INCIDENT_HISTORY,
     "publish_named_tables": PUBLISH_NAMED_TABLES,
+    "stream_incident_changes": STREAM_INCIDENT_CHANGES,
 }

@@ -13,6 +13,7 @@ from roadfeed.plans import landings, models, reports, workflow
 from roadfeed.plans.reference_sql import BY_JOB
 from roadfeed.sources.tables import read_table
 from roadfeed.streaming import counters
+from roadfeed.streaming.changes import stream_incident_changes
 from roadfeed.streaming.landing import (
     LakeLayout,
     ingest_landings,
@@ -142,6 +143,15 @@ def test_streamed_models_equal_models_built_anew(spark, landing_parts, tmp_path)
             assert counted[date, name] == (len(rows), sum(value is not None for row in rows for value in row))
 
 
+def test_changes_are_corrected_by_late_landings(spark, landing_parts, tmp_path):
+    base, folder = landing_parts
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for part in ("part3", "part1", "replay", "part2"):
+        _copy(f"{folder}/{part}", landing)
+        found = stream_incident_changes(spark, landing, f"{tmp_path}/feed")
+    assert same_rows(spark_rows(found), duckdb_rows(base, BY_JOB["stream_incident_changes"])[1]) is None
+
+
 def test_named_tables_are_replaced_whole(spark, data_root, tmp_path):
     tables = [read_table(spark, f"{data_root}/sf0.001", name) for name in ("incidents_data", "incidents_coordinates", "zone_cache")]
     earlier = [tables[0].where("snapshot_date < '2025-01-01'"), *tables[1:]]
