@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadfeed.plans import feed, history, landings, models, periods, proximity, quality, repairs, reports, reruns, tiling, zones
+from roadfeed.plans import dashboard, feed, history, landings, models, periods, proximity, quality, repairs, reports, reruns, tiling, zones
 from roadfeed.schemas import CORRECTED_CAUSE_LABELS
 from roadfeed.session import new_run_dir, use_utc
 from roadfeed.sources import lake
@@ -547,3 +547,16 @@ def incident_history(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = history.IncidentHistory(spark, new_run_dir(spark, "incident_history"))
     stored.build(_t(spark, base_dir, "incidents_data"))
     return stored.periods()
+
+
+def split_oversized_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed tiles cut into strips that the incident API accepts, stored as the tile_list table of a new tables folder."""
+    strips = tiling.split_oversized_tiles(_t(spark, base_dir, "tile_list"))
+    lake.write_table(tiling.as_tile_list(strips), table_path(new_run_dir(spark, "split_tiles"), "tile_list"))
+    return strips
+
+
+def dashboard_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents and incident days for every filter on month, country, cause and delay class."""
+    use_utc(spark)
+    return dashboard.dashboard_totals(*_incident_tables(spark, base_dir))

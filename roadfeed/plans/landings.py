@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadfeed.sources.responses import (
-    distinct_landings,
     incident_cells,
     landed_incidents,
     unlocatable,
@@ -78,10 +77,11 @@ def replayed_landings(responses: DataFrame) -> DataFrame:
 
 
 def ingested_incidents(responses: DataFrame) -> DataFrame:
-    """Every incident of the distinct successful landings with its cell."""
-    return incident_cells(landed_incidents(distinct_landings(responses)))
+    """Every incident of the successful landings with its cell. Those of replayed
+    landings are dropped after parsing, so that no body is shuffled."""
+    return incident_cells(landed_incidents(responses)).dropDuplicates(["response_id", "pos"])
 
 
 def unlocatable_incidents(responses: DataFrame) -> DataFrame:
     """Landed incidents whose geometry gives no usable cell."""
-    return unlocatable(landed_incidents(distinct_landings(responses)))
+    return unlocatable(landed_incidents(responses)).dropDuplicates(["response_id", "pos"])

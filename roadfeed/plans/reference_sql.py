@@ -797,6 +797,21 @@ SELECT id, t AS changed_at, CASE WHEN since IS NULL OR since > INTERVAL 72 HOUR
 UNION ALL SELECT id, t + INTERVAL 72 HOUR, 'closed', icon_category, delay_category, end_time_text, number_of_reports FROM steps
 WHERE (until IS NULL OR until > INTERVAL 72 HOUR) AND t + INTERVAL 72 HOUR < (SELECT max(fetched_at) FROM tile_responses)"""
 
+SPLIT_OVERSIZED_TILES = f"""WITH {_TILE_BOUNDS},
+areas AS (SELECT *, 6371 * 6371 * radians(b[3] - b[1]) * (sin(radians(b[4])) - sin(radians(b[2]))) AS km2 FROM typed WHERE b IS NOT NULL),
+sized AS (SELECT *, greatest(1, CAST(ceil(km2 / 10000) AS BIGINT)) AS parts FROM areas)
+SELECT tile_id, part, parts, country, server, b[1] + part * (b[3] - b[1]) / parts AS min_lon, b[2] AS min_lat,
+       b[1] + (part + 1) * (b[3] - b[1]) / parts AS max_lon, b[4] AS max_lat, km2 / parts AS area_km2
+FROM sized, range(0, parts) AS r(part)"""
+
+DASHBOARD_TOTALS = f"""WITH staged AS (SELECT {_staged_cols(_CAUSE_CASE)} FROM incidents_data), {_LOCATED},
+pairs AS (SELECT CAST(date_trunc('month', start_time) AS DATE) AS month, country, incident_cause, magnitude_of_delay, id, snapshot_date
+  FROM staged JOIN located USING (id, snapshot_date))
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(country) = 0 THEN 'country' END,
+    CASE WHEN grouping(incident_cause) = 0 THEN 'incident_cause' END, CASE WHEN grouping(magnitude_of_delay) = 0 THEN 'magnitude_of_delay' END) AS filtered_by,
+  month, country, incident_cause, magnitude_of_delay, count(DISTINCT id) AS incidents, count(DISTINCT (id, snapshot_date)) AS incident_days
+FROM pairs GROUP BY CUBE (month, country, incident_cause, magnitude_of_delay)"""
+
 _NEWEST = """incidents_data AS (SELECT * FROM main.incidents_data WHERE snapshot_date = (SELECT max(snapshot_date) FROM main.incidents_data)),
 incidents_coordinates AS (SELECT * FROM main.incidents_coordinates WHERE snapshot_date = (SELECT max(snapshot_date) FROM main.incidents_data))"""
 
@@ -872,4 +887,6 @@ BY_JOB = {
     "incident_history": INCIDENT_HISTORY,
     "publish_named_tables": PUBLISH_NAMED_TABLES,
     "stream_incident_changes": STREAM_INCIDENT_CHANGES,
+    "split_oversized_tiles": SPLIT_OVERSIZED_TILES,
+    "dashboard_totals": DASHBOARD_TOTALS,
 }

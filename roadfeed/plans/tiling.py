@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadfeed.functions.sphere import EARTH_KM
 from roadfeed.operators.components import connected_components
 from roadfeed.operators.overlap import boxes_holding, overlapping_pairs
 from roadfeed.plans.zones import cell_servers
@@ -20,6 +21,11 @@ KM_PER_DEGREE_LAT = 85
 TILE_SIDE_KM = 100
 
 
+def _bbox_text() -> Column:
+    """The four bounds as a tile list writes them; the numbers read back exactly."""
+    return F.concat_ws(",", *[plain_number(F.col(bound)) for bound in BOUNDS])
+
+
 def supported_boxes(box_entries: DataFrame, supported_codes: DataFrame) -> DataFrame:
     """Typed boxes of allow-listed codes; a code listed twice still gives one
     box (a semi-join), listed codes without a box give nothing."""
@@ -133,6 +139,32 @@ def overlap_tile_groups(tile_list: DataFrame, cell_degrees: float = 0.25) -> Dat
     )
 
 
+def _area_km2(min_lon: Column, min_lat: Column, max_lon: Column, max_lat: Column) -> Column:
+    """Area of a rectangle in degrees on the sphere."""
+    return EARTH_KM**2 * F.radians(max_lon - min_lon) * (F.sin(F.radians(max_lat)) - F.sin(F.radians(min_lat)))
+
+
+def split_oversized_tiles(tile_list: DataFrame, most_km2: float = 10_000.0) -> DataFrame:
+    """Listed tiles cut from west to east into the fewest equal strips that the
+    incident API accepts. A tile within the limit stays whole; unreadable boxes
+    are left out."""
+    corners = [F.col(bound) for bound in BOUNDS]
+    parts = F.greatest(F.ceil(_area_km2(*corners) / most_km2), F.lit(1).cast("bigint"))
+    cut = _listed_rects(tile_list).withColumn("parts", parts).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    edge = lambda n: F.when(n == F.col("parts"), F.col("max_lon")).otherwise(F.col("min_lon") + n * (F.col("max_lon") - F.col("min_lon")) / F.col("parts"))
+    strips = cut.select(
+        "tile_id", "part", "parts", "country", "server",
+        edge(F.col("part")).alias("min_lon"), "min_lat", edge(F.col("part") + 1).alias("max_lon"), "max_lat",
+    )
+    return strips.withColumn("area_km2", _area_km2(*corners))
+
+
+def as_tile_list(strips: DataFrame) -> DataFrame:
+    """Strips as rows of a tile list; a strip of a cut tile gets its number behind the tile's id."""
+    name = F.when(F.col("parts") > 1, F.concat_ws("-", "tile_id", "part")).otherwise(F.col("tile_id"))
+    return strips.select(name.alias("tile_id"), "country", _bbox_text().alias("bbox"), "server")
+
+
 def productive_tiles(tile_list: DataFrame, responses: DataFrame) -> DataFrame:
     """Listed tiles whose requests ever returned at least one incident, with
     how many distinct responses did and their incident total."""
@@ -194,5 +226,4 @@ def build_tile_list(tiles: DataFrame, coordinates: DataFrame) -> DataFrame:
     fullest = F.min(F.struct((-F.col("n")).alias("fewer"), "tile_id"))
     owners = held.join(sizes, "tile_id").groupBy("lon", "lat").agg(fullest.alias("owner"), F.min("server").alias("server"))
     owned = owners.groupBy(F.col("owner.tile_id").alias("tile_id")).agg(F.min("server").alias("server"), F.count("*").alias("cells"))
-    bbox = F.concat_ws(",", *[plain_number(F.col(bound)) for bound in BOUNDS])
-    return tiles.join(owned, "tile_id").select("tile_id", "country", bbox.alias("bbox"), server_used(F.col("server")).alias("server"), "cells")
+    return tiles.join(owned, "tile_id").select("tile_id", "country", _bbox_text().alias("bbox"), server_used(F.col("server")).alias("server"), "cells")
