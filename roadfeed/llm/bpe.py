@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -261,11 +262,8 @@ class TextEncoder:
         starts = np.fromiter((span[0] for _, span in cut), np.int64, len(cut))
         return [word for word, _ in cut], np.searchsorted(starts, np.cumsum([0, *(lengths + 1)]))
 
-    def ids(self, parts: list[str]) -> list[bytes]:
-        """Token ids of each part as 32-bit numbers."""
-        if not parts:
-            return []
-        words, offsets = self.words(parts)
+    def ids(self, words: list[str], offsets: np.ndarray) -> list[bytes]:
+        """Token ids of each part of a text, as 32-bit numbers; a part's words start at its offset."""
         distinct = sorted(set(words))
         found, places = self.trie.encode(distinct)
         number = dict(zip(distinct, range(len(distinct))))
@@ -277,12 +275,17 @@ class TextEncoder:
         return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
     def add(self, chunks: set[bytes]) -> None:
-        texts = {chunk: chunk.decode() for chunk in chunks}
+        # Most chunks are ASCII letters, at times with a comma or full stop behind. Such words need no normalisation but lower case.
+        letters = [chunk for chunk in chunks if chunk.isalpha()]
+        ended = [chunk for chunk in chunks if chunk[-1:] in (b",", b".") and chunk[:-1].isalpha()]
+        words = b" ".join(letters + ended).lower().decode().replace(",", " ,").replace(".", " .").split()
+        self.known.update(zip(letters + ended, self.ids(words, np.cumsum([0] + [1] * len(letters) + [2] * len(ended)))))
+        texts = {chunk: chunk.decode() for chunk in chunks.difference(letters, ended)}
         odd = {chunk: self.split_special.split(text) for chunk, text in texts.items() if self.split_special.search(text) or len(text.split()) != 1}
-        plain = [chunk for chunk in chunks if chunk not in odd]
-        self.known.update(zip(plain, self.ids([texts[chunk] for chunk in plain])))
+        plain = [chunk for chunk in texts if chunk not in odd]
+        self.known.update(zip(plain, self.ids(*self.words([texts[chunk] for chunk in plain]))))
         parts = list({part for some in odd.values() for part in some} - self.special.keys())
-        found = dict(zip(parts, self.ids(parts))) | {name: np.int32(i).tobytes() for name, i in self.special.items()}
+        found = dict(zip(parts, self.ids(*self.words(parts)))) | {name: np.int32(i).tobytes() for name, i in self.special.items()}
         self.known.update((chunk, b"".join(map(found.__getitem__, some))) for chunk, some in odd.items())
 
     def encode(self, text: pa.Array) -> pa.Array:
@@ -331,11 +334,15 @@ def decode(definition: str) -> Callable[[Column], Column]:
     if parts["decoder"] is not None:
         raise ValueError("only vocabularies without a decoder of their own are supported")
 
+    tokens = parts["model"]["vocab"] | {token["content"]: token["id"] for token in parts["added_tokens"]}
+    names = [""] * (max(tokens.values()) + 1)
+    for name, i in tokens.items():
+        names[i] = name
+
     @F.arrow_udf("string")
     def run(ids: pa.Array) -> pa.Array:
-        tokens = parts["model"]["vocab"] | encoder(definition).special
-        names = np.empty(max(tokens.values()) + 1, object)
-        names[list(tokens.values())] = list(tokens)
-        return pa.array([" ".join(names[some.values.to_numpy()]) if some.is_valid else "" for some in ids], pa.string())
+        ids = ids.fill_null([])
+        offsets = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())]).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), pa.array(names).take(ids.flatten())), " ")
 
     return run
