@@ -5,6 +5,9 @@ it. Equal windows have equal smallest grams, so all suffixes that start with
 the same window reach the same task, as part of a stretch: neighbouring
 windows with one smallest gram. There they are sorted into a suffix array, and
 a stack scan over the common prefixes of neighbours yields the tree of repeats.
+
+Most grams stand in one document only, and what has them can't repeat. So the
+documents' grams are compared first, and only stretches of shared grams move.
 """
 
 from __future__ import annotations
@@ -14,13 +17,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadfeed.llm.tables import saved, sent_if_small
-from roadfeed.llm.words import bytes_of, pieces, run_hashes, run_starts, slices, text_buffers
+from roadfeed.llm.tables import saved
+from roadfeed.llm.words import bytes_of, list_values, mixed, pieces, run_hashes, run_starts, slices, text_buffers
 
-GRAM = 12
+GRAM = 20
 # Windows of a stretch at most, so that suffixes stay short in texts like "aaaa".
 LONGEST = 64
 # Stretches of one gram that a task takes at most; windows of more frequent grams are grouped by Spark.
@@ -54,28 +57,67 @@ def _cut_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Ar
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[places])])
 
 
+def _gram_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each text's grams, once each, with the number of stretches that have them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, offsets = text_buffers(batch.column("text"))
+            starts, _, grams = stretches(data, offsets, window)
+            row = np.searchsorted(offsets, starts, "right") - 1
+            order = np.lexsort((grams, row))
+            row, grams = row[order], grams[order]
+            first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(grams, prepend=~grams[:1]) != 0))
+            times = np.diff(first, append=len(grams))
+            columns = [batch.column("doc_id").take(pa.array(row[first])), pa.array(grams[first].view(np.int64)), pa.array(times.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "gram", "times"])
+
+    return run
+
+
+def _joined(parts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all parts, one after the other, and where each starts."""
+    parts = parts.combine_chunks().cast(pa.large_binary())
+    offsets = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset : parts.offset + len(parts) + 1]
+    return np.frombuffer(parts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def _stretch_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Stretches whose gram is in their row's list."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = text_buffers(batch.column("text"))
             starts, counts, grams = stretches(data, offsets, window)
             row = np.searchsorted(offsets, starts, "right") - 1
+            listed, owner = list_values(batch.column("grams"))
+            in_row = lambda grams, rows: grams ^ mixed(rows.astype(np.uint64) + np.uint64(1))
+            kept = np.flatnonzero(np.isin(in_row(grams, row), in_row(listed, owner)))
+            row, starts = row[kept], starts[kept]
             columns = [
                 batch.column("id").take(pa.array(row)),
                 pa.array(starts - offsets[row]),
-                pa.array(grams.view(np.int64)),
-                _cut_out(data, starts, counts + window - 1),
+                pa.array(grams[kept].view(np.int64)),
+                _cut_out(data, starts, counts[kept] + window - 1),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["id", "start", "gram", "part"])
 
     return run
 
 
-def _gram_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _window_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            grams = stretches(*text_buffers(batch.column("text")), window)[2]
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64))], ["gram"])
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1 << 13):
+                rows = pa.Table.from_batches([batch.slice(at, 1 << 13)])
+                data, offsets = _joined(rows.column("part"))
+                units = bytes_of(data, offsets)
+                starts = run_starts(units, window)
+                of = np.searchsorted(offsets, starts, "right") - 1
+                found = run_hashes(units.hashes, window)[starts]
+                places = rows.column("start").to_numpy()[of] + starts - offsets[of]
+                columns = [rows.column("id").combine_chunks().take(pa.array(of)), pa.array(places), pa.array(found.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "start", "window"])
 
     return run
 
@@ -175,37 +217,17 @@ def _whole_grams(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 21) -
 def _repeat_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_grams(batches):
-            ids, parts = rows.column("id").combine_chunks(), rows.column("part").combine_chunks().cast(pa.large_binary())
-            offsets = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset : parts.offset + len(parts) + 1]
-            data = np.frombuffer(parts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+            ids, (data, offsets) = rows.column("id").combine_chunks(), _joined(rows.column("part"))
             names = ids.field("doc_id").dictionary_encode()
             ranks = np.argsort(pc.array_sort_indices(names.dictionary).to_numpy())
             owners = ranks[names.indices.to_numpy()]
-            of, inside, length = later_repeats(data, offsets - offsets[0], owners, window)
+            of, inside, length = later_repeats(data, offsets, owners, window)
             starts = rows.column("start").to_numpy()[of] + inside
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(of)), pa.array(starts), pa.array(length)], ["id", "start", "length"])
 
     return run
 
 
-def _window_rows(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1 << 13):
-                rows = batch.slice(at, 1 << 13)
-                parts = [np.frombuffer(part.as_py(), np.uint8) for part in rows.column("part")]
-                offsets = np.concatenate([[0], np.cumsum([len(part) for part in parts])])
-                units = bytes_of(np.concatenate(parts), offsets)
-                starts = run_starts(units, window)
-                of = units.row()[starts]
-                found = run_hashes(units.hashes, window)[starts]
-                places = rows.column("start").to_numpy()[of] + starts - offsets[of]
-                columns = [rows.column("id").take(pa.array(of)), pa.array(places), rows.column("gram").take(pa.array(of))]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(found.view(np.int64))], ["id", "start", "gram", "window"])
-
-    return run
-
-
 def _without(text: str, repeats: Column) -> Column:
     @F.arrow_udf("n_bytes bigint, n_removed bigint, n_spans bigint, text binary")
     def run(texts: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -243,42 +265,43 @@ def without_repeats(docs: DataFrame, window: int = 50, crowded: int = CROWDED) -
     counts as empty. Rows of one doc_id don't cut each other; a row without
     doc_id is left whole and cuts nothing.
 
-    Copies of a whole text go first. Suffix arrays then take all grams with at
-    most ``crowded`` stretches. The windows of more frequent grams are grouped
+    Copies of a whole text go first. Suffix arrays then take all shared grams with
+    at most ``crowded`` stretches. The windows of more frequent grams are grouped
     by hash instead, so that no task has to hold them all.
     """
     schema = docs.schema["doc_id"].dataType.simpleString()
     id_type = f"id struct<doc_id: {schema}, text_id: int>"
     key = F.struct("doc_id", F.hash("text").alias("text_id"))  # tells rows of one doc_id apart
-    digest = F.unhex(F.md5(F.col("text").cast("binary")))
-    own = docs.where("doc_id IS NOT NULL").where(F.octet_length("text") >= window).select(key.alias("id"), digest.alias("digest"), "text")
-    copied = saved(
-        own.groupBy("digest").agg(F.min("id.doc_id").alias("first"), F.max("id.doc_id").alias("last")).where("first < last"), "copied-texts"
-    )
-    copied = sent_if_small(copied.select("digest", "first"))
-    distinct = own.join(copied, "digest", "left").where("first IS NULL OR id.doc_id = first").select("id", "text")
-    frequent = saved(
-        distinct.select("text").mapInArrow(_gram_rows(window), "gram bigint").groupBy("gram").count().where(F.col("count") > crowded).select("gram"),
-        "frequent-grams",
-    )
-    parts = distinct.mapInArrow(_stretch_rows(window), f"{id_type}, start bigint, gram bigint, part binary")
-    frequent = sent_if_small(frequent)
-    repeats = (
-        parts.join(frequent, "gram", "left_anti")
-        .repartition("gram")
-        .sortWithinPartitions("gram")
-        .select("id", "start", "gram", "part")
-        .mapInArrow(_repeat_rows(window), f"{id_type}, start bigint, length bigint")
-    )
-    windows = (
-        parts.join(frequent, "gram", "left_semi")
-        .select("id", "start", "gram", "part")
-        .mapInArrow(_window_rows(window), f"{id_type}, start bigint, gram bigint, window bigint")
-    )
-    firsts = windows.groupBy("gram", "window").agg(F.min("id.doc_id").alias("first"), F.max("id.doc_id").alias("last")).where("first < last")
-    again = windows.join(firsts, ["gram", "window"]).where("id.doc_id > first").select("id", "start", F.lit(window).cast("bigint").alias("length"))
-    spans = repeats.unionByName(again).groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    rows = docs.select(F.struct("*").alias("row"), key.alias("id"), digest.alias("digest"))
-    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.octet_length("row.text").cast("bigint").alias("length")))
-    known = rows.join(copied, "digest", "left").select("row", "id", (F.col("id.doc_id") > F.col("first")).alias("copy"))
-    return known.join(spans, "id", "left").select("row", _without("row.text", F.when(F.col("copy"), whole).otherwise(F.col("spans"))).alias("cut"))
+    own = docs.where("doc_id IS NOT NULL").where(F.octet_length("text") >= window)
+    own = own.select("doc_id", key.alias("id"), "text")
+    bigint = lambda value: F.lit(value).cast("bigint")
+
+    sizes = own.select("doc_id", "id", F.unhex(F.md5(F.col("text").cast("binary"))).alias("digest"), F.octet_length("text").cast("bigint").alias("length"))
+    copied = sizes.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = saved(sizes.join(copied, "digest").where("doc_id > first").select("id", bigint(0).alias("start"), "length"), "copies")
+
+    # A gram has at most one slim row per text here, and none of its texts.
+    grams = own.select("doc_id", "text").mapInArrow(_gram_rows(window), f"doc_id {schema}, gram bigint, times int")
+    same = Window.partitionBy("gram")
+    held = grams.select("doc_id", "gram", F.count("*").over(same).alias("texts"), F.sum("times").over(same).alias("times")).where("texts > 1")
+    some = lambda condition: F.collect_list(F.when(condition, F.col("gram")))
+    lists = held.groupBy("doc_id").agg(some(F.col("times") <= crowded).alias("grams"), some(F.col("times") > crowded).alias("frequent"))
+    known = copies.groupBy("id.doc_id").agg(F.collect_list("id.text_id").alias("copies"))
+    lists = saved(lists.join(known, "doc_id", "left"), "shared-grams")
+
+    listed = own.join(lists, "doc_id").where("copies IS NULL OR NOT array_contains(copies, id.text_id)").select("id", "text", "grams", "frequent")
+    stretch = f"{id_type}, start bigint, gram bigint, part binary"
+    parts = listed.drop("frequent").mapInArrow(_stretch_rows(window), stretch)
+    repeats = parts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_repeat_rows(window), f"{id_type}, start bigint, length bigint")
+
+    crowd = listed.where(F.size("frequent") > 0).select("id", "text", F.col("frequent").alias("grams"))
+    crowd = saved(crowd.mapInArrow(_stretch_rows(window), stretch).drop("gram"), "frequent-stretches")
+    # Most frequent stretches are equal, so only the first of each has to be compared window by window.
+    crowd = crowd.join(crowd.groupBy("part").agg(F.min("id.doc_id").alias("first")), "part")
+    equal = crowd.where("id.doc_id > first").select("id", "start", F.octet_length("part").cast("bigint").alias("length"))
+    windows = crowd.where("id.doc_id = first").select("id", "start", "part").mapInArrow(_window_rows(window), f"{id_type}, start bigint, window bigint")
+    firsts = windows.groupBy("window").agg(F.min("id.doc_id").alias("first"), F.max("id.doc_id").alias("last")).where("first < last")
+    again = windows.join(firsts, "window").where("id.doc_id > first").select("id", "start", bigint(window).alias("length"))
+    spans = repeats.unionByName(again).unionByName(equal).unionByName(copies).groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("id"))
+    return rows.join(spans, "id", "left").select("row", _without("row.text", F.col("spans")).alias("cut"))
