@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadfeed.plans import dashboard, feed, history, landings, models, periods, proximity, quality, repairs, reports, reruns, tiling, zones
+from roadfeed.plans import dashboard, feed, history, landings, models, periods, proximity, quality, repairs, reports, reruns, road_map, tiling, zones
 from roadfeed.schemas import CORRECTED_CAUSE_LABELS
 from roadfeed.session import new_run_dir, use_utc
 from roadfeed.sources import lake
@@ -560,3 +560,8 @@ def dashboard_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incidents and incident days for every filter on month, country, cause and delay class."""
     use_utc(spark)
     return dashboard.dashboard_totals(*_incident_tables(spark, base_dir))
+
+
+def affected_road_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kilometres of road that incidents affected in each cell, along their whole course."""
+    return road_map.affected_road_map(_landed(spark, base_dir))

@@ -140,7 +140,7 @@ def geocoder_request(row: dict) -> dict:
     }
 
 
-def _ship_by_value(*functions: Callable) -> None:
+def ship_by_value(*functions: Callable) -> None:
     """Send the request code and the transport with each task, so executors
     need not have this package installed."""
     for f in (request_with_policy, *functions):
@@ -167,7 +167,7 @@ def fetch_tiles(
     A tile without request_bbox is not asked for and lands as failed, with no attempts.
     Every call numbers its responses anew.
     """
-    _ship_by_value(send)
+    ship_by_value(send)
     keyed = tiles.withColumn("snapshot_date", F.lit(snapshot_date)).withColumn(
         "response_id", F.abs(F.xxhash64("tile_id", "snapshot_date", F.lit(_now())))
     ).withColumn("server_used", server_used(F.col("server")))
@@ -200,7 +200,7 @@ def geocode_cells(
     """One reply row per requested cell, shaped like recorded geocoder
     replies. ``cells`` needs lon, lat, server and endpoint."""
 
-    _ship_by_value(send)
+    ship_by_value(send)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
