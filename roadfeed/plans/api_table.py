@@ -6,9 +6,9 @@
 Requests are sent only for the tiles that the ``tiles`` option names, or for the
 whole list without it. The number of partitions caps how many run at once.
 
-Conditions on the loaded rows don't limit the requests: Spark keeps one set of
-pushed conditions per loaded table, so a query that reads the table twice under
-different conditions would get wrong rows.
+Conditions on the loaded rows don't limit the requests. If the source took such
+conditions, a query that reads one loaded table twice under different ones would
+get the rows of the last one only.
 """
 
 from __future__ import annotations
