@@ -166,10 +166,10 @@ class WordTrie:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         merges, width = self.merges, int(lengths.max())
         inside = np.arange(width) < lengths[:, None]
-        letters = np.zeros((len(words), width), np.int64)
+        letters = np.zeros((len(words), width), np.uint16)
         letters[inside] = np.frombuffer("".join(words).encode("utf-16-le"), np.uint16)
-        worth = merges.values[letters] * self.powers[:width]
-        sums = np.concatenate([np.zeros((len(words), 1), np.uint64), np.cumsum(worth, axis=1)], axis=1)
+        sums = np.zeros((len(words), width + 1), np.uint64)
+        np.cumsum(merges.values[letters] * self.powers[:width], axis=1, out=sums[:, 1:])
         agree = np.zeros(len(words), np.int64)
         differ = (letters[1:] != letters[:-1]) | ~inside[1:] | ~inside[:-1]
         agree[1:] = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
@@ -234,6 +234,12 @@ class WordTrie:
         return tokens[::-1]
 
 
+#: The last letter of the Latin blocks that are in composed form already.
+LATIN = "\u024f"
+#: Byte-level vocabularies write a byte as the letter with its number; those without a visible one get letters from U+0122 on.
+BYTE_LETTERS = {byte: 0x122 + byte - 0x80 for byte in range(0x80, 0xA1)} | {0xAD: 0x143}
+
+
 class TextEncoder:
     """Encodes texts chunk by chunk; a chunk is a run of bytes other than ASCII white space."""
 
@@ -275,12 +281,20 @@ class TextEncoder:
         return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
     def add(self, chunks: set[bytes]) -> None:
-        # Most chunks are ASCII letters, at times with a comma or full stop behind. Such words need no normalisation but lower case.
+        # Most chunks are Latin letters, at times with a comma or full stop behind. Such words need no normalisation but lower case.
         letters = [chunk for chunk in chunks if chunk.isalpha()]
         ended = [chunk for chunk in chunks if chunk[-1:] in (b",", b".") and chunk[:-1].isalpha()]
-        words = b" ".join(letters + ended).lower().decode().replace(",", " ,").replace(".", " .").split()
-        self.known.update(zip(letters + ended, self.ids(words, np.cumsum([0] + [1] * len(letters) + [2] * len(ended)))))
         texts = {chunk: chunk.decode() for chunk in chunks.difference(letters, ended)}
+        for chunk, text in texts.items():
+            ends = text[-1:] in (",", ".")
+            word = (text[:-1] if ends else text).lower()
+            if word.isalpha() and max(word) <= LATIN:
+                (ended if ends else letters).append(chunk)
+        words = b" ".join(letters + ended).decode().lower().encode().decode("latin-1").translate(BYTE_LETTERS)
+        words = words.replace(",", " ,").replace(".", " .").split()
+        self.known.update(zip(letters + ended, self.ids(words, np.cumsum([0] + [1] * len(letters) + [2] * len(ended)))))
+        for chunk in texts.keys() & self.known.keys():
+            del texts[chunk]
         odd = {chunk: self.split_special.split(text) for chunk, text in texts.items() if self.split_special.search(text) or len(text.split()) != 1}
         plain = [chunk for chunk in texts if chunk not in odd]
         self.known.update(zip(plain, self.ids(*self.words([texts[chunk] for chunk in plain]))))
@@ -322,7 +336,7 @@ def encode(definition: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("array<int>")
     def run(text: pa.Array) -> pa.Array:
-        found = [encoder(definition).encode(text.slice(start, end - start)) for start, end in pieces(text)]
+        found = [encoder(definition).encode(text.slice(start, end - start)) for start, end in pieces(text, 1 << 22)]
         return pa.concat_arrays(found)
 
     return run

@@ -8,6 +8,7 @@ import re
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -261,3 +262,14 @@ def test_a_reused_batch_name_keeps_no_copies(spark):
     assert first == [(0, 0, True), (1, 1, True), (2, 2, True), (3, 0, False)]
     assert decided(docs) == first
     assert decided(spark.createDataFrame([(9, "b"), (10, "c")], docs.schema)) == [(9, 1, False), (10, 10, True)]
+
+
+def test_word_tokens_of_latin_letters_and_marks_equal_the_library():
+    definition = bpe.vocabulary_file("word_bpe_49k.json")
+    library = tokenizers.Tokenizer.from_str(definition)
+    letters = [chr(code) for code in range(0x20, 0x370)] + ["Å", "日", ",", ".", " "]
+    draw = random.Random(1)
+    rows = ["".join(draw.choices(letters, k=draw.randrange(1, 30))) for _ in range(3000)]
+    rows += [part for letter in letters for part in (letter, f"{letter}.", f"a{letter}b, x{letter}.. {letter},")]
+    found = bpe.encoder(definition).encode(pa.array(rows)).to_pylist()
+    assert found == [library.encode(row, add_special_tokens=False).ids for row in rows]
