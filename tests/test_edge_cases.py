@@ -394,3 +394,23 @@ def test_daily_run_again_replaces_its_day(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert run([])[1] == set()
+
+
+def test_dashboard_totals_merge_an_id_before_they_are_multiplied(spark):
+    import re
+
+    from roadfeed.plans.dashboard import dashboard_totals
+    from roadfeed.schemas import INCIDENTS_COORDINATES, INCIDENTS_DATA, ZONES
+
+    # Reports made up for the test: "a" has one cause on two days and another on the second; "b" is reported twice on one day.
+    days = [dt.date(2025, 3, 1), dt.date(2025, 3, 2)]
+    reports = [("a", 1, days[0]), ("a", 1, days[1]), ("a", 6, days[1]), ("b", 1, days[0]), ("b", 1, days[0])]
+    values = [{"id": i, "iconCategory": cause, "startTime": "2025-03-01T08:00:00Z", "snapshot_date": day} for i, cause, day in reports]
+    data = spark.createDataFrame([tuple(v.get(name) for name in INCIDENTS_DATA.fieldNames()) for v in values], INCIDENTS_DATA)
+    cells = spark.createDataFrame([(i, "EU", None, None, day) for i, _, day in reports], INCIDENTS_COORDINATES)
+    totals = dashboard_totals(data, cells, spark.createDataFrame([], ZONES))
+    rows = {(r["filtered_by"], r["incident_cause"]): (r["incidents"], r["incident_days"]) for r in totals.collect()}
+    assert rows["", None] == (2, 3)
+    assert sorted(v for (by, _), v in rows.items() if by == "incident_cause") == [(1, 1), (2, 3)]
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(filtered_by[^)]*\bid#", plan)
