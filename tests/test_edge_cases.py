@@ -335,6 +335,20 @@ def test_only_whole_json_bodies_count(spark):
     assert plan.count("_end,BooleanType") == 1
 
 
+def test_each_incident_is_parsed_once(spark):
+    from roadfeed.plans import landings
+    from roadfeed.schemas import TILE_RESPONSES
+
+    # Incidents made up for the test: with a cell, without any number, and without geometry.
+    body = """{"incidents":[{"geometry":{"coordinates":[[1,2],[3,4]]},"properties":{"id":"a"}},
+        {"geometry":{"coordinates":[[],[]]},"properties":{"id":"b"}}, {"properties":{"id":"c"}}]}"""
+    found = landings.unlocatable_incidents(spark.createDataFrame([_landing(1, body)], TILE_RESPONSES))
+    assert {(r["id"], r["vertices"]) for r in found.collect()} >= {("b", 2)}
+    assert "a" not in {r["id"] for r in found.collect()}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("StructField(geometry") == 1
+
+
 def test_replays_differ_by_microseconds(spark):
     from roadfeed.plans import landings
     from roadfeed.schemas import TILE_RESPONSES
