@@ -115,6 +115,14 @@ def test_daily_refresh_stream_equals_batch(spark, landing_parts):
     assert same_rows(spark_rows(streamed), spark_rows(batch.select(*streamed.columns))) is None
 
 
+def test_parsed_incidents_are_stored_without_their_course(spark, landing_parts):
+    base, folder = landing_parts
+    layout = LakeLayout(tempfile.mkdtemp(prefix="lake-"))
+    ingest_landings(spark, f"{folder}/part1", layout)
+    stored = spark.read.parquet(layout.parsed)
+    assert "vertices" not in stored.columns and stored.schema["incident"].dataType.fieldNames() == ["type", "properties"]
+
+
 def test_streamed_models_equal_models_built_anew(spark, landing_parts, tmp_path):
     base, folder = landing_parts
     landing = tempfile.mkdtemp(prefix="landing-")
