@@ -115,6 +115,18 @@ def test_daily_refresh_stream_equals_batch(spark, landing_parts):
     assert same_rows(spark_rows(streamed), spark_rows(batch.select(*streamed.columns))) is None
 
 
+def test_only_replayed_bodies_are_shuffled(spark, tmp_path):
+    from roadfeed.sources.responses import distinct_bodies
+
+    # Made-up landings: 2 and the null id are replayed.
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "d"), (None, "d")], "response_id bigint, body string")
+    rows.write.parquet(f"{tmp_path}/rows")
+    found = distinct_bodies(spark.read.parquet(f"{tmp_path}/rows"))
+    assert sorted(r["body"] for r in found.collect()) == ["a", "b", "c", "d"]
+    once = found.where("response_id = 1")
+    assert "LeftAnti" in _plan(once)
+
+
 def test_parsed_incidents_are_stored_without_their_course(spark, landing_parts):
     base, folder = landing_parts
     layout = LakeLayout(tempfile.mkdtemp(prefix="lake-"))
