@@ -293,6 +293,7 @@ def without_repeats(docs: DataFrame, window: int = 50, crowded: int = CROWDED) -
     stretch = f"{id_type}, start bigint, gram bigint, part binary"
     parts = listed.drop("frequent").mapInArrow(_stretch_rows(window), stretch)
     repeats = parts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_repeat_rows(window), f"{id_type}, start bigint, length bigint")
+    repeats = saved(repeats, "repeats")
 
     crowd = listed.where(F.size("frequent") > 0).select("id", "text", F.col("frequent").alias("grams"))
     crowd = saved(crowd.mapInArrow(_stretch_rows(window), stretch).drop("gram"), "frequent-stretches")
