@@ -94,9 +94,9 @@ def new_index(docs: DataFrame, doc_id: str = "doc_id") -> DigestIndex:
 
 def without_copies(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text is new to the index: one row per text."""
-    kept = index.add(docs, batch).filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_digest("text").alias("digest"))
-    found = rows.join(kept, (F.col("digest") == F.col("kept_digest")) & F.col("id").eqNullSafe(F.col("kept_id")))
-    # Rows that repeat an id and its text are neighbours after the join.
-    one = Window.partitionBy("digest", "id").orderBy("digest")
+    kept = index.add(docs, batch).filter("kept").select(F.struct("digest", F.col("doc_id").alias("id")).alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), F.struct(text_digest("text").alias("digest"), F.col("doc_id").alias("id")).alias("key"))
+    found = rows.join(kept, "key")
+    # Rows that repeat an id and its text are neighbours after the join, so the texts move once.
+    one = Window.partitionBy("key").orderBy("key")
     return found.withColumn("copy", F.row_number().over(one)).filter("copy = 1").select("row.*")
