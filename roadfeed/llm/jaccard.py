@@ -51,7 +51,7 @@ class SizeClasses:
     its sets can differ in, so that similar sets agree on several of them.
     """
 
-    SPARE = Fraction(5, 4)
+    SPARE = Fraction(2)
 
     def __init__(self, similarity: Fraction):
         self.similarity = similarity
@@ -162,8 +162,10 @@ def _grams(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 def _meetings(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """Distinct sets that agree on a fragment, each next to the first document that has it.
 
-    A document is left out if earlier ones have fewer of its fragments than a
-    similar document would. ``crowded`` tells whether others may have a fragment too.
+    Two similar documents have at least ``agreed`` fragments in common. So each
+    can leave out its ``agreed`` - 1 most frequent ones, and they still meet by
+    the rarest that they share. Documents that share only what many others have
+    too don't meet. ``crowded`` tells whether others may have a fragment too.
     """
     ranges = F.array(
         F.struct(F.lit(0).alias("range"), F.col("own_agreed").alias("agreed"), F.col("own").alias("signatures")),
@@ -176,19 +178,26 @@ def _meetings(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     )
     shared = saved(
         held.groupBy("signature")
-        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
-        .where("pivot < last")
-        .select("signature", "pivot", (F.col("holders") > 2).alias("crowded")),
+        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
+        .where("first < last")
+        .select("signature", "holders"),
         "shared-fragments",
     )
-    met = (
+    frequent_first = Window.partitionBy("doc_id", "range").orderBy(F.desc("holders"), "signature")
+    rare = saved(
         held.join(shared, "signature")
-        .where("doc_id != pivot")
-        .groupBy("doc_id", "range", "agreed", "pivot")
-        .agg(F.count("*").alias("fragments"), F.max("crowded").alias("crowded"))
-        .withColumn("fragments", F.sum("fragments").over(Window.partitionBy("doc_id", "range")))
-        .where("fragments >= agreed")
+        .withColumn("place", F.row_number().over(frequent_first))
+        .where("place >= agreed")
+        .select("doc_id", "signature"),
+        "rare-fragments",
+    )
+    pivots = (
+        rare.groupBy("signature")
+        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
+        .where("pivot < last")
+        .select("signature", "pivot", (F.col("holders") > 2).alias("crowded"))
     )
+    met = rare.join(pivots, "signature").where("doc_id != pivot").groupBy("doc_id", "pivot").agg(F.max("crowded").alias("crowded"))
     twins = sets.select("doc_id", "twin")
     return (
         met.join(twins, "doc_id")
