@@ -1,10 +1,13 @@
 """Text operators against brute force, exact round trips and held-out accuracy, on rows made up for the tests."""
 
 import collections
+import glob
 import hashlib
 import os
 import random
 import re
+import tempfile
+import time
 from fractions import Fraction
 
 import numpy as np
@@ -14,7 +17,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from roadfeed.llm import bpe, chat, digest_index, jaccard, licenses, packing, passages, quality, repeats, toxicity
+from roadfeed.llm import bpe, chat, digest_index, jaccard, licenses, packing, passages, quality, repeats, tables, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, key int"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -273,3 +276,15 @@ def test_word_tokens_of_latin_letters_and_marks_equal_the_library():
     rows += [part for letter in letters for part in (letter, f"{letter}.", f"a{letter}b, x{letter}.. {letter},")]
     found = bpe.encoder(definition).encode(pa.array(rows)).to_pylist()
     assert found == [library.encode(row, add_special_tokens=False).ids for row in rows]
+
+
+def test_saved_rows_leave_no_shuffle_files(spark):
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())
+    files = lambda: set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data"))
+    before = files()
+    rows = tables.saved(spark.range(1000).repartition(4, "id"), "numbers")
+    until = time.time() + 20
+    while files() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not files() - before
+    assert rows.count() == 1000
