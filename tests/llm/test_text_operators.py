@@ -236,6 +236,21 @@ def test_pipeline_drops_near_copies_with_few_changed_words(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
 
 
+def test_copies_of_one_text_meet_at_that_text(spark, monkeypatch):
+    # Made-up words. Each copy has other words changed; few are similar to each other, most to the text itself.
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(300)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 121):
+        changed = set(draw.sample(range(300), 4 + i % 9))
+        rows.append((i, " ".join(f"x{i}-{k}" if k in changed else word for k, word in enumerate(base))))
+    written = {}
+    monkeypatch.setattr(jaccard, "saved", lambda rows, name: written.setdefault(name, tables.saved(rows, name)))
+    jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, Fraction(9, 10))
+    # Were they compared at every copy, their differences would grow with the square of their number.
+    assert written["differences"].count() < 200 * len(rows)
+
+
 def test_digest_is_of_the_text_without_white_space(spark):
     found = spark.range(1).select(digest_index.text_digest(F.lit(" a\tb\n"))).first()[0]
     assert found == hashlib.sha256(b"ab").hexdigest()
