@@ -1,6 +1,7 @@
 """Byte-pair encoding of whole text columns with a published word vocabulary.
 
-The text is normalised and cut into words by the ``tokenizers`` library. The
+Text of ASCII and Western European letters is cut into words here, for a whole
+column at once; the ``tokenizers`` library normalises and cuts the rest. The
 merges are done here: distinct words go into a trie, and each node keeps the
 last token of the encoding of its prefix. That token follows from the states
 above it, so a prefix that many words share is encoded once, and a word's
@@ -30,26 +31,52 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+#: Byte-level vocabularies write a byte as the letter with its number; bytes without a visible one get letters from U+0100 on.
+VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTES = np.zeros(1 << 16, np.uint8)
+BYTES[VISIBLE] = VISIBLE
+BYTES[0x100 : 0x200 - len(VISIBLE)] = np.setdiff1d(np.arange(256), VISIBLE)
+
+
+def as_bytes(words: list[str]) -> pa.Array:
+    """Words in the letters of a byte-level vocabulary, as the bytes that they stand for."""
+    letters = BYTES[np.frombuffer("".join(words).encode("utf-16-le"), np.uint16)]
+    return byte_strings(letters, np.fromiter(map(len, words), np.int64, len(words)))
+
+
+def byte_strings(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Strings of the given lengths that stand one after the other in ``data``."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def filled(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` from each start, one after the other."""
+    ends = np.cumsum(lengths)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
+
+
 class Merges:
     """The vocabulary's tokens by number, and which two tokens can stand next to each other.
 
-    A word is a row of letters; its last one is a letter of its own kind. Tokens
+    A word is a row of bytes; its last one is a letter of its own kind. Tokens
     are known by a hash of their letters, whatever stands before them.
     """
 
     _BASE = np.uint64(0xD6E8FEB86659FD93)
     _INVERSE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
-    _LETTERS = 1 << 10
-    _ENDS = 1 << 9
+    _LETTERS = 1 << 9
+    _ENDS = 1 << 8
     _SLOTS = 20
 
     def __init__(self, ids: dict[str, int], merges: list[tuple[str, str]], word_end: str):
         self.names, self.word_end = list(ids), word_end
         self.ids = np.array(list(ids.values()), np.int32)
         number = {name: i for i, name in enumerate(self.names)}
-        self.number, n = number, len(number)
+        n = len(number)
         self.values = np.random.default_rng(7).integers(1, 1 << 63, self._LETTERS, dtype=np.uint64)
         spelt = [self.letters(name) for name in self.names]
+        self.number = {tuple(letters.tolist()): i for i, letters in enumerate(spelt)}
         self.sizes = np.array([len(letters) for letters in spelt])
         self.longest = int(self.sizes.max())
         self.powers = self.raised(self._BASE, self.longest)
@@ -80,7 +107,7 @@ class Merges:
 
     def letters(self, name: str) -> np.ndarray:
         ends = name.endswith(self.word_end)
-        codes = np.array([ord(letter) for letter in (name[: -len(self.word_end)] if ends else name)])
+        codes = BYTES[[ord(letter) for letter in (name[: -len(self.word_end)] if ends else name)]].astype(np.int64)
         codes[-1] += self._ENDS * ends
         return codes
 
@@ -148,61 +175,69 @@ class WordTrie:
         self.powers = merges.raised(merges._BASE, self.WIDEST)
         self.inverse = merges.raised(merges._INVERSE, self.WIDEST)
 
-    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of distinct sorted words, one after the other, and the offset of each word in them."""
-        lengths = np.array([len(word) for word in words], np.int64)
-        short = np.flatnonzero(lengths <= self.WIDEST)
-        row, tokens = self._short_words([words[i] for i in short], lengths[short])
-        rows, found = [short[row]], [tokens]
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of distinct words, and where each word's ids start and how many it has."""
+        data, offsets = text_buffers(words)
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        order = pc.array_sort_indices(words).to_numpy().astype(np.int64)
+        order = order[lengths[order] <= self.WIDEST]
+        row, tokens = self._short_words(data, starts[order], lengths[order])
+        rows, found = [order[row]], [tokens]
         for i in np.flatnonzero(lengths > self.WIDEST):
-            found.append(np.array(self._long_word(words[i])))
+            found.append(np.array(self._long_word(data[offsets[i] : offsets[i + 1]].tolist())))
             rows.append(np.full(len(found[-1]), i))
         row, tokens = np.concatenate(rows), np.concatenate(found)
-        order = np.argsort(row, kind="stable")
-        return self.merges.ids[tokens[order]], np.searchsorted(row[order], np.arange(len(words) + 1))
-
-    def _short_words(self, words: list[str], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not words:
+        # Each word's tokens stand together, so its first place and their number tell them all.
+        first = np.flatnonzero(np.diff(row, prepend=-1))
+        at, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        at[row[first]], sizes[row[first]] = first, np.diff(first, append=len(row))
+        return self.merges.ids[tokens], at, sizes
+
+    def _short_words(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of sorted words, and the word of each. Tables have a row for each depth, so that one depth is read in one go."""
+        if not len(starts):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        merges, width = self.merges, int(lengths.max())
-        inside = np.arange(width) < lengths[:, None]
-        letters = np.zeros((len(words), width), np.uint16)
-        letters[inside] = np.frombuffer("".join(words).encode("utf-16-le"), np.uint16)
-        sums = np.zeros((len(words), width + 1), np.uint64)
-        np.cumsum(merges.values[letters] * self.powers[:width], axis=1, out=sums[:, 1:])
-        agree = np.zeros(len(words), np.int64)
-        differ = (letters[1:] != letters[:-1]) | ~inside[1:] | ~inside[:-1]
-        agree[1:] = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
-        last = np.full((len(words), width + 1), -1)
+        merges, width, n = self.merges, int(lengths.max()), len(starts)
+        last, sums = np.full((width, n), -1, np.int32), np.zeros((width, n), np.uint64)
 
         def last_tokens(rows: np.ndarray, ends: np.ndarray, sums_at_end: np.ndarray) -> np.ndarray:
             """The last token of each row's prefix of ``ends`` letters, given those of all shorter prefixes."""
             tokens = np.full(len(rows), -1)
             left = np.arange(len(rows))
             for size in range(1, min(merges.longest, width) + 1):
-                left = left[(tokens[left] < 0) & (ends[left] >= size)]
                 if not len(left):
                     break
-                starts = ends[left] - size
-                token = merges.tokens((sums_at_end[left] - sums[rows[left], starts]) * self.inverse[starts])
+                places = ends[left] - size
+                token = merges.tokens((sums_at_end[left] - sums[places, rows[left]]) * self.inverse[places])
                 known = np.flatnonzero(token >= 0)
-                good = known[merges.can_follow(last[rows[left[known]], starts[known]], token[known])]
+                good = known[merges.can_follow(last[places[known], rows[left[known]]].astype(np.int64), token[known])]
                 tokens[left[good]] = token[good]
+                left = left[(tokens[left] < 0) & (ends[left] > size)]
             if (tokens < 0).any():
-                raise ValueError(f"the vocabulary lacks a symbol of {words[rows[tokens.argmin()]]!r}")
+                word = rows[tokens.argmin()]
+                raise ValueError(f"the vocabulary lacks a symbol of {data[starts[word] :][: lengths[word]].tobytes()!r}")
             return tokens
 
+        # Words that go on beyond this depth, and which of them share so many letters with the word before.
+        shared = np.ones(n, bool)
+        shared[0] = False
+        inside = lengths > 0
         for depth in range(1, width):
-            new = (agree < depth) & (lengths >= depth)
+            shared[1:] &= inside[:-1]
+            inside = lengths > depth
+            letters = data[starts + np.minimum(depth, lengths) - 1]
+            shared[1:] &= (letters[1:] == letters[:-1]) & inside[:-1]
+            sums[depth] = sums[depth - 1] + merges.values[letters] * self.powers[depth - 1]
+            new = inside & ~shared
             rows = np.flatnonzero(new)
-            last[rows, depth] = last_tokens(rows, np.full(len(rows), depth), sums[rows, depth])
-            last[:, depth] = last[np.maximum.accumulate(np.where(new, np.arange(len(words)), 0)), depth]
-        rows = np.arange(len(words))
-        final = letters[rows, lengths - 1]
-        token = last_tokens(rows, lengths, sums[rows, lengths - 1] + merges.values[final + merges._ENDS] * self.powers[lengths - 1])
+            last[depth, rows] = last_tokens(rows, np.full(len(rows), depth), sums[depth, rows])
+            last[depth] = last[depth, np.maximum.accumulate(np.where(new, np.arange(n), 0))]
+        rows = np.arange(n)
+        final = data[starts + lengths - 1].astype(np.int64)
+        token = last_tokens(rows, lengths, sums[lengths - 1, rows] + merges.values[final + merges._ENDS] * self.powers[lengths - 1])
         found_rows, found, at = [rows], [token], lengths - merges.sizes[token]
         while len(rows := rows[at[rows] > 0]):
-            token = last[rows, at[rows]]
+            token = last[at[rows], rows]
             found_rows.append(rows)
             found.append(token)
             at[rows] -= merges.sizes[token]
@@ -211,12 +246,12 @@ class WordTrie:
         order = np.argsort(row, kind="stable")
         return row[order], tokens[order]
 
-    def _long_word(self, word: str) -> list[int]:
+    def _long_word(self, word: list[int]) -> list[int]:
         merges, last, follows = self.merges, [-1], {}
+        word[-1] += merges._ENDS
         for end in range(1, len(word) + 1):
-            suffix = merges.word_end if end == len(word) else ""
             for start in range(end - 1, max(0, end - merges.longest) - 1, -1):
-                token = merges.number.get(word[start:end] + suffix)
+                token = merges.number.get(tuple(word[start:end]))
                 if token is None:
                     continue
                 pair = last[start], token
@@ -226,7 +261,7 @@ class WordTrie:
                     last.append(token)
                     break
             else:
-                raise ValueError(f"the vocabulary lacks a symbol of {word[:99]!r}")
+                raise ValueError(f"the vocabulary lacks a symbol of {bytes(letter % 256 for letter in word[:99])!r}")
         tokens, at = [], len(word)
         while at:
             tokens.append(last[at])
@@ -234,17 +269,23 @@ class WordTrie:
         return tokens[::-1]
 
 
-#: The last letter of the Latin blocks that are in composed form already.
-LATIN = "\u024f"
-#: Byte-level vocabularies write a byte as the letter with its number; those without a visible one get letters from U+0122 on.
-BYTE_LETTERS = {byte: 0x122 + byte - 0x80 for byte in range(0x80, 0xA1)} | {0xAD: 0x143}
+#: Kinds of bytes. Words are runs of letters, single digits, or runs of other signs.
+WHITE, LETTER, DIGIT, SIGN, OTHER = range(5)
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[:128] = [LETTER if chr(i).isalpha() else DIGIT if chr(i).isdigit() else WHITE if chr(i) in " \t\n\v\f\r" else SIGN for i in range(128)]
+KINDS[ord("'")] = OTHER  # it can start a word of its own, such as 's
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+#: The first byte of the letters from U+00C0 to U+00FF, and the second one of the two signs among them.
+WESTERN, NO_LETTERS = 0xC3, (0x97, 0xB7)
 
 
 class TextEncoder:
-    """Encodes texts chunk by chunk; a chunk is a run of bytes other than ASCII white space."""
+    """Encodes columns of text; each distinct word of a column is encoded once.
 
-    #: Chunks whose tokens are remembered; bounds memory, not results.
-    MOST_CHUNKS = 400_000
+    A chunk is a run of bytes other than ASCII white space. Chunks with other
+    letters than Western European ones, apostrophes or special tokens are cut into words by the library.
+    """
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
@@ -254,7 +295,8 @@ class TextEncoder:
         vocabulary = {token: i for token, i in model["vocab"].items() if token not in self.special}
         self.trie = WordTrie(Merges(vocabulary, [tuple(pair) for pair in model["merges"]], model["end_of_word_suffix"]))
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.known: dict[bytes, bytes] = {}
+        self.kinds = KINDS.copy()
+        self.kinds[[name.encode()[0] for name in self.special]] = OTHER
 
     def words(self, parts: list[str]) -> tuple[list[str], np.ndarray]:
         """The normalised words of all parts, and the offset of each part in them. Parts without white space take one call."""
@@ -268,59 +310,76 @@ class TextEncoder:
         starts = np.fromiter((span[0] for _, span in cut), np.int64, len(cut))
         return [word for word, _ in cut], np.searchsorted(starts, np.cumsum([0, *(lengths + 1)]))
 
-    def ids(self, words: list[str], offsets: np.ndarray) -> list[bytes]:
-        """Token ids of each part of a text, as 32-bit numbers; a part's words start at its offset."""
-        distinct = sorted(set(words))
-        found, places = self.trie.encode(distinct)
-        number = dict(zip(distinct, range(len(distinct))))
-        each = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        sizes = np.diff(places)[each]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        data = found[np.arange(ends[-1]) + np.repeat(places[each] - ends[:-1], sizes)].astype(np.int32).tobytes()
-        cuts = (4 * ends[offsets]).tolist()
+    def ids(self, words: list[str], offsets: np.ndarray) -> list[np.ndarray]:
+        """Token ids of each part of a text; a part's words start at its offset."""
+        distinct = as_bytes(words).dictionary_encode()
+        found, starts, sizes = self.trie.encode(distinct.dictionary)
+        each = distinct.indices.to_numpy()
+        data = filled(found, starts[each], sizes[each])
+        cuts = np.concatenate([[0], np.cumsum(sizes[each])])[offsets].tolist()
         return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
-    def add(self, chunks: set[bytes]) -> None:
-        # Most chunks are Latin letters, at times with a comma or full stop behind. Such words need no normalisation but lower case.
-        letters = [chunk for chunk in chunks if chunk.isalpha()]
-        ended = [chunk for chunk in chunks if chunk[-1:] in (b",", b".") and chunk[:-1].isalpha()]
-        texts = {chunk: chunk.decode() for chunk in chunks.difference(letters, ended)}
-        for chunk, text in texts.items():
-            ends = text[-1:] in (",", ".")
-            word = (text[:-1] if ends else text).lower()
-            if word.isalpha() and max(word) <= LATIN:
-                (ended if ends else letters).append(chunk)
-        words = b" ".join(letters + ended).decode().lower().encode().decode("latin-1").translate(BYTE_LETTERS)
-        words = words.replace(",", " ,").replace(".", " .").split()
-        self.known.update(zip(letters + ended, self.ids(words, np.cumsum([0] + [1] * len(letters) + [2] * len(ended)))))
-        for chunk in texts.keys() & self.known.keys():
-            del texts[chunk]
-        odd = {chunk: self.split_special.split(text) for chunk, text in texts.items() if self.split_special.search(text) or len(text.split()) != 1}
-        plain = [chunk for chunk in texts if chunk not in odd]
-        self.known.update(zip(plain, self.ids(*self.words([texts[chunk] for chunk in plain]))))
+    def other_chunks(self, chunks: list[str]) -> list[np.ndarray]:
+        """Token ids of chunks that the library has to cut."""
+        odd = {chunk: self.split_special.split(chunk) for chunk in chunks if self.split_special.search(chunk) or len(chunk.split()) != 1}
+        plain = [chunk for chunk in chunks if chunk not in odd]
+        known = dict(zip(plain, self.ids(*self.words(plain)))) if plain else {}
         parts = list({part for some in odd.values() for part in some} - self.special.keys())
-        found = dict(zip(parts, self.ids(*self.words(parts)))) | {name: np.int32(i).tobytes() for name, i in self.special.items()}
-        self.known.update((chunk, b"".join(map(found.__getitem__, some))) for chunk, some in odd.items())
+        found = dict(zip(parts, self.ids(*self.words(parts)))) if parts else {}
+        found |= {name: np.array([i], np.int32) for name, i in self.special.items()}
+        known |= {chunk: np.concatenate([found[part] for part in some]) for chunk, some in odd.items()}
+        return [known[chunk] for chunk in chunks]
+
+    def cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The text in lower case, each word's start and end, and whether it is a whole chunk for the library, left as it was."""
+        kinds, lower = self.kinds[data], LOWER[data]
+        edge = np.zeros(len(data) + 1, bool)
+        edge[offsets] = True
+        second = np.flatnonzero(data[:-1] == WESTERN) + 1
+        second = second[~np.isin(data[second], NO_LETTERS)]
+        kinds[second - 1] = kinds[second] = LETTER
+        lower[second] += np.where(data[second] < 0x9F, 32, 0).astype(np.uint8)
+        other = np.flatnonzero(kinds == OTHER)
+        if len(other):
+            white = kinds == WHITE
+            starts = np.flatnonzero(~white & (edge[:-1] | np.concatenate([[True], white[:-1]])))
+            ends = np.flatnonzero(~white & (edge[1:] | np.concatenate([white[1:], [True]]))) + 1
+            chunks = np.unique(np.searchsorted(starts, other, "right") - 1)
+            places = filled(np.arange(len(data)), starts[chunks], (ends - starts)[chunks])
+            kinds[places], lower[places] = OTHER, data[places]
+        change = edge[:-1] | (kinds == DIGIT)
+        change[1:] |= kinds[1:] != kinds[:-1]
+        starts = np.flatnonzero(change)
+        ends = np.append(starts[1:], len(data))
+        solid = kinds[starts] != WHITE
+        starts, ends = starts[solid], ends[solid]
+        return lower[kinds != WHITE], starts, ends, kinds[starts] == OTHER
 
     def encode(self, text: pa.Array) -> pa.Array:
         data, offsets = text_buffers(text)
-        data = data.tobytes()
-        texts = [data[a:b].split() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-        needed = set().union(*texts)
-        new = needed - self.known.keys()
-        if len(self.known) + len(new) > self.MOST_CHUNKS:
-            self.known = {chunk: self.known[chunk] for chunk in needed - new}
-        self.add(new)
-        found = [b"".join(map(self.known.__getitem__, chunks)) for chunks in texts]
-        places = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in found])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(places), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        if not len(data):
+            return pa.array([[]] * len(text), pa.list_(pa.int32()))
+        letters, starts, ends, other = self.cut(data, offsets)
+        distinct = byte_strings(letters, ends - starts).dictionary_encode()
+        each, words = distinct.indices.to_numpy(), distinct.dictionary
+        whole = np.zeros(len(words), bool)
+        whole[each[other]] = True
+        at, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        found, at[~whole], sizes[~whole] = self.trie.encode(words.filter(pa.array(~whole)))
+        if whole.any():
+            more = self.other_chunks(words.filter(pa.array(whole)).cast(pa.string()).to_pylist())
+            sizes[whole] = [len(ids) for ids in more]
+            at[whole] = len(found) + np.cumsum(sizes[whole]) - sizes[whole]
+            found = np.concatenate([found, *more])
+        places = np.concatenate([[0], np.cumsum(sizes[each])])[np.searchsorted(starts, offsets)]
+        return pa.ListArray.from_arrays(pa.array(places.astype(np.int32)), pa.array(filled(found, at[each], sizes[each])))
 
 
 _ENCODERS: dict[int, TextEncoder] = {}
 
 
 def encoder(definition: str) -> TextEncoder:
-    """One encoder per worker process and vocabulary, with what it has learnt so far."""
+    """One encoder per worker process and vocabulary."""
     key = hash(definition)
     if key not in _ENCODERS:
         _ENCODERS[key] = TextEncoder(definition)

@@ -293,6 +293,32 @@ def test_word_tokens_of_latin_letters_and_marks_equal_the_library():
     assert found == [library.encode(row, add_special_tokens=False).ids for row in rows]
 
 
+def test_western_words_are_cut_for_a_whole_column(monkeypatch):
+    definition = bpe.vocabulary_file("word_bpe_49k.json")
+    library = tokenizers.Tokenizer.from_str(definition)
+    letters = [chr(code) for code in (*range(0x80), *range(0xC0, 0x100)) if chr(code) not in "'<\u00d7\u00f7"]
+    draw = random.Random(2)
+    rows = ["".join(draw.choices(letters + list("  \n"), k=draw.randrange(40))) for _ in range(5000)]
+    rows += ["", None, "É", "é1$$ 22", "a" * 300 + " b", "x\0 x \0x \0"]
+
+    def refuse(*_):
+        raise AssertionError("cut by the library, chunk by chunk")
+
+    monkeypatch.setattr(bpe.TextEncoder, "words", refuse)
+    found = bpe.encoder(definition).encode(pa.array(rows)).to_pylist()
+    assert found == [library.encode(row or "", add_special_tokens=False).ids for row in rows]
+
+
+def test_word_tokens_of_apostrophes_special_tokens_and_other_scripts_equal_the_library():
+    definition = bpe.vocabulary_file("word_bpe_49k.json")
+    library = tokenizers.Tokenizer.from_str(definition)
+    some = ["a", "É", "'s", "'", "'LL", "1", "$", "<", "<|endoftext|>", "<|ENDOFTEXT|>", "\u0301", "\u00d7", "\u00a0", "\x1c", "ж", "日本", "İ", "Σ", " ", " ", "\n"]
+    draw = random.Random(4)
+    rows = ["".join(draw.choices(some, k=draw.randrange(12))) for _ in range(5000)] + ["ж" * 200]
+    found = bpe.encoder(definition).encode(pa.array(rows)).to_pylist()
+    assert found == [library.encode(row, add_special_tokens=False).ids for row in rows]
+
+
 def test_saved_rows_leave_no_shuffle_files(spark):
     folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir())
     files = lambda: set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data"))
